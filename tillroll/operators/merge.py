@@ -228,12 +228,13 @@ def replay(
     # Lookups are vocabularies, small next to the lines: materialise them
     # once, check their size, and broadcast them into every entity join.
     # Without materialising, adaptive execution decides from measured sizes.
-    labels = state.labels.unionByName(new_labels.drop("load_seq"))
+    all_labels = state.labels.withColumn("load_seq", F.lit(None).cast("bigint")).unionByName(new_labels)
     broadcastable = False
     if materialize_labels and checkpoint_dir(lines.sparkSession):
-        new_labels = new_labels.checkpoint(eager=True)
-        labels = state.labels.unionByName(new_labels.drop("load_seq")).checkpoint(eager=True)
-        broadcastable = labels.count() <= MAX_BROADCAST_LABELS
+        all_labels = all_labels.checkpoint(eager=True)
+        broadcastable = all_labels.count() <= MAX_BROADCAST_LABELS
+        new_labels = all_labels.where(F.col("load_seq").isNotNull())
+    labels = all_labels.drop("load_seq")
     resolve = _resolver(labels, broadcastable)
 
     # Customers: insert from the first line; names and email from the first

@@ -34,7 +34,9 @@ def keep_first(
     return first.select(*keys, "_first.*")
 
 
-def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+def with_position(
+    df: DataFrame, order: Sequence[str], name: str = "position", partitions: int | None = None
+) -> DataFrame:
     """Number rows 1..n in ``order`` across the whole DataFrame.
 
     Rows tied on ``order`` take consecutive numbers in an arbitrary order.
@@ -43,12 +45,18 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -
     partition, and numbered locally; partition sizes, one small row per
     partition, give each partition's offset. No step gathers all rows into
     one task.
+
+    The numbering reads the range-partitioned data twice (sizes, then
+    rows), so the partition count is fixed explicitly: adaptive execution
+    must not coalesce the two reads differently.
     """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = "_tie"
     keyed = df.withColumn(tie, F.monotonically_increasing_id())
     sort_cols = [*order, tie]
     ranged = (
-        keyed.repartitionByRange(*sort_cols)
+        keyed.repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())

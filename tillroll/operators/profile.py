@@ -104,30 +104,17 @@ def column_profile(src: DataFrame) -> DataFrame:
 
 
 def approx_column_profile(src: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact null counts and HyperLogLog distinct estimates per column, in
-    one aggregate with no shuffle of values."""
-    aggs = []
-    for c in SOURCE_COLUMNS:
-        aggs += [
-            F.count(c).alias(f"nn_{c}"),
-            F.count_if(F.col(c).isNull()).alias(f"nl_{c}"),
-            F.approx_count_distinct(c, rsd).alias(f"ad_{c}"),
-        ]
-    one = src.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"nn_{c}").alias("non_null"),
-                    F.col(f"nl_{c}").alias("nulls"),
-                    F.col(f"ad_{c}").cast("double").alias("approx_distinct"),
-                )
-                for c in SOURCE_COLUMNS
-            ]
-        )
+    """Exact null counts and HyperLogLog distinct estimates per column.
+
+    Columns are unpivoted so that each column gets one small sketch per
+    task, rather than one very wide aggregation buffer holding all of them.
+    """
+    long = _unpivot(src, SOURCE_COLUMNS)
+    return long.groupBy("column_name").agg(
+        F.count("value").alias("non_null"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
     )
-    return one.select(rows.alias("r")).select("r.*")
 
 
 def entity_cardinalities(src: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def source(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def built_state(spark: SparkSession, sf_dir: str) -> WarehouseState:
     """The warehouse state after loading every loadable day in order."""
-    return wh.build_state(spark, lines(spark, sf_dir), wh.known_state(spark, sf_dir)).result.state
+    return wh.built_state(spark, lines(spark, sf_dir), wh.known_state(spark, sf_dir))
 
 
 def first_sale_day(ln: DataFrame) -> dt.date | None:

@@ -29,6 +29,7 @@ from tillroll.operators.merge import (
     schedule_frame,
 )
 from tillroll.operators.rules import batch_violations
+from tillroll.session import checkpoint_dir
 from tillroll.sources.extract import conform, read_extract, read_table
 
 
@@ -109,13 +110,43 @@ class Build:
 
 
 def build_state(spark: SparkSession, lines: DataFrame, state: WarehouseState) -> Build:
-    """The state left by loading every loadable day in ascending order."""
+    """The state left by loading every loadable day in ascending order,
+    with the day statuses collected (for reports)."""
     plan = plan_days(lines)
     sched = [(i + 1, d) for i, d in enumerate(plan.loaded_days())]
     result = replay(state, lines, schedule_frame(spark, sched))
     return Build(plan, result, sched)
 
 
+def loadable_days(lines: DataFrame) -> DataFrame:
+    """Schedule of the full build as a lazy DataFrame: one row per loadable
+    sale day, numbered by the day itself (days load in date order).
+
+    Every day drops out when any non-null sale_date fails to parse. The
+    result has one row per calendar day, however large the extract.
+    """
+    days = lines.where(F.col("sale_day").isNotNull()).select("sale_day").distinct()
+    broken = batch_violations(lines.where(F.col("sale_day").isNotNull()), ["sale_day"]).select("sale_day")
+    bad_date = (
+        lines.where(unparseable_date(F.col("sale_date"), F.col("sale_day")))
+        .select(F.lit(1).alias("_k"))
+        .limit(1)
+    )
+    ok = days.join(broken, "sale_day", "left_anti").withColumn("_k", F.lit(1))
+    ok = ok.join(bad_date, "_k", "left_anti").drop("_k")
+    return ok.select(F.unix_date("sale_day").cast("bigint").alias("load_seq"), "sale_day")
+
+
+def built_state(spark: SparkSession, lines: DataFrame, state: WarehouseState) -> WarehouseState:
+    """The state of the full build as one lazy plan (lookups materialised)."""
+    schedule = loadable_days(lines)
+    if checkpoint_dir(spark):
+        # One row per day: materialising it keeps the validation out of
+        # every later plan that reads the schedule.
+        schedule = schedule.checkpoint(eager=True)
+    return replay(state, lines, schedule).state
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("sale_day", T.DateType()),
