@@ -335,3 +335,77 @@ def ingest_day_quarantine(spark: SparkSession, sf_dir: str, day: dt.date | None
     ln = lines(spark, sf_dir)
     store = new_store(spark, sf_dir, "quarantine")
     return loads.ingest_day_quarantine(store, ln, day or first_rejected_day(ln))
+
+
+def ingest_day_quarantine_lines(spark: SparkSession, sf_dir: str, day: dt.date) -> DataFrame:
+    """Quarantine load of a given day into a new warehouse."""
+    return loads.ingest_day_quarantine(new_store(spark, sf_dir, "quarantine"), lines(spark, sf_dir), day)
+
+
+def restart_interrupted_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stop a full build after its first chunk and abandon the next chunk's
+    writes before their commit (as a crash would), then run the build
+    again; compare every table with an uninterrupted build.
+
+    One row per warehouse table: rows after the resumed build, rows after
+    the uninterrupted build, and whether the two tables are equal as
+    multisets.
+    """
+    ln = lines(spark, sf_dir)
+    plan = wh.plan_days(ln)
+    resumed = new_store(spark, sf_dir, "restart-resumed")
+    loads.build_warehouse(resumed, ln, chunk_days=31, max_chunks=1, plan=plan)
+    state = resumed.read_state()
+    abandoned = {t: df.limit(0) if t != "customers" else df for t, df in state.tables().items()}
+    resumed.write_tables("build-abandoned", "crashed", abandoned)
+    loads.build_warehouse(resumed, ln, chunk_days=31, plan=plan)
+    straight = new_store(spark, sf_dir, "restart-straight")
+    loads.build_warehouse(straight, ln, chunk_days=None, plan=plan)
+    a, b = resumed.read_state().tables(), straight.read_state().tables()
+    rows = []
+    for name in a:
+        x, y = a[name].checkpoint(eager=True), b[name].checkpoint(eager=True)
+        same = x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+        rows.append((name, x.count(), y.count(), bool(same)))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_resumed bigint, rows_uninterrupted bigint, same boolean"
+    )
+
+
+def json_records_staging(spark: SparkSession, sf_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Stage one day's split frames as JSON records and read them back
+    (default day: the first sale day)."""
+    from tillroll.sources.staging import round_trip_report, split_frames
+
+    ln = lines(spark, sf_dir)
+    d = day or first_sale_day(ln)
+    batch = ln.where(F.col("sale_day") == F.lit(d))
+    return round_trip_report(spark, split_frames(batch), scratch_path(spark, "json-staging"))
+
+
+def normalize_3nf(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five third-normal-form tables of the extract, summarised: rows,
+    distinct keys and columns per table."""
+    from tillroll.operators.normalize import split_3nf
+
+    keys = {"customers": "customer_id", "products": "product_id", "channels": "channel_id", "sales": "sale_id", "sale_items": "item_id"}
+    parts = []
+    for name, df in split_3nf(lines(spark, sf_dir)).items():
+        parts.append(
+            df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(keys[name]).alias("distinct_keys")).select(
+                F.lit(name).alias("table_name"), "rows", "distinct_keys", F.lit(len(df.columns)).alias("columns")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rename_lookup_value(
+    spark: SparkSession, sf_dir: str, domain: str = "color", old: str = "Écru", new: str = "Ecru"
+) -> DataFrame:
+    """Rename one stored label in place (default: color Écru to Ecru)."""
+    from tillroll.operators.normalize import rename_label
+
+    return rename_label(read_table(spark, sf_dir, "known_labels"), domain, old, new)

@@ -161,6 +161,19 @@ class WarehouseStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # writing ------------------------------------------------------------------
+    def write_tables(self, load_id: str, attempt: str, tables: dict[str, DataFrame]) -> list[str]:
+        """Write table rows of one load attempt (not yet visible)."""
+        written = []
+        for table, df in tables.items():
+            schema = TABLE_SCHEMAS[table]
+            cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+            extra = ["load_seq"] if "load_seq" in df.columns else []
+            df.select(*cols, *extra).write.mode("errorifexists").parquet(
+                self._attempt_path("tables", load_id, attempt, table)
+            )
+            written.append(table)
+        return written
+
     def write_load(
         self,
         load_id: str,
@@ -173,15 +186,7 @@ class WarehouseStore:
         """Write one load's table rows (parents first), its report, then its
         commit record. Only the commit makes the load visible."""
         attempt = uuid.uuid4().hex[:12]
-        written = []
-        for table, df in tables.items():
-            schema = TABLE_SCHEMAS[table]
-            cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-            extra = ["load_seq"] if "load_seq" in df.columns else []
-            df.select(*cols, *extra).write.mode("errorifexists").parquet(
-                self._attempt_path("tables", load_id, attempt, table)
-            )
-            written.append(table)
+        written = self.write_tables(load_id, attempt, tables)
         if report is not None:
             report.write.mode("errorifexists").parquet(self._attempt_path("reports", load_id, attempt))
             written.append("report")
