@@ -46,9 +46,9 @@ def with_position(
     partition, give each partition's offset. No step gathers all rows into
     one task.
 
-    The numbering reads the range-partitioned data twice (sizes, then
-    rows), so the partition count is fixed explicitly: adaptive execution
-    must not coalesce the two reads differently.
+    The range-partitioned, locally numbered rows are checkpointed to the
+    shared folder before the partition sizes are counted, so both reads see
+    the same partition ids and local numbers.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,6 +60,9 @@ def with_position(
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
+        # Materialised once: partition ids and local numbers must be the
+        # same in the size count and in the numbering below.
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first_seq")
