@@ -23,7 +23,7 @@ from tillroll.operators.ordering import with_position
 from tillroll.plans import checks, loads, star
 from tillroll.plans import warehouse as wh
 from tillroll.session import scratch_path
-from tillroll.sources.extract import conform, read_extract, read_table
+from tillroll.sources.extract import conform, read_extract, read_table, unparseable_dates
 from tillroll.sources.store import WarehouseStore
 
 INPUT_TABLES = ("line_extract", "known_customers", "known_products", "known_labels", "ingest_requests")
@@ -72,8 +72,6 @@ def conform_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unparseable_sale_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines whose non-null sale_date is not a date (the conform report)."""
-    from tillroll.sources.extract import unparseable_dates
-
     return unparseable_dates(lines(spark, sf_dir)).select("source_file", "line_no", "item_id", "sale_date")
 
 

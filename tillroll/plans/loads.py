@@ -39,7 +39,7 @@ from tillroll.plans.warehouse import (
     pivot_stats,
     plan_days,
 )
-from tillroll.sources.store import WarehouseStore
+from tillroll.sources.store import WarehouseStore, run_concurrently
 
 INGEST_REPORT_SCHEMA = (
     "table_name string, rows_inserted bigint, rows_updated bigint, rows_after bigint, status string"
@@ -72,12 +72,16 @@ def _new_rows_by_table(result: ReplayResult) -> dict[str, DataFrame]:
 
 def _materialize(result: ReplayResult) -> ReplayResult:
     """Checkpoint the new rows so that writing and counting share them."""
-    return result.with_new_rows(
-        new_customers=result.new_customers.checkpoint(eager=True),
-        new_products=result.new_products.checkpoint(eager=True),
-        new_sales=result.new_sales.checkpoint(eager=True),
-        new_sale_items=result.new_sale_items.checkpoint(eager=True),
-    )
+    names = ["new_customers", "new_products", "new_sales", "new_sale_items"]
+    done = run_concurrently(lambda n: getattr(result, n).checkpoint(eager=True), names)
+    return result.with_new_rows(**dict(zip(names, done)))
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise conformed lines once in the shared checkpoint folder, so
+    that the several passes of a load read typed, cleaned rows instead of
+    conforming the raw extract again."""
+    return df.checkpoint(eager=True)
 
 
 def _dates_parse(lines: DataFrame) -> bool:
@@ -138,16 +142,18 @@ def ingest_day(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFra
     warehouse table: rows inserted, rows updated, rows after, status.
     """
     spark = store.spark
-    broken = validate_batch(lines, day).limit(1).count() > 0
+    # The day's lines are staged once; every later step reads that copy.
+    day_lines = stage(lines.where(F.col("sale_day") == F.lit(day)))
+    broken = validate_batch(day_lines, day).limit(1).count() > 0
     if broken or not _dates_parse(lines):
         status = "rejected"
     else:
-        status = "empty" if lines.where(F.col("sale_day") == F.lit(day)).limit(1).count() == 0 else "loaded"
+        status = "empty" if day_lines.isEmpty() else "loaded"
     if status != "loaded":
         after = _table_counts(store.read_state())
         return _ingest_report(spark, status, after, {}, 0)
     seq = store.next_seq()
-    _, stats = _load(store, lines, [(seq, day)], f"day-{day.isoformat()}-{seq}", "day")
+    _, stats = _load(store, day_lines, [(seq, day)], f"day-{day.isoformat()}-{seq}", "day")
     inserted = {r["table_name"]: r["rows_inserted"] for r in stats}
     updated = next((r["rows_updated"] for r in stats if r["table_name"] == "customers"), 0)
     after = _table_counts(store.read_state())
@@ -202,6 +208,7 @@ def build_warehouse(
         ]
         base = store.next_seq()
         loads = [(base + i, d) for i, d in enumerate(chunk)]
+        chunk_lines = stage(lines.where(F.col("sale_day").isin(*chunk)))
         sub_plan = DayPlan([status_of[d] for d in covered], plan.dates_parse)
 
         def report_of(result, stats, loads=loads, sub_plan=sub_plan):
@@ -209,7 +216,7 @@ def build_warehouse(
             return build_report(spark, Build(sub_plan, result, loads), stats_df)
 
         _load(
-            store, lines, loads, f"build-{chunk[0].isoformat()}-{chunk[-1].isoformat()}", "build", report_of
+            store, chunk_lines, loads, f"build-{chunk[0].isoformat()}-{chunk[-1].isoformat()}", "build", report_of
         )
         prev_end = covered[-1]
     if not chunks and after_done:
@@ -264,7 +271,9 @@ def ingest_requested_days(
         statuses.append((int(r["request_id"]), r["ingestion_date"], status, lines_of.get(day, 0) if day else 0))
     counts: dict[int, tuple[int, int]] = {}
     if loads:
-        _, stats = _load(store, lines, loads, f"requests-{loads[0][0]}-{loads[-1][0]}", "requests")
+        days = sorted({d for _, d in loads})
+        staged = stage(lines.where(F.col("sale_day").isin(*days)))
+        _, stats = _load(store, staged, loads, f"requests-{loads[0][0]}-{loads[-1][0]}", "requests")
         for r in stats:
             ins, upd = counts.get(r["load_seq"], (0, 0))
             if r["table_name"] == "sale_items":
@@ -286,7 +295,7 @@ def ingest_day_quarantine(store: WarehouseStore, lines: DataFrame, day: dt.date)
     with the rules and extract columns they broke; they are also written
     with the load."""
     spark = store.spark
-    batch = lines.where(F.col("sale_day") == F.lit(day))
+    batch = stage(lines.where(F.col("sale_day") == F.lit(day)))
     quarantined = line_violations(batch).checkpoint(eager=True)
     keep = batch.join(quarantined.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
     if _dates_parse(lines) and keep.limit(1).count() > 0:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,14 @@ class Commit:
     last_day: dt.date | None
 
 
+def run_concurrently(fn, items: list) -> list:
+    """Apply ``fn`` to each item as concurrent Spark jobs; results in order."""
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(len(items), 16)) as pool:
+        return list(pool.map(fn, items))
+
+
 class WarehouseStore:
     """Committed loads of a warehouse stored under ``root``."""
 
@@ -162,17 +171,22 @@ class WarehouseStore:
 
     # writing ------------------------------------------------------------------
     def write_tables(self, load_id: str, attempt: str, tables: dict[str, DataFrame]) -> list[str]:
-        """Write table rows of one load attempt (not yet visible)."""
-        written = []
-        for table, df in tables.items():
+        """Write table rows of one load attempt (not yet visible).
+
+        The tables are written as concurrent Spark jobs: nothing is visible
+        before the commit record, so their order does not matter here."""
+
+        def write(table: str) -> str:
+            df = tables[table]
             schema = TABLE_SCHEMAS[table]
             cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
             extra = ["load_seq"] if "load_seq" in df.columns else []
             df.select(*cols, *extra).write.mode("errorifexists").parquet(
                 self._attempt_path("tables", load_id, attempt, table)
             )
-            written.append(table)
-        return written
+            return table
+
+        return run_concurrently(write, list(tables))
 
     def write_load(
         self,
