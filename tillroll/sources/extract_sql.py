@@ -56,3 +56,9 @@ DISCOUNTED_LINES_SQL = (
     "SELECT source_file, line_no, item_id, original_price, discount_applied, quantity\n"
     "FROM line_extract WHERE discount_applied > 0"
 )
+
+# Lines whose non-null sale_date gives no sale day.
+UNPARSEABLE_SALE_DATES_SQL = (
+    "WITH lines AS (" + CONFORMED_LINES_SQL + ")\n"
+    "SELECT source_file, line_no, item_id, sale_date FROM lines WHERE sale_date IS NOT NULL AND sale_day IS NULL"
+)
