@@ -57,10 +57,16 @@ def duplicate_deliveries(src: DataFrame) -> DataFrame:
     aggregate combines map-side.
     """
     cols = [c for c in SOURCE_COLUMNS if c != "item_id"]
+    # Most items are delivered once: find the repeated ones with a narrow
+    # count first, and run the wide per-column aggregate on their rows only.
+    repeated = (
+        src.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("item_id")
+    )
+    rows = src.join(repeated, "item_id", "left_semi")
     aggs = [F.count(F.lit(1)).alias("deliveries"), F.count_distinct("source_file").alias("files")]
     for c in cols:
         aggs += [F.min(c).alias(f"mn_{c}"), F.max(c).alias(f"mx_{c}"), F.count(c).alias(f"nn_{c}")]
-    per_item = src.groupBy("item_id").agg(*aggs).where(F.col("deliveries") >= 2)
+    per_item = rows.groupBy("item_id").agg(*aggs)
     changed = [
         F.when(
             (F.col(f"mn_{c}") != F.col(f"mx_{c}"))

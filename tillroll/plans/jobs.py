@@ -45,9 +45,15 @@ def source(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.source_view(lines(spark, sf_dir))
 
 
+def staged_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Conformed lines staged once in the shared folder, for jobs that read
+    them in several passes."""
+    return loads.stage(lines(spark, sf_dir))
+
+
 def built_state(spark: SparkSession, sf_dir: str) -> WarehouseState:
     """The warehouse state after loading every loadable day in order."""
-    return wh.built_state(spark, lines(spark, sf_dir), wh.known_state(spark, sf_dir))
+    return wh.built_state(spark, staged_lines(spark, sf_dir), wh.known_state(spark, sf_dir))
 
 
 def first_sale_day(ln: DataFrame) -> dt.date | None:

@@ -29,6 +29,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer
+    splits than there are cores (a few large, unsplittable files).
+
+    A scan of many files already has at least that many splits and is
+    returned unchanged, so large inputs never pay an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_extract(
     spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None
 ) -> DataFrame:
@@ -39,7 +52,7 @@ def read_extract(
     column name, so a file with reordered columns reads the same.
     """
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path))
     if fmt == "csv":
         reader = spark.read.option("header", True).option("escape", '"')
         reader = reader.option("inferSchema", False).option("mode", "PERMISSIVE")
