@@ -57,7 +57,6 @@ MAX_BROADCAST_LABELS = 2_000_000
 SCHEDULE_SCHEMA = T.StructType(
     [T.StructField("load_seq", T.LongType(), False), T.StructField("sale_day", T.DateType())]
 )
-STATS_SCHEMA = "load_seq bigint, table_name string, rows_inserted bigint, rows_updated bigint"
 
 
 @dataclass

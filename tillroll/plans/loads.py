@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_compact_date, unparseable_date
 from tillroll.model import LOOKUPS
+from tillroll.operators.profile import filter_by_day
 from tillroll.operators.merge import (
     ReplayResult,
     WarehouseState,
@@ -143,7 +144,7 @@ def ingest_day(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFra
     """
     spark = store.spark
     # The day's lines are staged once; every later step reads that copy.
-    day_lines = stage(lines.where(F.col("sale_day") == F.lit(day)))
+    day_lines = stage(filter_by_day(lines, day))
     broken = validate_batch(day_lines, day).limit(1).count() > 0
     if broken or not _dates_parse(lines):
         status = "rejected"
@@ -295,7 +296,7 @@ def ingest_day_quarantine(store: WarehouseStore, lines: DataFrame, day: dt.date)
     with the rules and extract columns they broke; they are also written
     with the load."""
     spark = store.spark
-    batch = stage(lines.where(F.col("sale_day") == F.lit(day)))
+    batch = stage(filter_by_day(lines, day))
     quarantined = line_violations(batch).checkpoint(eager=True)
     keep = batch.join(quarantined.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
     if _dates_parse(lines) and keep.limit(1).count() > 0:

@@ -19,7 +19,7 @@ from tillroll.functions.measures import (
     item_total,
     unit_price,
 )
-from tillroll.operators.merge import WarehouseState
+from tillroll.operators.merge import MAX_BROADCAST_LABELS, WarehouseState
 
 STAR_COLUMNS = (
     "item_id", "sale_id", "sale_date", "customer_id", "first_name", "last_name", "email",
@@ -32,33 +32,42 @@ STAR_COLUMNS = (
 SUM_TYPE = T.DecimalType(32, 2)
 
 
-def _labels(state: WarehouseState, domain: str, id_name: str, name: str, campaign: bool = False):
+def _labels(state: WarehouseState, domain: str, id_name: str, name: str, campaign: bool, small: bool):
     rows = state.labels.where(F.col("domain") == domain)
     cols = [F.col("label_id").alias(id_name), F.col("label").alias(name)]
     if campaign:
         cols.append(F.col("campaign_name").alias("channel_campaigns"))
-    return F.broadcast(rows.select(*cols))
+    side = rows.select(*cols)
+    return F.broadcast(side) if small else side
 
 
 def star_view(state: WarehouseState) -> DataFrame:
     """Every stored sale line joined to its sale, customer, product, channel
     and labels (inner joins: a line reaching a missing id is absent), with
-    the derived measures. 28 columns, no sale total."""
+    the derived measures. 28 columns, no sale total.
+
+    The lookups are counted first and broadcast only within the size limit;
+    larger ones join by shuffle."""
+    small = state.labels.count() <= MAX_BROADCAST_LABELS
+
+    def lookup(domain, id_name, name, campaign=False):
+        return _labels(state, domain, id_name, name, campaign, small)
+
     customers = (
-        state.customers.join(_labels(state, "age_range", "age_range_id", "age_range"), "age_range_id")
-        .join(_labels(state, "country", "country_id", "country"), "country_id")
+        state.customers.join(lookup("age_range", "age_range_id", "age_range"), "age_range_id")
+        .join(lookup("country", "country_id", "country"), "country_id")
         .select("customer_id", "first_name", "last_name", "email", "gender", "age_range", "signup_date", "country")
     )
     sales = (
-        state.sales.join(_labels(state, "channel", "channel_id", "channel", campaign=True), "channel_id")
+        state.sales.join(lookup("channel", "channel_id", "channel", campaign=True), "channel_id")
         .join(customers, "customer_id")
         .drop("channel_id")
     )
     products = (
-        state.products.join(_labels(state, "category", "category_id", "category"), "category_id")
-        .join(_labels(state, "brand", "brand_id", "brand"), "brand_id")
-        .join(_labels(state, "color", "color_id", "color"), "color_id")
-        .join(_labels(state, "size", "size_id", "size"), "size_id")
+        state.products.join(lookup("category", "category_id", "category"), "category_id")
+        .join(lookup("brand", "brand_id", "brand"), "brand_id")
+        .join(lookup("color", "color_id", "color"), "color_id")
+        .join(lookup("size", "size_id", "size"), "size_id")
         .select("product_id", "product_name", "category", "brand", "color", "size", "catalog_price", "cost_price")
     )
     lines = state.sale_items.join(sales, "sale_id").join(products, "product_id")

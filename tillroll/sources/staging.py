@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.model import LOOKUPS, ORDER_COLUMNS
+from tillroll.model import LOOKUPS
 from tillroll.operators.ordering import keep_first
 from tillroll.sources.extract import file_order
+from tillroll.sources.store import run_concurrently
 
 
 def split_frames(batch: DataFrame) -> dict[str, DataFrame]:
@@ -70,13 +71,12 @@ def round_trip_report(spark: SparkSession, frames: dict[str, DataFrame], root: s
     written = {name: df.checkpoint(eager=True) for name, df in frames.items()}
     paths = stage_json(written, root)
     back = read_staged(spark, paths, {n: df.schema for n, df in written.items()})
-    rows = []
-    for name, df in written.items():
-        got = back[name]
+
+    def compare(name: str) -> tuple:
+        df, got = written[name], back[name]
         n_w, n_r = df.count(), got.count()
         same = n_w == n_r and df.exceptAll(got).isEmpty() and got.exceptAll(df).isEmpty()
-        rows.append((name, n_w, n_r, bool(same)))
-    return spark.createDataFrame(rows, "frame string, rows_written bigint, rows_read bigint, same boolean")
+        return (name, n_w, n_r, bool(same))
 
-
-__all__ = ["ORDER_COLUMNS", "read_staged", "round_trip_report", "split_frames", "stage_json"]
+    rows = run_concurrently(compare, list(written))
+    return spark.createDataFrame(rows, "frame string, rows_written bigint, rows_read bigint, same boolean")
