@@ -40,7 +40,7 @@ from tillroll.plans.warehouse import (
     pivot_stats,
     plan_days,
 )
-from tillroll.sources.store import WarehouseStore, run_concurrently
+from tillroll.sources.store import WarehouseStore, new_attempt, run_concurrently
 
 INGEST_REPORT_SCHEMA = (
     "table_name string, rows_inserted bigint, rows_updated bigint, rows_after bigint, status string"
@@ -124,12 +124,17 @@ def _load(
     spark = store.spark
     state = store.read_state()
     result = _materialize(replay(state, lines, schedule_frame(spark, loads)))
-    stats = result.stats.collect()
+    attempt = new_attempt()
+    tables = _new_rows_by_table(result)
+    # The table writes and the counts both read the materialised rows; run
+    # them side by side, then write the report and the commit record.
+    written, stats = run_concurrently(
+        lambda task: task(),
+        [lambda: store.write_tables(load_id, attempt, tables), lambda: result.stats.collect()],
+    )
     report = report_of(result, stats) if report_of else None
     days = [d for _, d in loads]
-    store.write_load(
-        load_id, loads[-1][0], kind, _new_rows_by_table(result), report, (min(days), max(days))
-    )
+    store.finish_load(load_id, attempt, loads[-1][0], kind, written, report, (min(days), max(days)))
     return result, stats
 
 

@@ -197,10 +197,25 @@ class WarehouseStore:
         report: DataFrame | None = None,
         days: tuple[dt.date | None, dt.date | None] = (None, None),
     ) -> Commit:
-        """Write one load's table rows (parents first), its report, then its
-        commit record. Only the commit makes the load visible."""
-        attempt = uuid.uuid4().hex[:12]
+        """Write one load's table rows, its report, then its commit record.
+        Only the commit makes the load visible."""
+        attempt = new_attempt()
         written = self.write_tables(load_id, attempt, tables)
+        return self.finish_load(load_id, attempt, seq, kind, written, report, days)
+
+    def finish_load(
+        self,
+        load_id: str,
+        attempt: str,
+        seq: int,
+        kind: str,
+        written: list[str],
+        report: DataFrame | None = None,
+        days: tuple[dt.date | None, dt.date | None] = (None, None),
+    ) -> Commit:
+        """Write the report of an attempt whose tables are written, then the
+        commit record that makes the attempt visible."""
+        written = list(written)
         if report is not None:
             report.write.mode("errorifexists").parquet(self._attempt_path("reports", load_id, attempt))
             written.append("report")
@@ -212,6 +227,6 @@ class WarehouseStore:
         return Commit(load_id, attempt, seq, kind, tuple(written), days[0], days[1])
 
 
-def seed_tables(state: WarehouseState) -> dict[str, DataFrame]:
-    """The eleven tables of an initial state, ready for a first commit."""
-    return state.tables()
+def new_attempt() -> str:
+    """A fresh attempt id: every write goes to a folder no one wrote before."""
+    return uuid.uuid4().hex[:12]
