@@ -130,6 +130,7 @@ class ReplayResult:
     new_sale_items: DataFrame
     stats: DataFrame  # load_seq, table_name, rows_inserted, rows_updated
     kept_customers: DataFrame  # stored customers after their name updates
+    customer_names: DataFrame  # per customer in the loads: latest names, email, load_seq
     batch: DataFrame  # the scheduled lines, with their first and last load
     schedule: DataFrame
 
@@ -157,7 +158,8 @@ class ReplayResult:
             parts["new_products"], parts["new_sales"], parts["new_sale_items"],
         )
         return ReplayResult(state=state, stats=stats, kept_customers=self.kept_customers,
-                            batch=self.batch, schedule=self.schedule, **parts)
+                            customer_names=self.customer_names, batch=self.batch,
+                            schedule=self.schedule, **parts)
 
 
 def _ord(seq: Column) -> Column:
@@ -344,6 +346,13 @@ def replay(
         new_sale_items=new_items,
         stats=stats,
         kept_customers=kept,
+        customer_names=touched.select(
+            "customer_id",
+            F.col("upd.r.first_name").alias("first_name"),
+            F.col("upd.r.last_name").alias("last_name"),
+            F.col("upd.r.email").alias("email"),
+            (-F.col("upd.o.seq")).alias("load_seq"),
+        ),
         batch=batch,
         schedule=schedule,
     )

@@ -55,8 +55,8 @@ def init_warehouse(store: WarehouseStore, state: WarehouseState) -> None:
 
 
 def _new_rows_by_table(result: ReplayResult) -> dict[str, DataFrame]:
-    """Rows each table gains, in write order (parents first); customers as a
-    full snapshot since stored customers' names change."""
+    """Rows each table gains, in write order (parents first), plus the
+    names and email this load gives each customer it holds."""
     out: dict[str, DataFrame] = {}
     for lk in LOOKUPS:
         rows = result.new_labels.where(F.col("domain") == lk.domain)
@@ -64,7 +64,8 @@ def _new_rows_by_table(result: ReplayResult) -> dict[str, DataFrame]:
         if lk.domain == "channel":
             cols.append(F.col("campaign_name"))
         out[lk.table] = rows.select(*cols, "load_seq")
-    out["customers"] = result.state.customers
+    out["customers"] = result.new_customers
+    out["customer_names"] = result.customer_names
     out["products"] = result.new_products
     out["sales"] = result.new_sales
     out["sale_items"] = result.new_sale_items
@@ -73,9 +74,12 @@ def _new_rows_by_table(result: ReplayResult) -> dict[str, DataFrame]:
 
 def _materialize(result: ReplayResult) -> ReplayResult:
     """Checkpoint the new rows so that writing and counting share them."""
-    names = ["new_customers", "new_products", "new_sales", "new_sale_items"]
-    done = run_concurrently(lambda n: getattr(result, n).checkpoint(eager=True), names)
-    return result.with_new_rows(**dict(zip(names, done)))
+    names = ["new_customers", "new_products", "new_sales", "new_sale_items", "customer_names"]
+    done = dict(zip(names, run_concurrently(lambda n: getattr(result, n).checkpoint(eager=True), names)))
+    names_log = done.pop("customer_names")
+    out = result.with_new_rows(**done)
+    out.customer_names = names_log
+    return out
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ Layout under the warehouse root::
     reports/load=<load_id>/attempt=<id>/part-*.parquet
     commits/load=<load_id>/attempt=<id>/part-*.json
 
-A load writes the rows it adds to each table (``customers`` as a whole new
-snapshot, since a load overwrites names and email) into a folder of its
-own attempt, then writes one small commit record. Readers take only
+A load writes the rows it adds to each table into a folder of its own
+attempt, then writes one small commit record. Customers are merged on
+read: a load appends the new customers and, to ``customer_names``, the
+names and email its batch gives each customer it holds (so a load writes
+rows in proportion to its own batch, never the whole customer table);
+readers take each customer's latest names. Readers take only
 committed attempts, so a load that stops mid-write leaves nothing visible;
 running it again writes a new attempt and commits that one. Nothing is ever
 overwritten or deleted, and every write targets a fresh folder, so a lazy
@@ -68,7 +71,21 @@ def _lookup_schema(table: str) -> T.StructType:
     return T.StructType(fields)
 
 
-TABLE_SCHEMAS = {lk.table: _lookup_schema(lk.table) for lk in LOOKUPS} | ENTITY_TABLES
+CUSTOMER_NAMES_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("load_seq", T.LongType()),
+    ]
+)
+
+TABLE_SCHEMAS = (
+    {lk.table: _lookup_schema(lk.table) for lk in LOOKUPS}
+    | ENTITY_TABLES
+    | {"customer_names": CUSTOMER_NAMES_SCHEMA}
+)
 
 
 @dataclass(frozen=True)
@@ -126,13 +143,10 @@ class WarehouseStore:
 
     # reading ------------------------------------------------------------------
     def read_table(self, table: str, commits: list[Commit] | None = None) -> DataFrame:
-        """A stored table from its committed attempts; customers from the
-        latest committed snapshot."""
+        """A stored table, as written by its committed attempts."""
         commits = self.commits() if commits is None else commits
         schema = TABLE_SCHEMAS[table]
         holding = [c for c in commits if table in c.tables]
-        if table == "customers":
-            holding = holding[-1:]
         paths = [self._attempt_path("tables", c.load_id, c.attempt, table) for c in holding]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -153,12 +167,36 @@ class WarehouseStore:
             labels = part if labels is None else labels.unionByName(part)
         return WarehouseState(
             labels=labels.select(*[f.name for f in LABELS_SCHEMA.fields]),
-            customers=self.read_table("customers", commits),
+            customers=self.read_customers(commits),
             products=self.read_table("products", commits),
             sales=self.read_table("sales", commits),
             sale_items=self.read_table("sale_items", commits),
         )
 
+    def read_customers(self, commits: list[Commit] | None = None) -> DataFrame:
+        """Customers with each one's latest stored names and email.
+
+        The name log holds one row per customer per load; taking the latest
+        is a ``max_by`` aggregate, and the join back is on the key."""
+        commits = self.commits() if commits is None else commits
+        base = self.read_table("customers", commits)
+        names = self.read_table("customer_names", commits)
+        latest = names.groupBy("customer_id").agg(
+            F.max_by(F.struct("first_name", "last_name", "email"), "load_seq").alias("_n")
+        )
+        merged = base.join(latest, "customer_id", "left")
+        return merged.select(
+            "customer_id",
+            *[
+                F.when(F.col("_n").isNotNull(), F.col(f"_n.{c}")).otherwise(F.col(c)).alias(c)
+                for c in ("first_name", "last_name", "email")
+            ],
+            "gender",
+            "age_range_id",
+            "signup_date",
+            "country_id",
+        )
+
     def read_reports(self, schema: T.StructType) -> DataFrame:
         paths = [
             self._attempt_path("reports", c.load_id, c.attempt)
@@ -180,7 +218,7 @@ class WarehouseStore:
             df = tables[table]
             schema = TABLE_SCHEMAS[table]
             cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-            extra = ["load_seq"] if "load_seq" in df.columns else []
+            extra = ["load_seq"] if "load_seq" in df.columns and "load_seq" not in schema.fieldNames() else []
             df.select(*cols, *extra).write.mode("errorifexists").parquet(
                 self._attempt_path("tables", load_id, attempt, table)
             )
