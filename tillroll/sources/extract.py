@@ -36,10 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
     A scan of many files already has at least that many splits and is
     returned unchanged, so large inputs never pay an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_extract(
