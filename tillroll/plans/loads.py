@@ -26,6 +26,7 @@ from tillroll.functions.dates import parse_compact_date, unparseable_date
 from tillroll.model import LOOKUPS
 from tillroll.operators.profile import filter_by_day
 from tillroll.operators.merge import (
+    MAX_SCHEDULE_ROWS,
     ReplayResult,
     WarehouseState,
     replay,
@@ -118,16 +119,24 @@ def _ingest_report(
 def _load(
     store: WarehouseStore,
     lines: DataFrame,
-    loads: list[tuple[int, dt.date]],
+    loads: list[tuple[int, dt.date]] | DataFrame,
     load_id: str,
     kind: str,
     report_of=None,
+    last_seq: int | None = None,
+    days: tuple[dt.date, dt.date] | None = None,
 ) -> tuple[ReplayResult, list]:
-    """Replay ``loads`` on the stored state, write and commit the result.
-    Returns the replay and the collected per-load counts."""
+    """Replay ``loads`` (pairs held by the driver, or a small schedule
+    DataFrame with ``last_seq`` and ``days`` given) on the stored state,
+    write and commit the result. Returns the replay and the per-load counts
+    (one small row per load and table)."""
     spark = store.spark
     state = store.read_state()
-    result = _materialize(replay(state, lines, schedule_frame(spark, loads)))
+    schedule = loads if isinstance(loads, DataFrame) else schedule_frame(spark, loads)
+    if not isinstance(loads, DataFrame):
+        last_seq = loads[-1][0]
+        days = (min(d for _, d in loads), max(d for _, d in loads))
+    result = _materialize(replay(state, lines, schedule))
     attempt = new_attempt()
     tables = _new_rows_by_table(result)
     # The table writes and the counts both read the materialised rows; run
@@ -137,8 +146,7 @@ def _load(
         [lambda: store.write_tables(load_id, attempt, tables), lambda: result.stats.collect()],
     )
     report = report_of(result, stats) if report_of else None
-    days = [d for _, d in loads]
-    store.finish_load(load_id, attempt, loads[-1][0], kind, written, report, (min(days), max(days)))
+    store.finish_load(load_id, attempt, last_seq, kind, written, report, days)
     return result, stats
 
 
@@ -257,45 +265,68 @@ def ingest_requested_days(
     real date is invalid and does nothing; otherwise it is rejected, empty
     or loaded as :func:`ingest_day` decides. Because every rule depends only
     on which load first or last holds a key, the whole log is applied in one
-    replay in request order and committed once. The request log is small
-    (one row per request) and is collected to schedule the loads.
+    replay in request order and committed once. Statuses come from a join of
+    the requests with the per-day statuses (one row per calendar day); the
+    log itself never passes through the driver.
     """
     spark = store.spark
     plan = plan or plan_days(lines)
+    days = spark.createDataFrame(
+        [(d.sale_day, d.lines, d.valid) for d in plan.days], "sale_day date, day_lines bigint, valid boolean"
+    )
     reqs = requests.select(
         "request_id", "ingestion_date", parse_compact_date(F.col("ingestion_date")).alias("day")
-    ).orderBy("request_id").collect()
-    lines_of = {d.sale_day: d.lines for d in plan.days}
-    loads, statuses = [], []
-    for r in reqs:
-        day = r["day"]
-        if day is None:
-            status = "invalid"
-        elif not plan.dates_parse or (day in lines_of and not plan.loadable(day)):
-            status = "rejected"
-        elif day not in lines_of:
-            status = "empty"
-        else:
-            status = "loaded"
-            loads.append((int(r["request_id"]), day))
-        statuses.append((int(r["request_id"]), r["ingestion_date"], status, lines_of.get(day, 0) if day else 0))
-    counts: dict[int, tuple[int, int]] = {}
-    if loads:
-        days = sorted({d for _, d in loads})
-        staged = stage(lines.where(F.col("sale_day").isin(*days)))
-        _, stats = _load(store, staged, loads, f"requests-{loads[0][0]}-{loads[-1][0]}", "requests")
-        for r in stats:
-            ins, upd = counts.get(r["load_seq"], (0, 0))
-            if r["table_name"] == "sale_items":
-                ins = r["rows_inserted"]
-            if r["table_name"] == "customers":
-                upd = r["rows_updated"]
-            counts[r["load_seq"]] = (ins, upd)
-    rows = []
-    for rid, given, status, n in statuses:
-        ins, upd = counts.get(rid, (0, 0)) if status == "loaded" else (0, 0)
-        rows.append((rid, given, status, int(n), int(ins), int(upd)))
-    return spark.createDataFrame(rows, REQUEST_REPORT_SCHEMA)
+    )
+    status = (
+        F.when(F.col("day").isNull(), "invalid")
+        .when(F.lit(not plan.dates_parse) | (F.col("sale_day").isNotNull() & ~F.col("valid")), "rejected")
+        .when(F.col("sale_day").isNull(), "empty")
+        .otherwise("loaded")
+    )
+    decided = (
+        reqs.join(F.broadcast(days), reqs["day"] == days["sale_day"], "left")
+        .select(
+            "request_id",
+            "ingestion_date",
+            status.alias("status"),
+            F.coalesce("day_lines", F.lit(0)).cast("bigint").alias("lines"),
+            "day",
+        )
+        .checkpoint(eager=True)
+    )
+    schedule = decided.where(F.col("status") == "loaded").select(
+        F.col("request_id").cast("bigint").alias("load_seq"), F.col("day").alias("sale_day")
+    )
+    bounds = schedule.agg(
+        F.count(F.lit(1)).alias("n"), F.max("load_seq").alias("last"), F.min("sale_day").alias("lo"),
+        F.max("sale_day").alias("hi"), F.min("load_seq").alias("first"),
+    ).first()
+    zero = F.lit(0).cast("bigint")
+    if not bounds["n"]:
+        return decided.select(
+            "request_id", "ingestion_date", "status", "lines",
+            zero.alias("items_inserted"), zero.alias("customers_updated"),
+        )
+    if bounds["n"] > MAX_SCHEDULE_ROWS:
+        raise ValueError(f"request log of {bounds['n']} loads exceeds {MAX_SCHEDULE_ROWS}")
+    loaded_days = F.broadcast(schedule.select("sale_day").distinct())
+    staged = stage(lines.join(loaded_days, "sale_day", "left_semi"))
+    _, stats = _load(
+        store, staged, schedule, f"requests-{bounds['first']}-{bounds['last']}", "requests",
+        last_seq=int(bounds["last"]), days=(bounds["lo"], bounds["hi"]),
+    )
+    counts = pivot_stats(spark.createDataFrame(stats, "load_seq bigint, table_name string, rows_inserted bigint, rows_updated bigint"))
+    loaded = F.col("status") == "loaded"
+    return decided.join(counts, decided["request_id"] == counts["load_seq"], "left").select(
+        "request_id",
+        "ingestion_date",
+        "status",
+        "lines",
+        F.when(loaded, F.coalesce(F.col("items_inserted").cast("bigint"), zero)).otherwise(zero).alias("items_inserted"),
+        F.when(loaded, F.coalesce(F.col("customers_updated").cast("bigint"), zero)).otherwise(zero).alias(
+            "customers_updated"
+        ),
+    )
 
 
 def ingest_day_quarantine(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFrame:
