@@ -42,3 +42,15 @@ def test_json_staging_round_trip_is_exact(spark):
     rows = jobs.json_records_staging(spark, data_dir("odd")).collect()
     assert len(rows) == 11
     assert all(r["same"] and r["rows_read"] == r["rows_written"] for r in rows)
+
+
+def test_compaction_keeps_customers_equal(spark):
+    path = data_dir("sf0.001")
+    ln = jobs.staged_lines(spark, path)
+    store = jobs.new_store(spark, path, "compact")
+    loads.build_warehouse(store, ln, chunk_days=90)
+    before = store.read_state().customers
+    store.compact_customers()
+    after = store.read_state().customers
+    assert before.count() == after.count()
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()

@@ -179,8 +179,11 @@ class WarehouseStore:
         The name log holds one row per customer per load; taking the latest
         is a ``max_by`` aggregate, and the join back is on the key."""
         commits = self.commits() if commits is None else commits
-        base = self.read_table("customers", commits)
-        names = self.read_table("customer_names", commits)
+        # Start from the latest full snapshot (the seed or a compaction).
+        snaps = [i for i, c in enumerate(commits) if c.kind in ("seed", "compact") and "customers" in c.tables]
+        since = commits[snaps[-1]:] if snaps else commits
+        base = self.read_table("customers", since)
+        names = self.read_table("customer_names", since[1:] if snaps else since)
         latest = names.groupBy("customer_id").agg(
             F.max_by(F.struct("first_name", "last_name", "email"), "load_seq").alias("_n")
         )
@@ -197,6 +200,12 @@ class WarehouseStore:
             "country_id",
         )
 
+    def compact_customers(self) -> Commit:
+        """Write the merged customers as a new full snapshot, so later reads
+        no longer fold the name log written before it."""
+        merged = self.read_customers()
+        return self.write_load(f"compact-{new_attempt()}", self.next_seq(), "compact", {"customers": merged})
+
     def read_reports(self, schema: T.StructType) -> DataFrame:
         paths = [
             self._attempt_path("reports", c.load_id, c.attempt)
