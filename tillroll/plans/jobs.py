@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from tillroll.model import ORDER_COLUMNS
 from tillroll.operators import audit, profile
+from tillroll.operators.normalize import rename_label, split_3nf
 from tillroll.operators.merge import WarehouseState
 from tillroll.operators.ordering import with_position
 from tillroll.plans import checks, loads, star
 from tillroll.plans import warehouse as wh
 from tillroll.session import scratch_path
 from tillroll.sources.extract import conform, read_extract, read_table, unparseable_dates
+from tillroll.sources.staging import round_trip_report, split_frames
 from tillroll.sources.store import WarehouseStore
 
 INPUT_TABLES = ("line_extract", "known_customers", "known_products", "known_labels", "ingest_requests")
@@ -324,12 +326,15 @@ def ingest_day(spark: SparkSession, sf_dir: str, day: dt.date | None = None) ->
 
 
 def build_warehouse(spark: SparkSession, sf_dir: str, chunk_days: int | None = 31) -> DataFrame:
-    ln = lines(spark, sf_dir)
+    """Load every sale day in date order into a new warehouse, a month of
+    days per commit."""
+    ln = staged_lines(spark, sf_dir)
     return loads.build_warehouse(new_store(spark, sf_dir, "build"), ln, chunk_days)
 
 
 def ingest_requested_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ln = lines(spark, sf_dir)
+    """Replay the request log into a new warehouse."""
+    ln = staged_lines(spark, sf_dir)
     store = new_store(spark, sf_dir, "requests")
     return loads.ingest_requested_days(store, ln, read_table(spark, sf_dir, "ingest_requests"))
 
@@ -355,7 +360,7 @@ def restart_interrupted_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     the uninterrupted build, and whether the two tables are equal as
     multisets.
     """
-    ln = lines(spark, sf_dir)
+    ln = staged_lines(spark, sf_dir)
     plan = wh.plan_days(ln)
     resumed = new_store(spark, sf_dir, "restart-resumed")
     loads.build_warehouse(resumed, ln, chunk_days=31, max_chunks=1, plan=plan)
@@ -379,8 +384,6 @@ def restart_interrupted_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_records_staging(spark: SparkSession, sf_dir: str, day: dt.date | None = None) -> DataFrame:
     """Stage one day's split frames as JSON records and read them back
     (default day: the first sale day)."""
-    from tillroll.sources.staging import round_trip_report, split_frames
-
     ln = lines(spark, sf_dir)
     d = day or first_sale_day(ln)
     batch = ln.where(F.col("sale_day") == F.lit(d))
@@ -390,8 +393,6 @@ def json_records_staging(spark: SparkSession, sf_dir: str, day: dt.date | None =
 def normalize_3nf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five third-normal-form tables of the extract, summarised: rows,
     distinct keys and columns per table."""
-    from tillroll.operators.normalize import split_3nf
-
     keys = {"customers": "customer_id", "products": "product_id", "channels": "channel_id", "sales": "sale_id", "sale_items": "item_id"}
     parts = []
     for name, df in split_3nf(lines(spark, sf_dir)).items():
@@ -410,6 +411,4 @@ def rename_lookup_value(
     spark: SparkSession, sf_dir: str, domain: str = "color", old: str = "Écru", new: str = "Ecru"
 ) -> DataFrame:
     """Rename one stored label in place (default: color Écru to Ecru)."""
-    from tillroll.operators.normalize import rename_label
-
     return rename_label(read_table(spark, sf_dir, "known_labels"), domain, old, new)
