@@ -191,6 +191,8 @@ def test_ingest_day_twice_changes_nothing(spark, inputs):
     assert all(r["status"] == "loaded" for r in first.values())
     assert first["sale_items"]["rows_inserted"] == len(pdf[pdf.sale_day == day].item_id.unique())
     assert all(r["rows_inserted"] == 0 for r in second.values())
+    assert {t: r["rows_after"] for t, r in second.items()} == {t: len(df) for t, df in after.items()}
+    assert {t: r["rows_after"] for t, r in first.items()} == {t: len(df) for t, df in before.items()}
     for t in before:
         assert _frame_rows(before[t], before[t].columns) == _frame_rows(after[t], after[t].columns)
     assert WarehouseStore(spark, store.root).commits()[-1].kind == "day"

@@ -52,7 +52,8 @@ def init_warehouse(store: WarehouseStore, state: WarehouseState) -> None:
     """Commit the initial state (stored lookups, customers, products) once."""
     if store.commits():
         return
-    store.write_load("seed", 0, "seed", state.tables())
+    tables = state.tables()
+    store.write_load("seed", 0, "seed", tables, row_counts=_table_counts(state))
 
 
 def _new_rows_by_table(result: ReplayResult) -> dict[str, DataFrame]:
@@ -125,6 +126,7 @@ def _load(
     report_of=None,
     last_seq: int | None = None,
     days: tuple[dt.date, dt.date] | None = None,
+    row_counts_before: dict[str, int] | None = None,
 ) -> tuple[ReplayResult, list]:
     """Replay ``loads`` (pairs held by the driver, or a small schedule
     DataFrame with ``last_seq`` and ``days`` given) on the stored state,
@@ -146,7 +148,13 @@ def _load(
         [lambda: store.write_tables(load_id, attempt, tables), lambda: result.stats.collect()],
     )
     report = report_of(result, stats) if report_of else None
-    store.finish_load(load_id, attempt, last_seq, kind, written, report, days)
+    before = row_counts_before if row_counts_before is not None else store.row_counts()
+    after = None
+    if before is not None:
+        after = dict(before)
+        for r in stats:
+            after[r["table_name"]] = after.get(r["table_name"], 0) + int(r["rows_inserted"])
+    store.finish_load(load_id, attempt, last_seq, kind, written, report, days, after)
     return result, stats
 
 
@@ -167,14 +175,18 @@ def ingest_day(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFra
         status = "rejected"
     else:
         status = "empty" if day_lines.isEmpty() else "loaded"
+    before = store.row_counts() or _table_counts(store.read_state())
     if status != "loaded":
-        after = _table_counts(store.read_state())
-        return _ingest_report(spark, status, after, {}, 0)
+        return _ingest_report(spark, status, before, {}, 0)
     seq = store.next_seq()
-    _, stats = _load(store, day_lines, [(seq, day)], f"day-{day.isoformat()}-{seq}", "day")
+    # Counts after the load are the counts before plus the rows inserted;
+    # they travel in the commit record, so no load scans the warehouse.
+    _, stats = _load(
+        store, day_lines, [(seq, day)], f"day-{day.isoformat()}-{seq}", "day", row_counts_before=before
+    )
     inserted = {r["table_name"]: r["rows_inserted"] for r in stats}
     updated = next((r["rows_updated"] for r in stats if r["table_name"] == "customers"), 0)
-    after = _table_counts(store.read_state())
+    after = {t: n + int(inserted.get(t, 0)) for t, n in before.items()}
     return _ingest_report(spark, status, after, inserted, updated)
 
 

@@ -52,6 +52,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("first_day", T.DateType()),
         T.StructField("last_day", T.DateType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("row_counts", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -97,6 +98,7 @@ class Commit:
     tables: tuple[str, ...]
     first_day: dt.date | None
     last_day: dt.date | None
+    row_counts: dict[str, int] | None = None  # table sizes after the load, when known
 
 
 def run_concurrently(fn, items: list) -> list:
@@ -133,7 +135,7 @@ class WarehouseStore:
         for r in sorted(rows, key=lambda r: (r["seq"], r["committed_at"])):
             latest[r["load_id"]] = Commit(
                 r["load_id"], r["attempt"], int(r["seq"]), r["kind"], tuple(r["tables"] or ()),
-                r["first_day"], r["last_day"],
+                r["first_day"], r["last_day"], dict(r["row_counts"]) if r["row_counts"] else None,
             )
         return sorted(latest.values(), key=lambda c: c.seq)
 
@@ -243,12 +245,13 @@ class WarehouseStore:
         tables: dict[str, DataFrame],
         report: DataFrame | None = None,
         days: tuple[dt.date | None, dt.date | None] = (None, None),
+        row_counts: dict[str, int] | None = None,
     ) -> Commit:
         """Write one load's table rows, its report, then its commit record.
         Only the commit makes the load visible."""
         attempt = new_attempt()
         written = self.write_tables(load_id, attempt, tables)
-        return self.finish_load(load_id, attempt, seq, kind, written, report, days)
+        return self.finish_load(load_id, attempt, seq, kind, written, report, days, row_counts)
 
     def finish_load(
         self,
@@ -259,19 +262,30 @@ class WarehouseStore:
         written: list[str],
         report: DataFrame | None = None,
         days: tuple[dt.date | None, dt.date | None] = (None, None),
+        row_counts: dict[str, int] | None = None,
     ) -> Commit:
         """Write the report of an attempt whose tables are written, then the
-        commit record that makes the attempt visible."""
+        commit record that makes the attempt visible (with the tables' row
+        counts after the load, when the caller knows them)."""
         written = list(written)
         if report is not None:
             report.write.mode("errorifexists").parquet(self._attempt_path("reports", load_id, attempt))
             written.append("report")
+        counts = {k: int(v) for k, v in row_counts.items()} if row_counts else None
         record = self.spark.createDataFrame(
-            [(load_id, attempt, seq, kind, written, days[0], days[1], dt.datetime.now(dt.timezone.utc))],
+            [(load_id, attempt, seq, kind, written, days[0], days[1], dt.datetime.now(dt.timezone.utc), counts)],
             COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("errorifexists").json(self._attempt_path("commits", load_id, attempt))
-        return Commit(load_id, attempt, seq, kind, tuple(written), days[0], days[1])
+        return Commit(load_id, attempt, seq, kind, tuple(written), days[0], days[1], counts)
+
+    def row_counts(self) -> dict[str, int] | None:
+        """Row counts of the tables after the latest committed load that
+        recorded them (None if none did)."""
+        for c in reversed(self.commits()):
+            if c.row_counts:
+                return dict(c.row_counts)
+        return None
 
 
 def new_attempt() -> str:
