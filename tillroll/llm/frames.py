@@ -11,13 +11,13 @@ from tillroll.session import scratch_path
 HEAVY_SHARE = 1 / 1000
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Writes a table to the cluster's shared folder and reads it back.
 
     What is read again is then the same for every task, also after an executor is lost.
     """
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -224,3 +224,11 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFram
         "doc_id", F.col("kept.doc_id").alias("class_id"), "class_size", "row_key",
         F.col("kept.row_key").alias("class_key"),
     )
+
+
+def drop_near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
+    """One document of each class, the one with the lowest id; of repeated rows, one."""
+    classes = near_duplicate_classes(documents, least).where("row_key = class_key")
+    kept = frames.store(classes.select(F.col("row_key").alias("_row_key")).distinct(), "kept")
+    rows = documents.withColumn("_row_key", row_key()).join(kept, "_row_key")
+    return rows.dropDuplicates(["_row_key"]).drop("_row_key")

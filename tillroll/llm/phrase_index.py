@@ -222,3 +222,10 @@ def contamination(matches: DataFrame, share: float = 0.05) -> DataFrame:
         .alias("contaminated"),
         F.size("near_items").cast("bigint").alias("n_near_items"), "row_key",
     )
+
+
+def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """All rows but those that hold too much of the items."""
+    found = contamination(search(build_index(documents), items)).where("contaminated")
+    found = frames.store(found.select(F.col("row_key").alias("_row_key")).distinct(), "contaminated")
+    return documents.withColumn("_row_key", row_key()).join(found, "_row_key", "left_anti").drop("_row_key")

@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm import labelled, statistics
 from tillroll.llm import textbytes as tb
@@ -112,3 +113,12 @@ def score(documents: DataFrame, model: Model | None, keep: tuple[str, ...]) -> D
     kept = documents.select(*dict.fromkeys((*keep, "text")))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in kept.select(*keep).dtypes)
     return tb.map_texts(kept, partial(_score, model=model, keep=keep), f"{schema}, score double")
+
+
+def train_held_out(documents: DataFrame, labels: DataFrame) -> Model | None:
+    """Trains on three quarters of the documents, so that the last can measure the model."""
+    return train(documents.where(~held_out()), labels.where(~held_out()))
+
+
+def held_out() -> Column:
+    return F.coalesce(labelled.fold("doc_id", 4) == 2, F.lit(False))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     bpe,
     credentials,
+    katz,
     labelled,
     line_dedup,
     near_duplicates,
@@ -46,11 +47,10 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score per document; a quarter of the documents is held out of training."""
     documents = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").selectExpr("doc_id", "quality label")
-    held_out = labelled.fold("doc_id", 4) == 2
-    model = quality_classifier.train(documents.where(~held_out), labels.where(~held_out))
+    model = quality_classifier.train_held_out(documents, labels)
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return quality_classifier.score(rows, model, ("doc_id",)).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        "doc_id", quality_classifier.held_out().alias("held_out"), "score",
         (F.col("score") >= quality_classifier.GOOD).cast("int").alias("predicted"),
     )
 
@@ -96,3 +96,11 @@ def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is by a word-pair model; a tenth of them is held out of training."""
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", "text", (labelled.fold("doc_id", 10) != 0).alias("training")
+    )
+    return katz.score(rows)
