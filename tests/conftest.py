@@ -1,39 +1,14 @@
-"""Shared fixtures: a local Spark session, the input folders and a DuckDB
-connection over the same tables."""
+"""The local Spark session that all tests share."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
-from compare import assert_same_rows, normalized
 from tillroll.session import local_session
 
-TABLES = ("line_extract", "known_customers", "known_products", "known_labels", "ingest_requests")
-
-
-def data_dir(name: str) -> str:
-    """A table folder (sf0.001, sf0.01, sf0.1, odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
-    root = tempfile.mkdtemp(prefix="tillroll-tests-")
-    session = local_session(cores=8, shuffle_partitions=8, checkpoint_root=root)
-    yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-
-__all__ = ["assert_same_rows", "data_dir", "duck", "normalized"]
+    return local_session(cores=8, shuffle_partitions=8, checkpoint_root=tempfile.mkdtemp(prefix="tillroll-tests-"))

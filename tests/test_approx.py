@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck
+from tables import data_dir, duck
 from tillroll.model import SOURCE_COLUMNS
 from tillroll.plans import jobs
 from tillroll.sources.extract_sql import CONFORMED_LINES_SQL

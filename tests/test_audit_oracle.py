@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from compare import assert_same_rows
+from tables import data_dir, duck
 from tillroll.operators import audit_sql as A
 from tillroll.plans import checks_sql as C
 from tillroll.plans import jobs

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, data_dir, duck
+from compare import assert_same_rows
+from tables import data_dir, duck
 from tillroll.operators.normalize import split_3nf
 from tillroll.plans import warehouse as wh
 from tillroll.sources.extract_sql import CONFORMED_LINES_SQL

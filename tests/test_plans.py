@@ -3,7 +3,7 @@ pruned, and no window that gathers all lines into one task."""
 
 from __future__ import annotations
 
-from conftest import data_dir
+from tables import data_dir
 from tillroll.plans import jobs
 
 

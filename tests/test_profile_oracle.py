@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from compare import assert_same_rows
+from tables import data_dir, duck
 from tillroll.operators import profile_sql as P
 from tillroll.plans import jobs
 from tillroll.sources import extract_sql as X

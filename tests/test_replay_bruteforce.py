@@ -13,7 +13,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tillroll.model import LOOKUPS
 from tillroll.plans import jobs, loads
 from tillroll.plans import warehouse as wh

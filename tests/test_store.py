@@ -3,7 +3,9 @@ stopped build, and JSON staging round trips."""
 
 from __future__ import annotations
 
-from conftest import data_dir
+from pyspark.sql import functions as F
+
+from tables import data_dir
 from tillroll.plans import jobs, loads
 from tillroll.plans import warehouse as wh
 
@@ -54,3 +56,53 @@ def test_compaction_keeps_customers_equal(spark):
     after = store.read_state().customers
     assert before.count() == after.count()
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def _tables(store):
+    return {name: sorted(map(str, df.collect())) for name, df in store.read_state().tables().items()}
+
+
+def test_same_request_log_twice_keeps_the_warehouse(spark):
+    path = data_dir("sf0.001")
+    store = jobs.new_store(spark, path, "twice")
+    ln = jobs.staged_lines(spark, path)
+    requests = spark.createDataFrame([(1, "20240302"), (2, "20240301"), (3, "20240302")], "request_id long, ingestion_date string")
+    loads.ingest_requested_days(store, ln, requests)
+    first = _tables(store)
+    again = loads.ingest_requested_days(store, ln, requests)
+    assert _tables(store) == first and first["sale_items"]
+    assert {r["items_inserted"] for r in again.collect()} == {0}
+
+
+def test_build_loads_lines_that_came_late(spark):
+    path = data_dir("sf0.001")
+    ln = jobs.staged_lines(spark, path).where("sale_day < '2024-03-20'")
+    day = wh.plan_days(ln).loaded_days()[0]
+    one = ln.where(F.col("sale_day") == day).agg(F.max("item_id")).first()[0]
+    store = jobs.new_store(spark, path, "late")
+    loads.build_warehouse(store, ln.where(F.col("item_id") != one), chunk_days=None)
+    assert store.read_table("sale_items").where(F.col("item_id") == one).isEmpty()
+    report = loads.build_warehouse(store, ln, chunk_days=None)
+    assert store.read_table("sale_items").where(F.col("item_id") == one).count() == 1
+    assert report.count() == report.select("sale_day").distinct().count()
+
+
+def test_renamed_label_is_stored_under_its_id(spark):
+    store = jobs.new_store(spark, data_dir("sf0.001"), "rename")
+    before = {r["label"]: r["label_id"] for r in store.read_state().labels.where("domain = 'color'").collect()}
+    old = min(before)
+    loads.rename_label(store, "color", old, "made-up color")
+    after = {r["label"]: r["label_id"] for r in store.read_state().labels.where("domain = 'color'").collect()}
+    assert after == {("made-up color" if label == old else label): key for label, key in before.items()}
+
+
+def test_quarantined_day_without_good_lines_is_kept(spark):
+    path = data_dir("sf0.001")
+    store = jobs.new_store(spark, path, "quarantine")
+    day = jobs.first_sale_day(jobs.lines(spark, path))
+    broken = jobs.lines(spark, path).where(F.col("sale_day") == day).withColumn("quantity", F.lit(0))
+    found = loads.ingest_day_quarantine(store, broken, day)
+    assert store.read_reports(found.schema, "quarantine").count() == found.count() > 0
+    good = loads.ingest_day(store, jobs.lines(spark, path).where(F.col("sale_day") == day), day)
+    counts = {r["table_name"]: r["rows_after"] for r in good.collect()}
+    assert counts["sale_items"] == store.read_table("sale_items").count()

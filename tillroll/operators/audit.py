@@ -156,7 +156,7 @@ def derived_field_audit(src: DataFrame) -> DataFrame:
     checks = {
         "unit_price": (unit, F.col("unit_price")),
         "item_total": (total, F.col("item_total")),
-        "discounted": (F.when(d.isNotNull(), discounted_flag(d)), F.col("discounted")),
+        "discounted": (F.coalesce(discounted_flag(d), F.lit(0)), F.col("discounted")),
         "discount_percent": (F.when(p != 0, pct_text), F.col("discount_percent")),
     }
     aggs = []

@@ -47,10 +47,6 @@ from tillroll.model import (
 from tillroll.operators.rules import label_rows
 from tillroll.session import checkpoint_dir
 
-# A schedule is one row per load; loads are days of a calendar or entries of
-# a request log, so the table is small and its size is checked before it is
-# broadcast.
-MAX_SCHEDULE_ROWS = 1_000_000
 # Lookups hold label vocabularies; they are broadcast only below this size.
 MAX_BROADCAST_LABELS = 2_000_000
 
@@ -113,8 +109,6 @@ def initial_state(
 
 def schedule_frame(spark: SparkSession, loads: Sequence[tuple[int, dt.date]]) -> DataFrame:
     """A schedule from (load_seq, sale_day) pairs held by the driver."""
-    if len(loads) > MAX_SCHEDULE_ROWS:
-        raise ValueError(f"schedule of {len(loads)} loads exceeds {MAX_SCHEDULE_ROWS}")
     return spark.createDataFrame([(int(s), d) for s, d in loads], SCHEDULE_SCHEMA)
 
 
@@ -236,7 +230,9 @@ def replay(
         broadcastable = all_labels.count() <= MAX_BROADCAST_LABELS
         new_labels = all_labels.where(F.col("load_seq").isNotNull())
     labels = all_labels.drop("load_seq")
-    resolve = _resolver(labels, broadcastable)
+    # A label stored under several ids stands for the lowest, so no row doubles.
+    ids = labels.groupBy("domain", "label").agg(F.min("label_id").alias("label_id"))
+    resolve = _resolver(ids, broadcastable)
 
     # Customers: insert from the first line; names and email from the first
     # line of the latest load holding the customer.

@@ -3,10 +3,10 @@ tables (``line_extract``, ``known_labels``, ``known_customers``,
 ``known_products``, ``ingest_requests`` as ``<name>.parquet``) and returns
 a DataFrame.
 
-Jobs over the warehouse compute the state that the full build leaves (see
-``operators.merge.replay``) without writing it; jobs that load data write
-a warehouse under a fresh folder in the cluster's shared checkpoint folder
-and return what the load reports.
+Jobs over the warehouse read the stored tables that the full build leaves;
+the first of them in a Spark application runs that build. Jobs that load data
+write a warehouse under a fresh folder in the cluster's shared checkpoint
+folder and return what the load reports.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.model import ORDER_COLUMNS
+from tillroll.model import COLUMN_DEFAULTS, ORDER_COLUMNS
 from tillroll.operators import audit, profile
-from tillroll.operators.normalize import rename_label, split_3nf
+from tillroll.operators.normalize import split_3nf
 from tillroll.operators.merge import WarehouseState
 from tillroll.operators.ordering import with_position
 from tillroll.plans import checks, loads, star
@@ -53,9 +53,31 @@ def staged_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.stage(lines(spark, sf_dir))
 
 
+_built: dict[tuple[str, str], str] = {}
+
+
 def built_state(spark: SparkSession, sf_dir: str) -> WarehouseState:
-    """The warehouse state after loading every loadable day in order."""
-    return wh.built_state(spark, staged_lines(spark, sf_dir), wh.known_state(spark, sf_dir))
+    """The stored warehouse after loading every loadable day in order.
+
+    It is built once per application and tables folder, whose tables must not
+    change meanwhile; all later reports read the stored tables.
+    """
+    key = (spark.sparkContext.applicationId, sf_dir)
+    if key not in _built:
+        store = new_store(spark, sf_dir, "warehouse")
+        loads.build_warehouse(store, staged_lines(spark, sf_dir), chunk_days=None)
+        _built[key] = store.root
+    return WarehouseStore(spark, _built[key]).read_state()
+
+
+def day_lines(spark: SparkSession, sf_dir: str, day: dt.date) -> DataFrame:
+    """Conformed lines of one sale day; the scan reads only that day's texts.
+
+    A sale date's text begins with its day, so the day is a range of texts.
+    """
+    text, after = day.isoformat(), (day + dt.timedelta(days=1)).isoformat()
+    raw = raw_extract(spark, sf_dir).where((F.col("sale_date") >= text) & (F.col("sale_date") < after))
+    return wh.extract_lines(spark, raw)
 
 
 def first_sale_day(ln: DataFrame) -> dt.date | None:
@@ -86,16 +108,11 @@ def unparseable_sale_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def apply_discount_default(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Declared default for a delivery without a discount column, beside
     the given values (an explicit NULL stays a violation)."""
-    raw = raw_extract(spark, sf_dir)
-    stand_in = conform(raw.drop("discount_applied")).select(
-        "source_file", "line_no", "item_id", F.col("discount_applied").alias("defaulted_discount")
-    )
-    given = conform(raw).select("source_file", "line_no", F.col("discount_applied").alias("given_discount"))
-    keys = ["source_file", "line_no"]
-    return (
-        stand_in.dropDuplicates(keys)
-        .join(given.dropDuplicates(keys), keys)
-        .withColumn("violation", F.col("given_discount").isNull())
+    given = conform(raw_extract(spark, sf_dir)).dropDuplicates(["source_file", "line_no"])
+    default = F.lit(COLUMN_DEFAULTS["discount_applied"]).cast(given.schema["discount_applied"].dataType)
+    return given.select(
+        "source_file", "line_no", "item_id", default.alias("defaulted_discount"),
+        F.col("discount_applied").alias("given_discount"), F.col("discount_applied").isNull().alias("violation"),
     )
 
 
@@ -322,7 +339,8 @@ def new_store(spark: SparkSession, sf_dir: str, name: str) -> WarehouseStore:
 def ingest_day(spark: SparkSession, sf_dir: str, day: dt.date | None = None) -> DataFrame:
     """Load one day (default: the first sale day) into a new warehouse."""
     ln = lines(spark, sf_dir)
-    return loads.ingest_day(new_store(spark, sf_dir, "ingest-day"), ln, day or first_sale_day(ln))
+    day = day or first_sale_day(ln)
+    return loads.ingest_day(new_store(spark, sf_dir, "ingest-day"), ln, day, day_lines(spark, sf_dir, day))
 
 
 def build_warehouse(spark: SparkSession, sf_dir: str, chunk_days: int | None = 31) -> DataFrame:
@@ -346,11 +364,6 @@ def ingest_day_quarantine(spark: SparkSession, sf_dir: str, day: dt.date | None
     return loads.ingest_day_quarantine(store, ln, day or first_rejected_day(ln))
 
 
-def ingest_day_quarantine_lines(spark: SparkSession, sf_dir: str, day: dt.date) -> DataFrame:
-    """Quarantine load of a given day into a new warehouse."""
-    return loads.ingest_day_quarantine(new_store(spark, sf_dir, "quarantine"), lines(spark, sf_dir), day)
-
-
 def restart_interrupted_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a full build after its first chunk and abandon the next chunk's
     writes before their commit (as a crash would), then run the build
@@ -411,4 +424,4 @@ def rename_lookup_value(
     spark: SparkSession, sf_dir: str, domain: str = "color", old: str = "Écru", new: str = "Ecru"
 ) -> DataFrame:
     """Rename one stored label in place (default: color Écru to Ecru)."""
-    return rename_label(read_table(spark, sf_dir, "known_labels"), domain, old, new)
+    return loads.rename_label(new_store(spark, sf_dir, "rename"), domain, old, new)

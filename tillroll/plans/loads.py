@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_compact_date, unparseable_date
-from tillroll.model import LOOKUPS
+from tillroll.model import LOOKUP_BY_DOMAIN, LOOKUPS
+from tillroll.operators import normalize
 from tillroll.operators.profile import filter_by_day
 from tillroll.operators.merge import (
-    MAX_SCHEDULE_ROWS,
     ReplayResult,
     WarehouseState,
     replay,
@@ -127,11 +127,11 @@ def _load(
     last_seq: int | None = None,
     days: tuple[dt.date, dt.date] | None = None,
     row_counts_before: dict[str, int] | None = None,
-) -> tuple[ReplayResult, list]:
-    """Replay ``loads`` (pairs held by the driver, or a small schedule
-    DataFrame with ``last_seq`` and ``days`` given) on the stored state,
-    write and commit the result. Returns the replay and the per-load counts
-    (one small row per load and table)."""
+) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """Replay ``loads`` (pairs held by the driver, or a schedule DataFrame
+    with ``last_seq`` and ``days`` given) on the stored state, write and
+    commit the result. Returns the counts per load and table, and each
+    table's rows inserted and updated by all loads together."""
     spark = store.spark
     state = store.read_state()
     schedule = loads if isinstance(loads, DataFrame) else schedule_frame(spark, loads)
@@ -145,20 +145,24 @@ def _load(
     # them side by side, then write the report and the commit record.
     written, stats = run_concurrently(
         lambda task: task(),
-        [lambda: store.write_tables(load_id, attempt, tables), lambda: result.stats.collect()],
+        [lambda: store.write_tables(load_id, attempt, tables), lambda: result.stats.checkpoint(eager=True)],
     )
+    sums = stats.groupBy("table_name").agg(F.sum("rows_inserted"), F.sum("rows_updated")).collect()
+    totals = {name: (int(inserted), int(updated)) for name, inserted, updated in sums}
     report = report_of(result, stats) if report_of else None
     before = row_counts_before if row_counts_before is not None else store.row_counts()
     after = None
     if before is not None:
         after = dict(before)
-        for r in stats:
-            after[r["table_name"]] = after.get(r["table_name"], 0) + int(r["rows_inserted"])
+        for name, (inserted, _) in totals.items():
+            after[name] = after.get(name, 0) + inserted
     store.finish_load(load_id, attempt, last_seq, kind, written, report, days, after)
-    return result, stats
+    return stats, totals
 
 
-def ingest_day(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFrame:
+def ingest_day(
+    store: WarehouseStore, lines: DataFrame, day: dt.date, day_lines: DataFrame | None = None
+) -> DataFrame:
     """Load one sale day onto the stored warehouse, all or nothing.
 
     Rejected (nothing written) when the day's proposed rows break a rule or
@@ -166,10 +170,11 @@ def ingest_day(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFra
     when the day has no lines; loaded otherwise. Loading a day again
     inserts nothing and leaves every table equal. Returns one row per
     warehouse table: rows inserted, rows updated, rows after, status.
+    ``day_lines`` may give the day's lines from a scan pruned to that day.
     """
     spark = store.spark
     # The day's lines are staged once; every later step reads that copy.
-    day_lines = stage(filter_by_day(lines, day))
+    day_lines = stage(filter_by_day(lines if day_lines is None else day_lines, day))
     broken = validate_batch(day_lines, day).limit(1).count() > 0
     if broken or not _dates_parse(lines):
         status = "rejected"
@@ -181,11 +186,11 @@ def ingest_day(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFra
     seq = store.next_seq()
     # Counts after the load are the counts before plus the rows inserted;
     # they travel in the commit record, so no load scans the warehouse.
-    _, stats = _load(
+    _, totals = _load(
         store, day_lines, [(seq, day)], f"day-{day.isoformat()}-{seq}", "day", row_counts_before=before
     )
-    inserted = {r["table_name"]: r["rows_inserted"] for r in stats}
-    updated = next((r["rows_updated"] for r in stats if r["table_name"] == "customers"), 0)
+    inserted = {name: rows for name, (rows, _) in totals.items()}
+    updated = totals.get("customers", (0, 0))[1]
     after = {t: n + int(inserted.get(t, 0)) for t, n in before.items()}
     return _ingest_report(spark, status, after, inserted, updated)
 
@@ -209,56 +214,62 @@ def build_warehouse(
 
     Days are validated in one pass; the loadable ones are loaded a chunk of
     ``chunk_days`` consecutive days per commit (``None``: all at once),
-    each chunk on the state the earlier chunks left. Running it again
-    resumes after the last committed day. ``max_chunks`` stops early (to
-    bound one run's work). Returns one row per sale day: status, lines, and
-    the rows the day added.
+    each chunk on the state the earlier chunks left. Running it again loads
+    the days not loaded yet, and again those that have got new lines since.
+    ``max_chunks`` stops early (to bound one run's work). Returns one row
+    per sale day: status, lines, and the rows all its loads added.
     """
     spark = store.spark
     plan = plan or plan_days(lines)
-    done_until = max(
-        (c.last_day for c in store.commits() if c.kind == "build" and c.last_day is not None),
-        default=None,
-    )
     status_of = {d.sale_day: d for d in plan.days}
     loaded = set(plan.loaded_days())
-    after_done = [d.sale_day for d in plan.days if done_until is None or d.sale_day > done_until]
-    pending = [d for d in after_done if d in loaded]
+    # One row per calendar day, and only days that hold a line not stored yet.
+    reported = {r["sale_day"]: r["status"] for r in _day_reports(store).select("sale_day", "status").collect()}
+    stored = store.read_table("sale_items").select("item_id")
+    late = {r["sale_day"] for r in lines.join(stored, "item_id", "left_anti").select("sale_day").distinct().collect()}
+    pending = [d.sale_day for d in plan.days if d.sale_day in loaded
+               and (reported.get(d.sale_day) != "loaded" or d.sale_day in late)]
+    rejected = [d.sale_day for d in plan.days if d.sale_day not in loaded and d.sale_day not in reported]
     chunks = list(_chunks(pending, chunk_days)) if pending else []
-    prev_end = done_until
     for n, chunk in enumerate(chunks):
         if max_chunks is not None and n >= max_chunks:
             break
+        # A chunk's report also covers the rejected days up to its end, the
+        # last chunk's all others.
         last = n == len(chunks) - 1
-        # The chunk's report also covers the rejected days since the
-        # previous chunk (and, for the last chunk, all later ones).
-        covered = [
-            d for d in after_done
-            if (prev_end is None or d > prev_end) and (last or d <= chunk[-1])
-        ]
+        beside = [d for d in rejected if last or d <= chunk[-1]]
+        rejected = [d for d in rejected if d not in beside]
+        covered = sorted([*chunk, *beside])
         base = store.next_seq()
         loads = [(base + i, d) for i, d in enumerate(chunk)]
         chunk_lines = stage(lines.where(F.col("sale_day").isin(*chunk)))
         sub_plan = DayPlan([status_of[d] for d in covered], plan.dates_parse)
 
         def report_of(result, stats, loads=loads, sub_plan=sub_plan):
-            stats_df = spark.createDataFrame(stats, result.stats.schema)
-            return build_report(spark, Build(sub_plan, result, loads), stats_df)
+            return build_report(spark, Build(sub_plan, result, loads), stats)
 
         _load(
-            store, chunk_lines, loads, f"build-{chunk[0].isoformat()}-{chunk[-1].isoformat()}", "build", report_of
+            store, chunk_lines, loads, f"build-{chunk[0].isoformat()}-{base}", "build", report_of
         )
-        prev_end = covered[-1]
-    if not chunks and after_done:
+    if not chunks and rejected:
         # Nothing loads (every remaining day rejected): record them once.
         report = spark.createDataFrame(
-            [(d, "rejected", status_of[d].lines, 0, 0, 0, 0, 0, 0) for d in after_done], REPORT_SCHEMA
+            [(d, "rejected", status_of[d].lines, 0, 0, 0, 0, 0, 0) for d in rejected], REPORT_SCHEMA
         )
         store.write_load(
-            f"build-rejected-{after_done[0].isoformat()}", store.next_seq(), "build", {}, report,
-            (after_done[0], after_done[-1]),
+            f"build-rejected-{rejected[0].isoformat()}", store.next_seq(), "build", {}, report,
+            (rejected[0], rejected[-1]),
         )
-    return store.read_reports(REPORT_SCHEMA).dropDuplicates(["sale_day"])
+    return _day_reports(store)
+
+
+def _day_reports(store: WarehouseStore) -> DataFrame:
+    """One row per sale day over all build reports; a day loaded once is loaded."""
+    added = [f.name for f in REPORT_SCHEMA.fields[3:]]
+    return store.read_reports(REPORT_SCHEMA, "build").groupBy("sale_day").agg(
+        F.when(F.max((F.col("status") == "loaded").cast("int")) == 1, "loaded").otherwise("rejected").alias("status"),
+        F.max("lines").alias("lines"), *(F.sum(name).alias(name) for name in added),
+    )
 
 
 REQUEST_REPORT_SCHEMA = (
@@ -306,8 +317,11 @@ def ingest_requested_days(
         )
         .checkpoint(eager=True)
     )
+    # Loads are numbered on from the last stored one, in request order.
+    base = store.next_seq()
+    load_seq = (F.col("request_id") + base).cast("bigint")
     schedule = decided.where(F.col("status") == "loaded").select(
-        F.col("request_id").cast("bigint").alias("load_seq"), F.col("day").alias("sale_day")
+        load_seq.alias("load_seq"), F.col("day").alias("sale_day")
     )
     bounds = schedule.agg(
         F.count(F.lit(1)).alias("n"), F.max("load_seq").alias("last"), F.min("sale_day").alias("lo"),
@@ -319,17 +333,15 @@ def ingest_requested_days(
             "request_id", "ingestion_date", "status", "lines",
             zero.alias("items_inserted"), zero.alias("customers_updated"),
         )
-    if bounds["n"] > MAX_SCHEDULE_ROWS:
-        raise ValueError(f"request log of {bounds['n']} loads exceeds {MAX_SCHEDULE_ROWS}")
     loaded_days = F.broadcast(schedule.select("sale_day").distinct())
     staged = stage(lines.join(loaded_days, "sale_day", "left_semi"))
-    _, stats = _load(
+    stats, _ = _load(
         store, staged, schedule, f"requests-{bounds['first']}-{bounds['last']}", "requests",
         last_seq=int(bounds["last"]), days=(bounds["lo"], bounds["hi"]),
     )
-    counts = pivot_stats(spark.createDataFrame(stats, "load_seq bigint, table_name string, rows_inserted bigint, rows_updated bigint"))
+    counts = pivot_stats(stats)
     loaded = F.col("status") == "loaded"
-    return decided.join(counts, decided["request_id"] == counts["load_seq"], "left").select(
+    return decided.join(counts, decided["request_id"] + base == counts["load_seq"], "left").select(
         "request_id",
         "ingestion_date",
         "status",
@@ -351,16 +363,40 @@ def ingest_day_quarantine(store: WarehouseStore, lines: DataFrame, day: dt.date)
     batch = stage(filter_by_day(lines, day))
     quarantined = line_violations(batch).checkpoint(eager=True)
     keep = batch.join(quarantined.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-    if _dates_parse(lines) and keep.limit(1).count() > 0:
-        seq = store.next_seq()
-        state = store.read_state()
-        result = _materialize(replay(state, keep, schedule_frame(spark, [(seq, day)])))
-        store.write_load(
-            f"quarantine-{day.isoformat()}-{seq}", seq, "day", _new_rows_by_table(result), quarantined, (day, day)
+    seq = store.next_seq()
+    load_id = f"quarantine-{day.isoformat()}-{seq}"
+    before = store.row_counts() or _table_counts(store.read_state())
+    if _dates_parse(lines) and not keep.isEmpty():
+        _load(
+            store, keep, [(seq, day)], load_id, "quarantine", lambda result, stats: quarantined, row_counts_before=before
         )
+    elif not quarantined.isEmpty():
+        # no line loads, but those set aside are kept
+        store.write_load(load_id, seq, "quarantine", {}, quarantined, (day, day), before)
     return quarantined
 
 
+def rename_label(store: WarehouseStore, domain: str, old: str, new: str) -> DataFrame:
+    """Rename one stored label; its id and every row that points at it stay.
+
+    Only the renamed row is written; readers take the latest row of an id.
+    Nothing changes when ``old`` is not a label of the domain or ``new``
+    already is. Returns all labels after it.
+    """
+    lookup = LOOKUP_BY_DOMAIN[domain]
+    before = store.read_state().labels
+    after = normalize.rename_label(before, domain, old, new)
+    changed = after.exceptAll(before).checkpoint(eager=True)
+    if not changed.isEmpty():
+        seq = store.next_seq()
+        row = changed.select(
+            F.col("label_id").alias(lookup.id_column), F.col("label").alias(lookup.label_column),
+            *(["campaign_name"] if domain == "channel" else []), F.lit(seq).cast("bigint").alias("load_seq"),
+        )
+        store.write_load(f"rename-{domain}-{seq}", seq, "rename", {lookup.table: row}, row_counts=store.row_counts())
+    return store.read_state().labels
+
+
 __all__ = [
     "REPORT_SCHEMA",
     "build_warehouse",
@@ -369,4 +405,5 @@ __all__ = [
     "ingest_requested_days",
     "init_warehouse",
     "pivot_stats",
+    "rename_label",
 ]

@@ -131,34 +131,45 @@ class WarehouseStore:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        latest: dict[str, Commit] = {}
-        for r in sorted(rows, key=lambda r: (r["seq"], r["committed_at"])):
-            latest[r["load_id"]] = Commit(
+        done = [
+            Commit(
                 r["load_id"], r["attempt"], int(r["seq"]), r["kind"], tuple(r["tables"] or ()),
                 r["first_day"], r["last_day"], dict(r["row_counts"]) if r["row_counts"] else None,
             )
-        return sorted(latest.values(), key=lambda c: c.seq)
+            for r in sorted(rows, key=lambda r: (r["seq"], r["committed_at"]))
+        ]
+        return done
 
     def next_seq(self) -> int:
         done = self.commits()
         return (done[-1].seq + 1) if done else 0
 
     # reading ------------------------------------------------------------------
-    def read_table(self, table: str, commits: list[Commit] | None = None) -> DataFrame:
+    def read_table(
+        self, table: str, commits: list[Commit] | None = None, schema: T.StructType | None = None
+    ) -> DataFrame:
         """A stored table, as written by its committed attempts."""
         commits = self.commits() if commits is None else commits
-        schema = TABLE_SCHEMAS[table]
+        schema = schema or TABLE_SCHEMAS[table]
         holding = [c for c in commits if table in c.tables]
         paths = [self._attempt_path("tables", c.load_id, c.attempt, table) for c in holding]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_lookup(self, table: str, commits: list[Commit] | None = None) -> DataFrame:
+        """A lookup table with the latest label of each id."""
+        schema = T.StructType(list(TABLE_SCHEMAS[table].fields))
+        key, *values = schema.fieldNames()
+        stored = self.read_table(table, commits, schema.add("load_seq", T.LongType()))
+        latest = F.max_by(F.struct(*values), F.coalesce("load_seq", F.lit(-1)))
+        return stored.groupBy(key).agg(latest.alias("row")).select(key, "row.*")
+
     def read_state(self) -> WarehouseState:
         commits = self.commits()
         labels = None
         for lk in LOOKUPS:
-            t = self.read_table(lk.table, commits)
+            t = self.read_lookup(lk.table, commits)
             campaign = F.col("campaign_name") if lk.domain == "channel" else F.lit(None).cast("string")
             part = t.select(
                 F.lit(lk.domain).alias("domain"),
@@ -208,11 +219,12 @@ class WarehouseStore:
         merged = self.read_customers()
         return self.write_load(f"compact-{new_attempt()}", self.next_seq(), "compact", {"customers": merged})
 
-    def read_reports(self, schema: T.StructType) -> DataFrame:
+    def read_reports(self, schema: T.StructType, kind: str) -> DataFrame:
+        """The reports of all loads of one kind."""
         paths = [
             self._attempt_path("reports", c.load_id, c.attempt)
             for c in self.commits()
-            if "report" in c.tables
+            if "report" in c.tables and c.kind == kind
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
