@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm import frames
 from tillroll.llm import textbytes as tb
 
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
+#: So many frequent words of a block get its lowest numbers, which compress best.
+FREQUENT = 4096
 #: Distinct words of all blocks that one bucket answers for, about.
-BUCKET_KEYS = 1_000_000
+BUCKET_KEYS = 500_000
 
 BLOCKS = (
     "block bigint, doc_ids array<bigint>, flags array<boolean>, sizes binary, places binary, "
-    "n_keys bigint, keys binary, words binary"
+    "frequent binary, n_keys bigint, keys binary, words binary"
 )
 
 
@@ -62,26 +63,41 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], read: Callable[[tb.Texts], Part]) -> Iterator[pa.RecordBatch]:
+def _order(first: np.ndarray, count: int) -> np.ndarray:
+    """The words by number: the frequent ones, then all others by hash."""
+    return np.concatenate([first, np.delete(np.arange(count), first)]).astype(np.int64)
+
+
+def places_of(row: dict) -> np.ndarray:
+    """For each word of a block in order, its place among the sorted distinct hashes."""
+    return _order(unpack(row["frequent"], np.uint32), row["n_keys"])[unpack(row["places"], np.uint32)]
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch], read: Callable[[tb.Texts], Part]) -> Iterator[pa.RecordBatch]:
     held: list[tuple[tb.Texts, Part]] = []
 
     def block() -> pa.RecordBatch:
         hashes = np.concatenate([part.hashes for _, part in held])
         keys, places = np.unique(hashes, return_inverse=True)
+        first = np.argsort(-np.bincount(places), kind="stable")[:FREQUENT]
+        numbers = np.empty(len(keys), np.uint32)
+        numbers[_order(first, len(keys))] = np.arange(len(keys))
+        # rows that come in another order when read again make another block
+        digest = tb.hash_ranges(hashes, np.array([0]), np.array([len(hashes)])).view(np.int64)[0]
         words = None
         if held[0][1].words is not None:
             known = dict(pair for _, part in held for pair in zip(part.distinct.tolist(), part.words, strict=True))
             words = b"\xff".join(known[key] for key in keys.tolist())
         rows = [
-            held[0][0].column("block")[0].as_py(),
+            held[0][0].column("block")[0].as_py() ^ int(digest),
             [key for texts, _ in held for key in texts.column("doc_id").to_pylist()],
             [flag for texts, _ in held for flag in texts.column("flag").to_pylist()],
             pack(np.concatenate([part.sizes for _, part in held]).astype(np.uint64)),
-            pack(places.astype(np.uint32)), len(keys), pack_sorted(keys), words,
+            pack(numbers[places]), pack(first.astype(np.uint32)), len(keys), pack_sorted(keys), words,
         ]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.int64(),
-                 pa.binary(), pa.binary()]
-        names = ["block", "doc_ids", "flags", "sizes", "places", "n_keys", "keys", "words"]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary(),
+                 pa.int64(), pa.binary(), pa.binary()]
+        names = ["block", "doc_ids", "flags", "sizes", "places", "frequent", "n_keys", "keys", "words"]
         return pa.RecordBatch.from_arrays(
             [pa.array([value], kind) for value, kind in zip(rows, kinds, strict=True)], names
         )
@@ -98,12 +114,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], read: Callable[[tb.Texts], Part])
         yield block()
 
 
-def build(documents: DataFrame, read: Callable[[tb.Texts], Part], name: str) -> DataFrame:
-    """Stores the blocks of ``documents`` (doc_id, text, flag)."""
-    rows = documents.select(
+def numbered(documents: DataFrame) -> DataFrame:
+    """The rows that ``read_blocks`` takes, from ``documents`` (doc_id, text, flag)."""
+    return documents.select(
         F.monotonically_increasing_id().alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", "flag"
     )
-    return frames.store(rows.mapInArrow(partial(_blocks, read=read), BLOCKS), name)
+
+
+def build(documents: DataFrame, read: Callable[[tb.Texts], Part]) -> DataFrame:
+    return numbered(documents).mapInArrow(partial(read_blocks, read=read), BLOCKS)
 
 
 def bucket_count(keys: int) -> int:

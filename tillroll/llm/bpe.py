@@ -19,26 +19,37 @@ from pyspark.sql import functions as F
 from tillroll.llm import blocks, units
 from tillroll.llm import textbytes as tb
 
+#: Text that brings one more distinct word to a block, about; it sets the number of buckets.
+BYTES_PER_WORD = 64
+
 ASKED = "bucket int, block bigint, words binary"
 ANSWERED = "block bigint, bucket int, lengths binary, ids binary"
 ENCODED = "doc_id bigint, n_tokens bigint, ids binary"
 
 
-def _read(texts: tb.Texts) -> blocks.Part:
+def _read(texts: tb.Texts, with_words: bool) -> blocks.Part:
     spans = units.cut(texts.data, texts.offsets)
     hashes = tb.hash_spans(texts.data, spans)
+    if not with_words:
+        return blocks.Part(hashes, np.bincount(spans.row, minlength=len(texts)))
     distinct, first = np.unique(hashes, return_index=True)
     raw = texts.data.tobytes()
     pairs = zip(spans.starts[first].tolist(), spans.ends[first].tolist(), strict=True)
     return blocks.Part(hashes, np.bincount(spans.row, minlength=len(texts)), distinct, [raw[a:b] for a, b in pairs])
 
 
+def _squeeze(words: list[bytes]) -> bytes:
+    return blocks.pack(np.frombuffer(b"\xff".join(words), np.uint8))
+
+
 def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            words = row["words"].split(b"\xff") if row["n_keys"] else []
+    for batch in blocks.read_blocks(batches, partial(_read, with_words=True)):
+        for row in batch.select(["block", "n_keys", "keys", "words"]).to_pylist():
+            if not row["n_keys"]:
+                continue
+            words = row["words"].split(b"\xff")
             ends = blocks.bucket_ends(blocks.unpack_sorted(row["keys"]), buckets)
-            parts = [b"\xff".join(words[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            parts = [_squeeze(words[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(buckets), pa.int32()), pa.array([row["block"]] * buckets, pa.int64()), pa.array(parts, pa.binary())],
                 ["bucket", "block", "words"],
@@ -48,7 +59,7 @@ def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
 def _encode(asked: pa.Table, path: str) -> pa.Table:
     """Encodes each distinct word of a bucket once and answers every block."""
     tokenizer = units.load(path)
-    rows = [part.split(b"\xff") for part in asked["words"].to_pylist()]
+    rows = [blocks.unpack(part, np.uint8).tobytes().split(b"\xff") for part in asked["words"].to_pylist()]
     table = {word: place for place, word in enumerate(dict.fromkeys(word for row in rows for word in row))}
     words, lengths, ids = list(table), [], []
     for start in range(0, len(words), 10_000):
@@ -77,11 +88,15 @@ def _take(values: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.nda
 
 def _join(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Puts the words' ids in the place of each word of a block."""
+    if not len(block):
+        raise ValueError("the documents came in another order when read again; store them first")
     row, order = block.to_pylist()[0], np.argsort(np.asarray(answers["bucket"]))
     parts = answers.select(["lengths", "ids"]).take(order).to_pylist()
     lengths = np.concatenate([np.zeros(0, np.uint32), *(blocks.unpack(part["lengths"], np.uint32) for part in parts)])
     ids = np.concatenate([np.zeros(0, np.uint32), *(blocks.unpack(part["ids"], np.uint32) for part in parts)])
-    places, sizes = blocks.unpack(row["places"], np.uint32), blocks.unpack(row["sizes"], np.uint64)
+    if len(lengths) != row["n_keys"]:
+        raise ValueError("the documents came in another order when read again; store them first")
+    places, sizes = blocks.places_of(row), blocks.unpack(row["sizes"], np.uint64)
     upto = np.concatenate(([0], np.cumsum(lengths[places], dtype=np.int64)))
     ends = upto[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))]
     data = pa.py_buffer(_take(ids, lengths, places).astype("<u4").tobytes())
@@ -98,17 +113,21 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     The ids are those that the tokenizer gives for the whole text. A null or empty text
     has none. Repeated rows and null ids are encoded like all others.
     """
-    table = blocks.build(documents.withColumn("flag", F.lit(False)), _read, "encoding-blocks")
-    keys = table.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
-    asked = table.select("block", "n_keys", "keys", "words").mapInArrow(
-        partial(_ask, buckets=blocks.bucket_count(keys)), ASKED
+    rows = documents.withColumn("flag", F.lit(False))
+    # Texts are read twice, for their distinct words and for the words' places; storing the
+    # places in between would cost more disk than the text itself.
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    asked = blocks.numbered(rows).mapInArrow(
+        partial(_ask, buckets=blocks.bucket_count(size // BYTES_PER_WORD)), ASKED
     )
 
     def encode_bucket(words: pa.Table) -> pa.Table:
         return _encode(words, tokenizer_path)
 
     answers = asked.groupBy("bucket").applyInArrow(encode_bucket, ANSWERED)
-    texts = table.select("block", "doc_ids", "sizes", "places")
+    texts = blocks.build(rows, partial(_read, with_words=False)).select(
+        "block", "doc_ids", "sizes", "places", "frequent", "n_keys"
+    )
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_join, ENCODED)
 
 

@@ -61,7 +61,7 @@ def _read(texts: tb.Texts) -> blocks.Part:
 def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct words, its tokens' places among them, its text sizes, and which
     tokens are for training."""
-    keys, places = blocks.unpack_sorted(row["keys"]), blocks.unpack(row["places"], np.uint32).astype(np.int64)
+    keys, places = blocks.unpack_sorted(row["keys"]), blocks.places_of(row)
     sizes = blocks.unpack(row["sizes"], np.uint64).astype(np.int64)
     return keys, places, sizes, np.repeat(np.array(row["flags"], bool), sizes)
 
@@ -180,7 +180,8 @@ def _score(block: pa.Table, answers: pa.Table, words: Level, pairs: Level, unkno
         [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)],
         fields=[pa.field(name, kind) for name, kind in zip(names, kinds, strict=True)],
     )
-    lists = [pa.array(signed[named]), pa.array(taken[named]), pa.array(taken_lower[named]), texts]
+    lists = [pa.array(signed[named]), pa.array(taken[named], pa.float64()), pa.array(taken_lower[named], pa.float64()),
+             texts]
     return pa.table({
         name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         for name, values in zip(("contexts", "taken", "lower", "texts"), lists, strict=True)
@@ -196,7 +197,7 @@ def score(documents: DataFrame) -> DataFrame:
     null ids are scored, and learnt from, row by row.
     """
     flagged = documents.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("flag"))
-    table = blocks.build(flagged, _read, "model-blocks")
+    table = frames.store(blocks.build(flagged, _read), "model-blocks")
     keys = table.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
     # there are several times as many pairs as words
     buckets = blocks.bucket_count(6 * keys)

@@ -9,6 +9,8 @@ ids as encoding the whole text, and few of these parts are distinct.
 from __future__ import annotations
 
 import json
+import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,8 +23,13 @@ _VISIBLE = (_BYTES > 32) & (_BYTES < 127)
 _OPENS = _VISIBLE | ((_BYTES >= 0xC3) & ~np.isin(_BYTES, (0xE1, 0xE2, 0xE3)))
 
 
+@lru_cache(maxsize=1)
 def load(path: str) -> Tokenizer:
-    """A byte-level BPE tokenizer that neither pads, truncates nor normalises."""
+    """A byte-level BPE tokenizer that neither pads, truncates nor normalises.
+
+    It runs on one thread: Spark deals out the cores, and each thread would hold memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     with open(path, encoding="utf-8") as file:
         stated = json.load(file)
     pre = stated.get("pre_tokenizer") or {}
