@@ -192,7 +192,8 @@ def similar_pairs(documents: DataFrame, texts: DataFrame, rarity: Rarity, least:
     pairs = frames.store(pairs.select("pair.*"), "pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
     needed = frames.store(texts.select("content", "row_key").join(needed, "content"), "compared")
-    held = documents.select(row_key().alias("row_key"), "text").join(needed, "row_key")
+    # how many texts are compared grows with the corpus, so they are never sent to every task
+    held = documents.select(row_key().alias("row_key"), "text").join(needed.hint("merge"), "row_key")
     held = frames.store(held.dropDuplicates(["content"]).select("content", "text"), "texts")
     both = frames.join_uneven(pairs, held.selectExpr("content b", "text text_b"), "b")
     both = both.join(held.selectExpr("content a", "text text_a"), "a").select("a", "b", "text_a", "text_b")
