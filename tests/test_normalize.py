@@ -5,6 +5,7 @@ from __future__ import annotations
 from compare import assert_same_rows
 from tables import data_dir, duck
 from tillroll.operators.normalize import split_3nf
+from tillroll.plans import jobs
 from tillroll.plans import warehouse as wh
 from tillroll.sources.extract_sql import CONFORMED_LINES_SQL
 
@@ -43,3 +44,12 @@ def test_split_3nf_matches_first_lines(spark):
     firsts = con.sql(f"SELECT channel_name, campaign_name FROM ({channels}) ORDER BY channel_id").fetchall()
     assert [ids[name] for name, _ in firsts] == list(range(1, len(firsts) + 1))
     assert tables["sales"].count() == con.sql(WITH + "SELECT count(DISTINCT sale_id) FROM lines").fetchall()[0][0]
+
+
+def test_written_tables_have_one_row_per_key(spark):
+    report = jobs.normalize_3nf(spark, data_dir("odd")).collect()
+    assert [r["table_name"] for r in report] == ["customers", "products", "channels", "sales", "sale_items"]
+    for row in report:
+        stored = spark.read.parquet(row["path"])
+        assert stored.count() == row["rows"] == row["distinct_keys"]
+        assert len(stored.columns) == row["columns"]

@@ -25,6 +25,9 @@ CASES = {
     "channel_performance": W.CHANNEL_PERFORMANCE_SQL,
     "customer_revenue": W.CUSTOMER_REVENUE_SQL,
     "category_discount_depth": W.CATEGORY_DISCOUNT_DEPTH_SQL,
+    "customer_cohorts": W.CUSTOMER_COHORTS_SQL,
+    "stale_products": W.STALE_PRODUCTS_SQL,
+    "warehouse_catalog": W.WAREHOUSE_CATALOG_SQL,
     "warehouse_integrity": W.WAREHOUSE_INTEGRITY_SQL,
 }
 

@@ -23,6 +23,7 @@ from tillroll.operators.merge import WarehouseState
 from tillroll.operators.ordering import with_position
 from tillroll.plans import checks, loads, star
 from tillroll.plans import warehouse as wh
+from tillroll.plans import warehouse_reports
 from tillroll.session import scratch_path
 from tillroll.sources.extract import conform, read_extract, read_table, unparseable_dates
 from tillroll.sources.staging import round_trip_report, split_frames
@@ -274,6 +275,21 @@ def sale_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.sale_totals(built_state(spark, sf_dir))
 
 
+def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored tables and the two named views, with their sizes."""
+    return warehouse_reports.warehouse_catalog(built_state(spark, sf_dir))
+
+
+def customer_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly retention and spending of customers by the month of their first purchase."""
+    return warehouse_reports.customer_cohorts(star_schema(spark, sf_dir))
+
+
+def stale_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored products that no longer match what is delivered."""
+    return warehouse_reports.stale_products(built_state(spark, sf_dir), lines(spark, sf_dir))
+
+
 def star_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.star_preview(star_schema(spark, sf_dir))
 
@@ -404,14 +420,20 @@ def json_records_staging(spark: SparkSession, sf_dir: str, day: dt.date | None =
 
 
 def normalize_3nf(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five third-normal-form tables of the extract, summarised: rows,
-    distinct keys and columns per table."""
+    """Writes the five third-normal-form tables of the extract to a new folder
+    of the shared checkpoint folder. One row per table: its path, rows,
+    distinct keys and columns."""
+    folder = scratch_path(spark, "third-normal-form")
     keys = {"customers": "customer_id", "products": "product_id", "channels": "channel_id", "sales": "sale_id", "sale_items": "item_id"}
     parts = []
-    for name, df in split_3nf(lines(spark, sf_dir)).items():
+    for name, table in split_3nf(lines(spark, sf_dir)).items():
+        path = f"{folder}/{name}"
+        table.write.parquet(path)
+        df = spark.read.schema(table.schema).parquet(path)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(keys[name]).alias("distinct_keys")).select(
-                F.lit(name).alias("table_name"), "rows", "distinct_keys", F.lit(len(df.columns)).alias("columns")
+                F.lit(name).alias("table_name"), "rows", "distinct_keys", F.lit(len(df.columns)).alias("columns"),
+                F.lit(path).alias("path"),
             )
         )
     out = parts[0]

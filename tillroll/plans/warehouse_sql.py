@@ -186,3 +186,34 @@ WAREHOUSE_INTEGRITY_SQL = WAREHOUSE_CTE + (
     "   WHERE product_id IN (SELECT product_id FROM products GROUP BY 1 HAVING count(*) > 1)\n"
     ") AS t(table_name, rule, column_name, row_key)"
 )
+CUSTOMER_COHORTS_SQL = WAREHOUSE_CTE + (
+    ", bought AS (SELECT customer_id, item_total, CAST(date_trunc('month', sale_date) AS DATE) AS month,\n"
+    "             CAST(date_trunc('month', min(sale_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort FROM star),\n"
+    "sizes AS (SELECT cohort, count(DISTINCT customer_id) AS n FROM bought GROUP BY cohort)\n"
+    "SELECT cohort, datediff('month', cohort, month), n, count(DISTINCT customer_id),\n"
+    "       count(DISTINCT customer_id) / n, CAST(sum(item_total) AS DECIMAL(32,2))\n"
+    "FROM bought JOIN sizes USING (cohort) GROUP BY cohort, month, n"
+)
+_COMPARED = ("brand", "catalog_price", "category", "color", "cost_price", "product_name", "size")
+STALE_PRODUCTS_SQL = WAREHOUSE_CTE + (
+    ", newest AS (SELECT * FROM lines QUALIFY row_number() OVER (PARTITION BY product_id\n"
+    "             ORDER BY loaded_at DESC, source_file DESC, line_no DESC) = 1)\n"
+    "SELECT * FROM (SELECT g.product_id, list_filter(["
+    + ", ".join(f"CASE WHEN g.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)
+    + "], lambda c: c IS NOT NULL) AS changed, g.catalog_price, n.catalog_price, g.cost_price, n.cost_price\n"
+    "FROM goods g JOIN newest n ON n.product_id = g.product_id) WHERE len(changed) > 0"
+)
+WAREHOUSE_CATALOG_SQL = WAREHOUSE_CTE + "\nUNION ALL ".join(
+    [
+        f"SELECT '{lk.table}', 'table', {3 if lk.domain == 'channel' else 2}, count(*) FROM labels WHERE domain = '{lk.domain}'"
+        for lk in LOOKUPS
+    ]
+    + [
+        f"SELECT '{name}', 'table', {columns}, count(*) FROM {name}"
+        for name, columns in (("customers", 8), ("products", 8), ("sales", 4), ("sale_items", 6))
+    ]
+    + [
+        "SELECT 'v_star_schema', 'view', 28, count(*) FROM star",
+        "SELECT 'v_sale_totals', 'view', 2, count(DISTINCT sale_id) FROM sale_items",
+    ]
+)
