@@ -8,6 +8,7 @@ the words' hashes, which hold about equal numbers of words however often each oc
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -31,6 +32,15 @@ BLOCKS = (
 )
 
 
+class Rows(NamedTuple):
+    """What a block keeps of a run of rows besides its words."""
+
+    first: int
+    doc_ids: list[int | None]
+    flags: list[bool | None]
+    text_bytes: int
+
+
 class Part(NamedTuple):
     """Words of one run of texts: a hash for each, how many each text has, and optionally
     the distinct hashes with the bytes that they stand for."""
@@ -74,7 +84,8 @@ def places_of(row: dict) -> np.ndarray:
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], read: Callable[[tb.Texts], Part]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[tb.Texts, Part]] = []
+    held: list[tuple[Rows, Part]] = []
+    known: dict[int, bytes] = {}
 
     def block() -> pa.RecordBatch:
         hashes = np.concatenate([part.hashes for _, part in held])
@@ -83,15 +94,12 @@ def read_blocks(batches: Iterator[pa.RecordBatch], read: Callable[[tb.Texts], Pa
         numbers = np.empty(len(keys), np.uint32)
         numbers[_order(first, len(keys))] = np.arange(len(keys))
         # rows that come in another order when read again make another block
-        digest = tb.hash_ranges(hashes, np.array([0]), np.array([len(hashes)])).view(np.int64)[0]
-        words = None
-        if held[0][1].words is not None:
-            known = dict(pair for _, part in held for pair in zip(part.distinct.tolist(), part.words, strict=True))
-            words = b"\xff".join(known[key] for key in keys.tolist())
-        rows = [
-            held[0][0].column("block")[0].as_py() ^ int(digest),
-            [key for texts, _ in held for key in texts.column("doc_id").to_pylist()],
-            [flag for texts, _ in held for flag in texts.column("flag").to_pylist()],
+        digest = int.from_bytes(hashlib.blake2b(hashes, digest_size=8).digest(), "little", signed=True)
+        words = b"\xff".join(map(known.__getitem__, keys.tolist())) if known else None
+        values = [
+            held[0][0].first ^ digest,
+            [key for rows, _ in held for key in rows.doc_ids],
+            [flag for rows, _ in held for flag in rows.flags],
             pack(np.concatenate([part.sizes for _, part in held]).astype(np.uint64)),
             pack(numbers[places]), pack(first.astype(np.uint32)), len(keys), pack_sorted(keys), words,
         ]
@@ -99,17 +107,24 @@ def read_blocks(batches: Iterator[pa.RecordBatch], read: Callable[[tb.Texts], Pa
                  pa.int64(), pa.binary(), pa.binary()]
         names = ["block", "doc_ids", "flags", "sizes", "places", "frequent", "n_keys", "keys", "words"]
         return pa.RecordBatch.from_arrays(
-            [pa.array([value], kind) for value, kind in zip(rows, kinds, strict=True)], names
+            [pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names
         )
 
     for batch in batches:
         for texts in tb.texts_of(batch):
-            # the bytes themselves are not needed any more
-            named = texts.rows.select(["block", "doc_id", "flag"])
-            held.append((tb.Texts(named, texts.data[:0], texts.offsets), read(texts)))
-            if sum(int(texts.offsets[-1]) for texts, _ in held) >= TEXT_BYTES:
+            # plain values: any column or slice of a batch would keep all its texts in memory
+            rows = Rows(
+                texts.column("block")[0].as_py(), texts.column("doc_id").to_pylist(),
+                texts.column("flag").to_pylist(), int(texts.offsets[-1]),
+            )
+            part = read(texts)
+            if part.words is not None:
+                known.update(zip(part.distinct.tolist(), part.words, strict=True))
+            held.append((rows, part._replace(distinct=None, words=None)))
+            if sum(rows.text_bytes for rows, _ in held) >= TEXT_BYTES:
                 yield block()
                 held.clear()
+                known.clear()
     if held:
         yield block()
 

@@ -18,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 2 << 20
+#: Hashing a run takes some forty times its bytes, in each worker of an executor.
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -30,7 +31,7 @@ NOT_NEWLINE = _BYTES != 10
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones((2, 1), np.uint64)
+_powers: np.ndarray | None = None
 
 
 class Texts(NamedTuple):
@@ -105,15 +106,21 @@ def rows_of(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(size: int) -> np.ndarray:
-    """Powers of the hash's base, and of its inverse modulo 2 ** 64."""
+    """Powers of the hash's base, and of its inverse modulo 2 ** 64.
+
+    Tables for the usual runs are kept; those for one very long text are not.
+    """
     global _powers
-    if _powers.shape[1] < size:
-        tables = np.empty((2, max(size, BLOCK_BYTES + 1)), np.uint64)
-        tables[:, 0] = 1
-        tables[0, 1:] = _BASE
-        tables[1, 1:] = pow(_BASE, -1, 2**64)
-        _powers = np.cumprod(tables, axis=1, dtype=np.uint64)
-    return _powers
+    if _powers is not None and size <= _powers.shape[1]:
+        return _powers
+    tables = np.empty((2, max(size, BLOCK_BYTES + 1)), np.uint64)
+    tables[:, 0] = 1
+    tables[0, 1:] = _BASE
+    tables[1, 1:] = pow(_BASE, -1, 2**64)
+    np.cumprod(tables, axis=1, dtype=np.uint64, out=tables)
+    if tables.shape[1] == BLOCK_BYTES + 1:
+        _powers = tables
+    return tables
 
 
 def hash_spans(data: np.ndarray, spans: Spans) -> np.ndarray:
