@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from small_rows import customers, extract, labels, line, products
+from tables import data_dir
 from tillroll.operators import profile
 from tillroll.operators.merge import initial_state, replay, schedule_frame
 from tillroll.plans import checks, loads, star
@@ -201,6 +202,34 @@ def test_quarantine_sets_aside_only_breaking_lines(spark):
     assert [r["item_id"] for r in store.read_state().sale_items.collect()] == [1]
 
 
+def test_quarantine_counts_by_day_rule_and_column(spark):
+    rows = [
+        line(line_no=1, item_id=1),
+        line(line_no=2, item_id=2, gender="female", quantity=None),
+        line(line_no=2, item_id=2, gender="female", quantity=None),
+        line(line_no=3, item_id=3, quantity=0),
+        line(line_no=4, item_id=4, gender="male"),
+        line(line_no=5, item_id=5, sale_date="2024-03-02"),
+        line(line_no=6, item_id=6, sale_date=None, quantity=0),
+    ]
+    found = checks.quarantine_by_day(wh.extract_lines(spark, extract(spark, rows)))
+    assert found.columns == ["sale_day", "rule", "column_name", "lines", "day_lines"]
+    assert sorted(map(tuple, found.collect())) == [
+        (D1, "check", "quantity", 1, 3), (D1, "enum", "gender", 2, 3), (D1, "not_null", "quantity", 1, 3),
+    ]
+
+
+def test_quarantine_counts_agree_with_the_lines_set_aside(spark):
+    lines = wh.load_lines(spark, data_dir("odd"))
+    days = {r["sale_day"]: r["day_lines"] for r in checks.quarantine_by_day(lines).collect()}
+    dated = lines.where("sale_day IS NOT NULL")
+    aside = checks.line_violations(dated).join(
+        dated.select("source_file", "line_no", "sale_day").distinct(), ["source_file", "line_no"]
+    )
+    want = aside.groupBy("sale_day").agg(F.count_distinct("source_file", "line_no").alias("n")).collect()
+    assert days == {r["sale_day"]: r["n"] for r in want}
+
+
 def test_label_rename_keeps_ids_and_ignores_clashes(spark):
     from tillroll.operators.normalize import rename_label
 

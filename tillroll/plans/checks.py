@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.model import (
@@ -133,11 +133,9 @@ def warehouse_integrity(state: WarehouseState) -> DataFrame:
     return out.distinct()
 
 
-def line_violations(lines: DataFrame) -> DataFrame:
-    """Each line judged on its own values against every batch rule: its
-    line, customer, product and label columns. One row per breaking line
-    (identical double-read lines once) with the sorted rule names and the
-    sorted extract columns that broke them."""
+def _broken_rules() -> Column:
+    """The rules that a line breaks by its own values: those on its line,
+    customer, product and label columns."""
     flags = (
         R.line_rule_flags()
         + R.customer_rule_flags()
@@ -154,8 +152,14 @@ def line_violations(lines: DataFrame) -> DataFrame:
             )
         ]
     )
-    arr = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    hits = lines.select("source_file", "line_no", "item_id", arr.alias("_v")).where(F.size("_v") > 0)
+    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+
+
+def line_violations(lines: DataFrame) -> DataFrame:
+    """Each line judged on its own values against every batch rule. One row
+    per breaking line (identical double-read lines once) with the sorted rule
+    names and the sorted extract columns that broke them."""
+    hits = lines.select("source_file", "line_no", "item_id", _broken_rules().alias("_v")).where(F.size("_v") > 0)
     return hits.select(
         "source_file",
         "line_no",
@@ -163,3 +167,24 @@ def line_violations(lines: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.transform("_v", lambda x: x["rule"]))).alias("rules"),
         F.array_sort(F.array_distinct(F.transform("_v", lambda x: x["source_column"]))).alias("columns"),
     ).distinct()
+
+
+def quarantine_by_day(lines: DataFrame) -> DataFrame:
+    """How many lines each day's load would set aside, by rule and column.
+
+    ``day_lines`` counts the day's lines that break any rule. A line read twice
+    counts once; days without such lines are absent.
+    """
+    broken = F.transform(
+        _broken_rules(), lambda x: F.struct(x["rule"].alias("rule"), x["source_column"].alias("column_name"))
+    )
+    hits = lines.where(F.col("sale_day").isNotNull()).select(
+        "sale_day", "source_file", "line_no", F.array_distinct(broken).alias("broken")
+    ).where(F.size("broken") > 0).dropDuplicates(["sale_day", "source_file", "line_no"])
+    # one more entry per line, without a rule, counts the lines of the day
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("column_name")))
+    counts = hits.select("sale_day", F.explode(F.concat("broken", whole)).alias("v")).groupBy(
+        "sale_day", "v.rule", "v.column_name"
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    of_day = F.max(F.when(F.col("rule").isNull(), F.col("lines"))).over(Window.partitionBy("sale_day"))
+    return counts.withColumn("day_lines", of_day).where(F.col("rule").isNotNull())

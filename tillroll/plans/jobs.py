@@ -256,6 +256,11 @@ def violations_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.violations_by_day(lines(spark, sf_dir))
 
 
+def quarantine_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines that each day's quarantine load would set aside, for all days at once."""
+    return checks.quarantine_by_day(lines(spark, sf_dir))
+
+
 def check_known_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.check_known_state(
         read_table(spark, sf_dir, "known_labels"),
