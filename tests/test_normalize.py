@@ -53,3 +53,33 @@ def test_written_tables_have_one_row_per_key(spark):
         stored = spark.read.parquet(row["path"])
         assert stored.count() == row["rows"] == row["distinct_keys"]
         assert len(stored.columns) == row["columns"]
+
+
+def test_rejoined_tables_match_sql(spark):
+    """Each column comes from the first line of the item, sale, customer, channel or product."""
+    owners = {
+        "i": "item_id sale_id product_id quantity original_price discount_applied unit_price item_total "
+             "discount_percent discounted",
+        "s": "sale_day customer_id channel total_amount",
+        "c": "first_name last_name email gender age_range signup_date country",
+        "h": "channel_campaigns",
+        "p": "product_name category brand color size catalog_price cost_price",
+    }
+    keys = {"i": "item_id", "s": "sale_id", "c": "customer_id", "h": "channel", "p": "product_id"}
+    firsts = ", ".join(
+        f"{name} AS (SELECT * FROM lines WHERE {key} IS NOT NULL"
+        f" QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {ORDER}) = 1)"
+        for name, key in keys.items()
+    )
+    joined = ("i LEFT JOIN s ON s.sale_id = i.sale_id LEFT JOIN c ON c.customer_id = s.customer_id"
+              " LEFT JOIN h ON h.channel = s.channel LEFT JOIN p ON p.product_id = i.product_id")
+    counts = " UNION ALL ".join(
+        f"SELECT '{column.replace('sale_day', 'sale_date')}', count(*),"
+        f" count(*) FILTER (WHERE i.{column} IS DISTINCT FROM {owner}.{column}) FROM {joined}"
+        for owner, columns in owners.items() for column in columns.split()
+    )
+    for folder in ("odd", "sf0.001"):
+        path = data_dir(folder)
+        found = jobs.rejoin_3nf(spark, path)
+        assert found.count() == 29
+        assert_same_rows(found, duck(path), f"{WITH.rstrip()}, {firsts} {counts}")

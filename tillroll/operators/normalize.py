@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.model import EXTRACT_SCHEMA, ORDER_COLUMNS
 from tillroll.operators.ordering import keep_first
 from tillroll.sources.extract import file_order
 
@@ -63,6 +64,31 @@ def split_3nf(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def changed_by_split(tables: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """Joins the five tables back and counts, per source column, the items
+    whose value is no longer that of their first line."""
+    names = [f.name for f in EXTRACT_SCHEMA.fields if f.name not in ORDER_COLUMNS]
+    channels = tables["channels"].withColumnsRenamed(
+        {"channel_name": "channel", "campaign_name": "channel_campaigns"}
+    )
+    sales = tables["sales"].join(channels, "channel_id", "left").join(tables["customers"], "customer_id", "left")
+    joined = tables["sale_items"].join(sales, "sale_id", "left").join(tables["products"], "product_id", "left")
+    given = [F.col("sale_day" if name == "sale_date" else name).alias(name) for name in names]
+    first = keep_first(lines, ["item_id"], [file_order()], [F.struct(*given).alias("given")])
+    both = joined.select("item_id", F.struct(*names).alias("rejoined")).join(first, "item_id")
+    counts = both.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.array(*[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count_if(~F.col(f"given.{name}").eqNullSafe(F.col(f"rejoined.{name}"))).alias("changed"),
+            )
+            for name in names
+        ]).alias("columns"),
+    )
+    return counts.select("lines", F.explode("columns").alias("c")).select("c.column_name", "lines", "c.changed")
+
+
 def rename_label(labels: DataFrame, domain: str, old: str, new: str) -> DataFrame:
     """Rename label ``old`` of ``domain`` to ``new`` (exact text), keeping
     its id and campaign. Nothing changes when ``old`` is not a label of the

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model import COLUMN_DEFAULTS, ORDER_COLUMNS
 from tillroll.operators import audit, profile
-from tillroll.operators.normalize import split_3nf
+from tillroll.operators.normalize import changed_by_split, split_3nf
 from tillroll.operators.merge import WarehouseState
 from tillroll.operators.ordering import with_position
 from tillroll.plans import checks, loads, star
@@ -447,6 +447,16 @@ def normalize_3nf(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+def rejoin_3nf(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the third normal form loses: values that differ once its stored
+    tables are joined back, per source column."""
+    folder, ln, tables = scratch_path(spark, "third-normal-form"), lines(spark, sf_dir), {}
+    for name, table in split_3nf(ln).items():
+        table.write.parquet(f"{folder}/{name}")
+        tables[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    return changed_by_split(tables, ln)
+
+
 def rename_lookup_value(
     spark: SparkSession, sf_dir: str, domain: str = "color", old: str = "Écru", new: str = "Ecru"
 ) -> DataFrame:
