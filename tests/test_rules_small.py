@@ -15,7 +15,7 @@ from tillroll.operators.merge import initial_state, replay, schedule_frame
 from tillroll.plans import checks, loads, star
 from tillroll.plans import warehouse as wh
 from tillroll.session import scratch_path
-from tillroll.sources.extract import conform, read_extract
+from tillroll.sources.extract import conform, read_extract, unfit_values, with_fitting_ids
 from tillroll.sources.store import WarehouseStore
 
 D1, D2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
@@ -248,3 +248,22 @@ def test_global_positions_follow_file_order_across_partitions(spark):
     got = sorted((r["position"], r["line_no"]) for r in with_position(df, ["loaded_at", "source_file", "line_no"]).collect())
     assert [p for p, _ in got] == list(range(1, 202))
     assert [n for _, n in got] == sorted([*range(1, 201), 7])
+
+
+def test_values_that_do_not_fit_are_reported_and_their_lines_do_not_merge(spark, tmp_path):
+    # A made-up delivery with two broken ids, a fraction of a unit and a price of nine digits.
+    rows = extract(spark, [line(line_no=n, item_id=n, discount_percent=None) for n in range(1, 6)])
+    changed = {"item_id": {1: "A-1", 2: "A-2"}, "quantity": {3: "1.5"}, "original_price": {4: "123456789.00"}}
+    for name, values in changed.items():
+        text = F.col(name).cast("string")
+        for number, value in values.items():
+            text = F.when(F.col("line_no") == number, value).otherwise(text)
+        rows = rows.withColumn(name, text)
+    rows.coalesce(1).write.option("header", True).csv(str(tmp_path / "d"))
+    delivered = read_extract(spark, str(tmp_path / "d"), fmt="csv")
+    assert sorted(map(tuple, unfit_values(delivered).collect())) == [
+        ("lines_20240301_000.csv", "1", "item_id", "A-1"), ("lines_20240301_000.csv", "2", "item_id", "A-2"),
+        ("lines_20240301_000.csv", "3", "quantity", "1.5"),
+        ("lines_20240301_000.csv", "4", "original_price", "123456789.00"),
+    ]
+    assert sorted(r["item_id"] for r in conform(with_fitting_ids(delivered)).collect()) == [3, 4, 5]

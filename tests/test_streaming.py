@@ -83,3 +83,17 @@ def test_late_file_updates_a_reported_day_and_restart_repeats_nothing(spark):
     again = {r["sale_day"]: r for r in stream_daily_result(spark, store).collect()}
     assert again == days
     assert len(FirstLineStore(spark, store).committed()) == 2
+
+
+def test_a_day_that_loses_its_only_item_leaves_the_result(spark):
+    root = scratch_path(spark, "stream-moved-test")
+    landing, store = os.path.join(root, "landing"), os.path.join(root, "store")
+    early, late = dt.datetime(2024, 3, 2, 2), dt.datetime(2024, 3, 3, 2)
+    # the later file is delivered first; the earlier one then moves the item to the day before
+    _deliver(spark, landing, "f2", [line(source_file="lines_20240302_000.csv", loaded_at=late,
+                                         sale_date="2024-03-02")], early)
+    _deliver(spark, landing, "f1", [line(loaded_at=early)], late)
+    run_to_end(start_line_stream(spark, landing, store, os.path.join(root, "ckpt"), accept=has_sale_day,
+                                 keep_daily=True, files_per_trigger=1))
+    assert [(r["sale_day"], r["items"]) for r in stream_daily_result(spark, store).collect()] == [
+        (dt.date(2024, 3, 1), 1)]

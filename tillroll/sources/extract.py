@@ -89,6 +89,38 @@ def conform(df: DataFrame, keep_sale_date: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def unfit_values(df: DataFrame) -> DataFrame:
+    """Values that a delivery holds but the line schema can't: one row each.
+
+    :func:`conform` makes them NULL. They are text that is no number or date where
+    one is due, fractions of whole numbers, and numbers beyond the declared size.
+    Missing-value tokens are no such values, and ``sale_date`` has its own report.
+    """
+    values = []
+    for field in EXTRACT_SCHEMA.fields:
+        if field.name not in df.columns or isinstance(field.dataType, T.StringType):
+            continue
+        given = null_if_token(F.col(field.name).cast("string"))
+        unfit = given.isNotNull() & _typed(df, field).isNull()
+        values.append(F.when(unfit, F.struct(F.lit(field.name).alias("column_name"), given.alias("value"))))
+    return df.select(
+        "source_file", F.col("line_no").cast("string").alias("line_no"),
+        F.explode(F.filter(F.array(*values), lambda value: value.isNotNull())).alias("_v"),
+    ).select("source_file", "line_no", "_v.*")
+
+
+def with_fitting_ids(df: DataFrame) -> DataFrame:
+    """The lines of a delivery whose ids all fit the line schema.
+
+    The others would lose an id and merge into one row; :func:`unfit_values` reports them.
+    """
+    fits = F.lit(True)
+    for field in EXTRACT_SCHEMA.fields:
+        if field.name in ("item_id", "sale_id", "customer_id", "product_id") and field.name in df.columns:
+            fits &= null_if_token(F.col(field.name).cast("string")).isNull() | _typed(df, field).isNotNull()
+    return df.where(fits)
+
+
 def unparseable_dates(conformed: DataFrame) -> DataFrame:
     """Lines whose non-null sale_date gave no sale day (needs
     ``conform(..., keep_sale_date=True)``)."""

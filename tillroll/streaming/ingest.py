@@ -144,9 +144,10 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 
 def daily_view(store: FirstLineStore) -> DataFrame:
-    """The latest committed counts of every sale day."""
+    """The latest committed counts of every sale day that still has items."""
     rows = store.read("daily", T.StructType(DAILY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]))
-    return keep_first(rows, ["sale_day"], [F.struct(-F.col("batch_id"))], DAILY_SCHEMA.fieldNames()[1:])
+    latest = keep_first(rows, ["sale_day"], [F.struct(-F.col("batch_id"))], DAILY_SCHEMA.fieldNames()[1:])
+    return latest.where("items > 0")
 
 
 def make_batch_writer(
@@ -190,7 +191,9 @@ def make_batch_writer(
             days = touched.unionByName(displaced).distinct()
             with_new = {**commits, batch_id: attempt}
             current = first_lines(store, with_new).join(days, "sale_day", "left_semi")
-            store.write("daily", batch_id, attempt, daily_totals(current).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            # a day whose items all moved to other days keeps a row without counts
+            totals = days.join(daily_totals(current), "sale_day", "left")
+            store.write("daily", batch_id, attempt, totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         store.commit(batch_id, attempt)
 
     return process
