@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tillroll.llm import blocks, units
 from tillroll.llm import textbytes as tb
 
+#: Words of a block whose ids are put in place at once.
+RUN = 1 << 17
 #: Text that brings one more distinct word to a block, about; it sets the number of buckets.
 BYTES_PER_WORD = 64
 
@@ -99,7 +101,8 @@ def _join(block: pa.Table, answers: pa.Table) -> pa.Table:
     places, sizes = blocks.places_of(row), blocks.unpack(row["sizes"], np.uint64)
     upto = np.concatenate(([0], np.cumsum(lengths[places], dtype=np.int64)))
     ends = upto[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))]
-    data = pa.py_buffer(_take(ids, lengths, places).astype("<u4").tobytes())
+    runs = (_take(ids, lengths, places[start : start + RUN]) for start in range(0, len(places), RUN))
+    data = pa.py_buffer(b"".join(run.astype("<u4", copy=False) for run in runs))
     offsets = pa.py_buffer((4 * ends).astype(np.int32).tobytes())
     return pa.table({
         "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(np.diff(ends)),
