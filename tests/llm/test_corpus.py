@@ -11,6 +11,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -90,6 +91,18 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert line_dedup.drop_repeated_lines(documents).count() == documents.count()
 
 
+def test_frequent_short_lines_are_not_paired_one_by_one():
+    header, brace = list(range(1, 6)), 9
+    documents = [header + [line for k in range(1500) for line in (brace, own + k)] for own in (10_000, 20_000)]
+    tracemalloc.start()
+    try:
+        blocks = line_dedup.common_blocks(*documents, [10] * 5 + [1] * 3000, 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert blocks == [(0, 5)] and peak < 20e6
+
+
 def test_near_copies_share_a_class(spark):
     base = words(8, 200).split()
     copies = [(key, " ".join([*base[:key * 3], "new", *base[key * 3 + 1:]])) for key in range(1, 40)]

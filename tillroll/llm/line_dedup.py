@@ -9,6 +9,8 @@ documents to the earliest one only, so a passage in n documents gives n - 1 pair
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -75,53 +77,82 @@ def _rising(values: list[int]) -> list[int]:
     return found[::-1]
 
 
+def _runs(lines: list[int], words: dict[int, int], least: int) -> Iterator[tuple[int, int, int]]:
+    """From each line on, the shortest run of ``least`` words: first line, end and hash.
+
+    Runs hold only lines that ``words`` knows.
+    """
+    end = total = 0
+    for start, line in enumerate(lines):
+        if end < start:
+            end, total = start, 0
+        while total < least and end < len(lines) and lines[end] in words:
+            total += words[lines[end]]
+            end += 1
+        if total >= least:
+            yield start, end, hash(tuple(lines[start:end]))
+        if end > start:
+            total -= words[line]
+
+
 def common_blocks(earlier: list[int], later: list[int], words: list[int], least: int) -> list[tuple[int, int]]:
     """Line ranges of ``later`` that stand in ``earlier`` too and have ``least`` words.
 
     Blank lines (``words`` has the words of each later line) don't part a block. Lines that
     stand once in both documents anchor the alignment, as in a patience diff, and blocks
     grow from the anchors. What the alignment leaves out, passages that moved or that the
-    later document repeats, is aligned again until no block is found.
+    later document repeats, is found by its first ``least`` words. Lines that are frequent
+    in both documents are never paired one by one.
     """
     blank = {line for line, count in zip(later, words, strict=True) if not count}
     kept = [place for place, count in enumerate(words) if count]
     b = [later[place] for place in kept]
     a = [line for line in earlier if line not in blank]
-    where: dict[int, list[int]] = {}
-    for place, line in enumerate(a):
-        where.setdefault(line, []).append(place)
-    free, blocks, strict = [line in where for line in b], [], True
-    while True:
-        times: dict[int, int] = {}
-        for line, open_ in zip(b, free, strict=True):
-            if open_:
-                times[line] = times.get(line, 0) + 1
+    where, times_earlier = {line: place for place, line in enumerate(a)}, Counter(a)
+    free, blocks = [line in where for line in b], []
+
+    def take(place: int, other: int) -> tuple[int, int, bool]:
+        """The open lines around a pair of equal lines that are equal too, and if they are a block."""
+        start, end = place, place + 1
+        while start and free[start - 1] and other - (place - start) > 0 and (
+            b[start - 1] == a[other - (place - start) - 1]
+        ):
+            start -= 1
+        while end < len(b) and free[end] and other + end - place < len(a) and b[end] == a[other + end - place]:
+            end += 1
+        enough = sum(words[kept[k]] for k in range(start, end)) >= least
+        if enough:
+            free[start:end] = [False] * (end - start)
+            blocks.append((kept[start], kept[end - 1]))
+        return start, end, enough
+
+    found = True
+    while found:
+        times = Counter(line for line, open_ in zip(b, free, strict=True) if open_)
         anchors = [
-            (place, where[line][0]) for place, (line, open_) in enumerate(zip(b, free, strict=True))
-            if open_ and (not strict or times[line] == len(where[line]) == 1)
-        ]
-        chosen = [anchors[k] for k in _rising([other for _, other in anchors])] if strict else [
-            (place, other) for place, _ in anchors for other in where[b[place]]
+            (place, where[line]) for place, (line, open_) in enumerate(zip(b, free, strict=True))
+            if open_ and times[line] == times_earlier[line] == 1
         ]
-        found, done = False, set()
-        for place, other in chosen:
-            if not free[place] or (place - other, place) in done:
-                continue
-            start, end = place, place + 1
-            while start and free[start - 1] and other - (place - start) > 0 and (
-                b[start - 1] == a[other - (place - start) - 1]
-            ):
-                start -= 1
-            while end < len(b) and free[end] and other + end - place < len(a) and b[end] == a[other + end - place]:
-                end += 1
-            done.update((place - other, k) for k in range(start, end))
-            if sum(words[kept[k]] for k in range(start, end)) >= least:
-                free[start:end] = [False] * (end - start)
-                blocks.append((kept[start], kept[end - 1]))
-                found = True
-        if not found and not strict:
-            return sorted(blocks)
-        strict = found and strict
+        found, seen, diagonal = False, 0, None
+        for place, other in (anchors[k] for k in _rising([other for _, other in anchors])):
+            if free[place] and (place - other != diagonal or place >= seen):
+                _, seen, enough = take(place, other)
+                diagonal, found = place - other, found or enough
+
+    counts = {line: words[place] for line, place in zip(b, kept, strict=True)}
+    first: dict[int, int] = {}
+    for start, _, run in _runs(a, counts, least):
+        first.setdefault(run, start)
+    closed = -1  # the last line before ``end`` that is part of a block
+    checked = 0
+    for start, end, run in _runs(b, counts, least):
+        for place in range(max(checked, start), end):
+            closed = closed if free[place] else place
+        checked = max(checked, end)
+        if closed < start and run in first:
+            closed = max(closed, take(start, first[run])[1] - 1)
+            checked = max(checked, closed + 1)
+    return sorted(blocks)
 
 
 def _align(batches, least: int):
