@@ -177,6 +177,21 @@ def test_pseudonyms_keep_format_and_return(spark):
     assert pseudonyms.replace_personal_data(documents, key).count() == documents.count()
 
 
+@pytest.mark.parametrize(("text", "kinds", "kept"), [
+    ("90210 310-555-0142", "phone", "90210 "), ("4111111111111111 12/27", "card", " 12/27"),
+    ("4111-1111-1111-1111-123", "card", "-123"), ("4111 1111 1111 1111 10.20.30.40", "card ip", " "),
+    ("2024-01-05 2024-01-06", "date date", " "), ("12 2024.ann@mail.example", "email", "12 "),
+])
+def test_values_next_to_other_numbers_are_replaced(text, kinds, kept):
+    key = b"key made up for the test"
+    fresh, counts = pseudonyms.pseudonymise(text, key)
+    assert {k: n for k, n in zip(pseudonyms.KINDS, counts, strict=True) if n} == Counter(kinds.split())
+    assert kept in fresh and pseudonyms.pseudonymise(fresh, key, undo=True)[0] == text
+    alone = [pseudonyms.pseudonymise(value, key)[0] for value in ("310-555-0142", "4111111111111111")]
+    assert "phone" not in kinds or alone[0] in fresh
+    assert "card" not in kinds or alone[1] in re.sub("[ -]", "", fresh)
+
+
 def test_quality_models_on_held_out_documents(spark):
     texts = [(k, words(k, 120) if k % 4 else " ".join(w + "###" for w in words(k, 120).split())) for k in range(400)]
     documents = rows(spark, texts)

@@ -17,14 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 KINDS = ("email", "card", "phone", "ip", "date")
-PATTERN = re.compile(
-    r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<phone>(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))"
-    r"|(?P<ip>(?<![\w.-])(?:\d{1,3}\.){3}\d{1,3}(?!\.?[\w-]))"
-    r"|(?P<date>(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w-]))",
-    re.ASCII,
-)
+EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.ASCII)
+#: Stretches of text that can hold values made of numbers.
+STRETCH = re.compile(r"(?<!\w)[+(]?\d[\d\0 ()./+-]{5,}\d", re.ASCII)
+#: Found values are blanked by this sign, so that no other kind reads them again.
+_TAKEN = "\0"
+# a value may be joined to a neighbouring number by a hyphen, but not to a word
+_START, _END = r"(?:(?<![\w.-])|(?<=[\d\0]-))", r"(?!\w|-(?![\d\0]))"
+#: Kinds with a form of their own come before digits in any grouping, which can be a card
+#: number only if no other value is among them.
+NUMBERS = [
+    (kind, re.compile(_START + form + _END, re.ASCII)) for kind, form in (
+        ("card", r"[3-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}"),
+        ("card", r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{6}\1\d{4,5})"),
+        ("card", r"\d{13,19}"),
+        ("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
+        ("ip", r"(?:\d{1,3}\.){3}\d{1,3}(?!\.\w)"),
+        ("date", r"(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})"),
+    )
+] + [("card", re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", re.ASCII))]
 _FIRST_DAY = datetime.date(1900, 1, 1)
 _DAYS = (datetime.date(2100, 1, 1) - _FIRST_DAY).days
 _ROUNDS = 8
@@ -101,9 +112,13 @@ def replace_value(kind: str, text: str, key: bytes, undo: bool = False) -> str |
     if kind == "card":
         if _luhn(digits) % 10 or len(set(digits)) == 1:
             return None
-        inner = permute(int(digits[1:-1]), 10 ** (len(digits) - 2), key, f"card{digits[0]}{len(digits)}", undo)
-        body = f"{digits[0]}{inner:0{len(digits) - 2}d}"
-        return _refill(text, f"{body}{-_luhn(body + '0') % 10}")
+        size, fresh = len(digits), digits
+        while fresh == digits or (size > 16 and (_luhn(fresh[:16]) % 10 == 0) != (_luhn(digits[:16]) % 10 == 0)):
+            # a long number that starts like a whole shorter one, or doesn't, stays so
+            inner = permute(int(fresh[1:-1]), 10 ** (size - 2), key, f"card{digits[0]}{size}", undo)
+            body = f"{digits[0]}{inner:0{size - 2}d}"
+            fresh = f"{body}{-_luhn(body + '0') % 10}"
+        return _refill(text, fresh)
     if kind == "phone":
         # the country, and the first digits of area and exchange, keep the number dialable
         own = digits[-10:]
@@ -132,15 +147,41 @@ def replace_value(kind: str, text: str, key: bytes, undo: bool = False) -> str |
 
 
 def pseudonymise(text: str | None, key: bytes, undo: bool = False) -> tuple[str | None, list[int]]:
-    """The text with its valid values replaced, and their number by kind."""
-    counts = dict.fromkeys(KINDS, 0)
-
-    def swap(match: re.Match) -> str:
-        fresh = replace_value(match.lastgroup, match[0], key, undo)
-        counts[match.lastgroup] += fresh is not None
-        return match[0] if fresh is None else fresh
+    """The text with its valid values replaced, and their number by kind.
 
-    return (text and PATTERN.sub(swap, text)), list(counts.values())
+    What only looks like a value of one kind is searched for the others, also from its
+    next number on.
+    """
+    counts = dict.fromkeys(KINDS, 0)
+    if not text:
+        return text, list(counts.values())
+    found: list[tuple[int, int, str]] = []
+
+    def search(kind: str, form: re.Pattern, part: str, first: int) -> str:
+        """Notes the values of one kind in a part of the text, and blanks them there."""
+        at, end, rest = 0, 0, []
+        while value := form.search(part, at):
+            at = value.start() + 1
+            fresh = replace_value(kind, value[0], key, undo)
+            if fresh is not None:
+                counts[kind] += 1
+                found.append((first + value.start(), first + value.end(), fresh))
+                rest += part[end:value.start()], _TAKEN * len(value[0])
+                at = end = value.end()
+        return "".join([*rest, part[end:]]) if rest else part
+
+    left = search("email", EMAIL, text, 0)
+    for match in STRETCH.finditer(left):
+        # with the signs around it, as they decide where a value may start and end
+        first = max(0, match.start() - 2)
+        part = left[first:match.end() + 2]
+        for kind, form in NUMBERS:
+            part = search(kind, form, part, first)
+    pieces, end = [], 0
+    for start, stop, fresh in sorted(found):
+        pieces += text[end:start], fresh
+        end = stop
+    return "".join([*pieces, text[end:]]), list(counts.values())
 
 
 def _apply(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
