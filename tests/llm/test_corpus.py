@@ -167,8 +167,9 @@ def test_credentials_and_their_owners(spark):
 
 def test_pseudonyms_keep_format_and_return(spark):
     key, text = b"key made up for the test", "an.na7@mail.example +1 (988) 555-2485, 4041-8949-7460-8795; 70.12.182.155 on 2024-02-29 or 4041894974608796"
+    text = f"123-45-6789, GB82 WEST 1234 5698 7654 32, {text}"
     fresh, counts = pseudonyms.pseudonymise(text, key)
-    assert counts == [1, 1, 1, 1, 1] and re.sub(r"\w", "x", fresh.split(" on ")[0])[:16] == "xx.xxx@xxxx.xxxx"
+    assert counts == [1, 1, 1, 1, 1, 1, 1] and re.sub(r"\w", "x", fresh.split(", ")[2])[:16] == "xx.xxx@xxxx.xxxx"
     assert fresh.endswith("4041894974608796") and pseudonyms.pseudonymise(fresh, key, undo=True)[0] == text
     for size in (2, 3, 10, 1000):
         drawn = [pseudonyms.permute(k, size, key, "t") for k in range(size)]
@@ -177,6 +178,18 @@ def test_pseudonyms_keep_format_and_return(spark):
     assert pseudonyms.replace_personal_data(documents, key).count() == documents.count()
 
 
+@pytest.mark.parametrize("forms", [
+    ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958"], ["4155552671", "+1 415-555-2671", "(415) 555-2671", "+14155552671"],
+    ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"], ["123-45-6789"], ["+49 30 901820"],
+])
+def test_all_forms_of_a_number_get_one_pseudonym(forms):
+    key = b"key made up for the test"
+    drawn = [pseudonyms.pseudonymise(f"a {form} 12 b", key)[0] for form in forms]
+    assert all(pseudonyms.pseudonymise(text, key, undo=True)[0] == f"a {form} 12 b" for form, text in zip(forms, drawn, strict=True))
+    bare = [re.sub(r"\(0\)|[^0-9A-Z]", "", text)[-12:] for text in drawn]
+    assert len(set(bare)) == 1 and bare[0] != re.sub("[^0-9A-Z]", "", forms[0] + "12")[-12:]
+
+
 @pytest.mark.parametrize(("text", "kinds", "kept"), [
     ("90210 310-555-0142", "phone", "90210 "), ("4111111111111111 12/27", "card", " 12/27"),
     ("4111-1111-1111-1111-123", "card", "-123"), ("4111 1111 1111 1111 10.20.30.40", "card ip", " "),
