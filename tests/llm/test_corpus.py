@@ -205,6 +205,13 @@ def test_values_next_to_other_numbers_are_replaced(text, kinds, kept):
     assert "card" not in kinds or alone[1] in re.sub("[ -]", "", fresh)
 
 
+def test_tables_of_numbers_hold_few_cards_by_chance():
+    draw = random.Random(2)
+    tables = [" ".join(str(draw.randint(10, 999)) for _ in range(60)) for _ in range(100)]
+    cards = sum(pseudonyms.pseudonymise(table, b"key made up for the test")[1][1] for table in tables)
+    assert cards < 120
+
+
 def test_quality_models_on_held_out_documents(spark):
     texts = [(k, words(k, 120) if k % 4 else " ".join(w + "###" for w in words(k, 120).split())) for k in range(400)]
     documents = rows(spark, texts)

@@ -41,6 +41,7 @@ _PHONE_ABROAD = r"\+(?:" + "".join(
 ) + rf"[2-9]\d{{0,2}}(?: ?\(0\))?{_PHONE_DIGIT}{{6,12}})"
 #: Stretches of text that can hold values made of numbers.
 STRETCH = re.compile(r"(?<!\w)[+(]?\d[\d\0 ()./+-]{5,}\d", re.ASCII)
+_ANY_GROUPING = r"\d(?:[ -]?\d){12,18}"
 #: Kinds with a form of their own come before digits in any grouping, which can be a card
 #: number only if no other value is among them.
 NUMBERS = [
@@ -53,7 +54,7 @@ NUMBERS = [
         ("card", r"\d{13,19}"),
         ("national_id", r"\d{3}-\d\d-\d{4}"),
         ("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
-        ("card", r"\d(?:[ -]?\d){12,18}"),
+        ("card", _ANY_GROUPING),
         ("phone", r"(?:\+?1[ .-]?)?[2-9]\d\d[2-9]\d{6}"),
     )
 ]
@@ -212,7 +213,8 @@ def pseudonymise(text: str | None, key: bytes, undo: bool = False) -> tuple[str
         """Notes the values of one kind in a part of the text, and blanks them there."""
         at, end, rest = 0, 0, []
         while value := form.search(part, at):
-            at = value.start() + 1
+            # in tables of numbers, some run from almost any place would pass as a card
+            at = value.end() if _ANY_GROUPING in form.pattern else value.start() + 1
             fresh = replace_value(kind, value[0], key, undo)
             if fresh is not None:
                 counts[kind] += 1
