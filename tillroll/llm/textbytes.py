@@ -100,6 +100,18 @@ def split(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Span
     return Spans(starts, np.flatnonzero(ends) + 1, rows_of(starts, offsets))
 
 
+def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places from each start on, ``lengths`` of them, one range after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def string_array(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Texts that lie end to end in ``data``, each up to its end, without another copy."""
+    offsets = np.concatenate(([0], ends)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def rows_of(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     counts = np.diff(np.searchsorted(starts, offsets))
     return np.repeat(np.arange(len(offsets) - 1), counts)
