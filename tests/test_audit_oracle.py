@@ -19,6 +19,7 @@ CASES = {
     "email_changes": A.EMAIL_CHANGES_SQL,
     "label_variants": A.LABEL_VARIANTS_SQL,
     "derived_field_audit": A.DERIVED_FIELD_AUDIT_SQL,
+    "days_to_reload": A.DAYS_TO_RELOAD_SQL,
     "violations_by_day": C.VIOLATIONS_BY_DAY_SQL,
     "validate_batch": C.FIRST_BROKEN_DAY_VIOLATIONS_SQL,
     "check_known_state": C.CHECK_KNOWN_STATE_SQL,

@@ -29,6 +29,11 @@ CASES = {
     "stale_products": W.STALE_PRODUCTS_SQL,
     "warehouse_catalog": W.WAREHOUSE_CATALOG_SQL,
     "warehouse_integrity": W.WAREHOUSE_INTEGRITY_SQL,
+    "customer_email_history": W.CUSTOMER_EMAIL_HISTORY_SQL,
+    "reconcile_build": W.RECONCILE_BUILD_SQL,
+    "products_bought_together": W.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "merge_labels": W.MERGE_LABELS_SQL,
+    "catch_up_load": W.CATCH_UP_LOAD_SQL,
 }
 
 

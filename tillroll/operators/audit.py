@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import delivery_day
+from tillroll.functions.dates import delivery_day, parse_compact_date
 from tillroll.functions.measures import discounted_flag
 from tillroll.functions.text import fold
 from tillroll.model import LOOKUPS, ORDER_COLUMNS, SOURCE_COLUMNS
 from tillroll.operators.ordering import keep_first
+from tillroll.operators.rules import label_rows
 from tillroll.sources.extract import file_order
 
 
@@ -194,3 +195,83 @@ def derived_field_audit(src: DataFrame) -> DataFrame:
         F.col("m_total_amount").alias("mismatches"),
     )
     return line_rows.unionByName(sale_rows)
+
+
+def days_to_reload(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Sale days whose latest requested load came before some of their lines, or never.
+
+    A request counts if its date is eight digits that form a real day. ``missed_items`` are
+    those whose lines of the day were all missed.
+    """
+    asked = requests.select(parse_compact_date(F.col("ingestion_date")).alias("sale_day"), "requested_at")
+    asked = asked.where("sale_day is not null").groupBy("sale_day").agg(F.max("requested_at").alias("last_requested_at"))
+    once = lines.where("sale_day is not null").select("sale_day", "source_file", "line_no", "item_id", "loaded_at")
+    once = once.dropDuplicates(["source_file", "line_no"]).join(F.broadcast(asked), "sale_day", "left")
+    missed = F.col("last_requested_at").isNull() | (F.col("loaded_at") > F.col("last_requested_at"))
+    items = once.groupBy("sale_day", "item_id").agg(
+        F.max("last_requested_at").alias("last_requested_at"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(missed).alias("missed"),
+    )
+    return items.groupBy("sale_day").agg(
+        F.max("last_requested_at").alias("last_requested_at"), F.sum("lines").alias("lines"),
+        F.sum("missed").alias("missed_lines"), F.count_if(F.col("missed") == F.col("lines")).alias("missed_items"),
+    ).where("missed_lines > 0")
+
+
+#: Edits within which the nearest label is found by a part that both labels share.
+NEAR_EDITS = 2
+#: Stored labels that a label far from all of them is compared with at a time.
+LABEL_BLOCK = 1000
+
+
+def _near_labels(unknown: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """Pairs of labels at most ``edits`` edits apart, with their distance.
+
+    Cut a stored label into one part more than there are edits: one part at least stays
+    whole, and moves by at most that many places. So only labels that share such a part are
+    compared.
+    """
+    parts = F.sequence(F.lit(0), F.lit(edits))
+    stored = known.select("column_name", "nearest", F.char_length("nearest").alias("size"), F.explode(parts).alias("part"))
+    begin, end = (F.expr(f"cast(floor(size * (part + {k}) / {edits + 1}) as int)") for k in (0, 1))
+    stored = stored.withColumn("piece", F.substring("nearest", begin + 1, end - begin))
+    length = F.char_length("label")
+    asked = unknown.select(
+        "column_name", "label", F.explode(F.sequence(F.greatest(length - edits, F.lit(0)), length + edits)).alias("size")
+    )
+    asked = asked.select("*", F.explode(parts).alias("part"))
+    asked = asked.select("*", F.explode(F.sequence(F.greatest(begin - edits, F.lit(0)), begin + edits)).alias("at"))
+    asked = asked.withColumn("piece", F.substring("label", F.col("at") + 1, end - begin)).drop("at").distinct()
+    pairs = asked.join(stored, ["column_name", "size", "part", "piece"]).select("column_name", "label", "nearest").distinct()
+    return pairs.withColumn("distance", F.levenshtein("label", "nearest")).where(F.col("distance") <= edits)
+
+
+def unlisted_labels(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Labels that the stored lookups don't hold, each with the stored one it resembles most.
+
+    Labels compare as exact text. The nearest one has the fewest edits (characters to insert,
+    delete or replace), the first in code point order among equals. Labels close to a
+    stored one are found through a shared part; the few others are compared with the
+    lookup's labels block by block.
+    """
+    known = known.where("label is not null").select(F.col("domain").alias("column_name"), F.col("label").alias("nearest")).distinct()
+    counts = label_rows(lines).where("label is not null").groupBy(F.col("domain").alias("column_name"), "label").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    listed = known.withColumnRenamed("nearest", "label")
+    unknown = counts.join(listed, ["column_name", "label"], "left_anti").checkpoint(eager=True)
+    best = F.min(F.struct("distance", "nearest")).alias("best")
+    near = _near_labels(unknown, known, NEAR_EDITS).groupBy("column_name", "label").agg(best).checkpoint(eager=True)
+
+    numbered = known.groupBy("column_name").agg(F.ceil(F.count(F.lit(1)) / LABEL_BLOCK).alias("blocks"))
+    blocks = known.join(numbered, "column_name").groupBy(
+        "column_name", F.pmod(F.xxhash64("nearest"), "blocks").alias("block")
+    ).agg(F.collect_list("nearest").alias("held"))
+    far = unknown.join(near, ["column_name", "label"], "left_anti").join(blocks, "column_name")
+    closest = F.array_min(F.transform("held", lambda name: F.struct(
+        F.levenshtein("label", name).alias("distance"), name.alias("nearest")
+    )))
+    far = far.select("column_name", "label", closest.alias("closest")).groupBy("column_name", "label").agg(F.min("closest").alias("best"))
+    return unknown.join(near.unionByName(far), ["column_name", "label"], "left").select(
+        "column_name", "label", "lines", "best.nearest", "best.distance"
+    )

@@ -77,7 +77,7 @@ DERIVED_FIELD_AUDIT_SQL = _WITH + (
     "SELECT * FROM (WITH f AS (SELECT * FROM lines QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY "
     + _FILE_ORDER + ") = 1),\n"
     "r AS (SELECT *, original_price - discount_applied AS u, quantity * (original_price - discount_applied) AS t,\n"
-    "      CASE WHEN discount_applied > 0 THEN 1 WHEN discount_applied IS NOT NULL THEN 0 END AS fl,\n"
+    "      CASE WHEN discount_applied > 0 THEN 1 ELSE 0 END AS fl,\n"
     "      CASE WHEN original_price <> 0 THEN CAST((CAST(discount_applied * 100 AS BIGINT) * 200 + CAST(original_price * 100 AS BIGINT))\n"
     "           // (CAST(original_price * 100 AS BIGINT) * 2) AS VARCHAR) || '%' END AS pct FROM f),\n"
     "s AS (SELECT sale_id, sum(t) AS recomputed, arg_min_null(total_amount, (" + _FILE_ORDER + ")) AS stored FROM r GROUP BY sale_id)\n"
@@ -92,3 +92,15 @@ DERIVED_FIELD_AUDIT_SQL = _WITH + (
     "UNION ALL SELECT 'total_amount', count(*) FILTER (WHERE recomputed IS NOT NULL AND stored IS NOT NULL),\n"
     "       count(*) FILTER (WHERE recomputed IS NOT NULL AND stored IS NOT NULL AND recomputed <> stored) FROM s)"
 )
+
+DAYS_TO_RELOAD_SQL = _WITH + (
+    ", asked AS (SELECT try_strptime(ingestion_date, '%Y%m%d')::DATE AS sale_day, max(requested_at) AS last_requested_at\n"
+    "  FROM ingest_requests WHERE regexp_full_match(ingestion_date, '\\d{8}') GROUP BY 1),\n"
+    "once AS (SELECT *, last_requested_at IS NULL OR loaded_at > last_requested_at AS missed FROM (\n"
+    "  SELECT DISTINCT ON (source_file, line_no) sale_day, item_id, loaded_at, source_file, line_no FROM lines\n"
+    "  WHERE sale_day IS NOT NULL) LEFT JOIN asked USING (sale_day)),\n"
+    "items AS (SELECT sale_day, item_id FROM once GROUP BY ALL HAVING bool_and(missed))\n"
+    "SELECT sale_day, any_value(last_requested_at), count(*), count(*) FILTER (WHERE missed),\n"
+    "       (SELECT count(*) FROM items i WHERE i.sale_day = once.sale_day)\n"
+    "FROM once GROUP BY sale_day HAVING bool_or(missed)"
+)

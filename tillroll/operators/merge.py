@@ -193,11 +193,14 @@ def replay(
     only lines whose sale day is in the schedule take part. ``schedule``
     must be small (one row per load). Returns full tables after the loads,
     the rows each table gained, and per-load counts.
+
+    A load sees all lines of its sale day, unless the lines name the first and
+    the last load that see them (``first_seq``, ``last_seq``).
     """
     day_loads = schedule.groupBy("sale_day").agg(
         F.min("load_seq").alias("first_seq"), F.max("load_seq").alias("last_seq")
     )
-    batch = lines.join(F.broadcast(day_loads), "sale_day")
+    batch = lines if "first_seq" in lines.columns else lines.join(F.broadcast(day_loads), "sale_day")
 
     # Lookups: first appearance of each label over the loads.
     labs = label_rows(

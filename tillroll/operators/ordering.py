@@ -34,6 +34,19 @@ def keep_first(
     return first.select(*keys, "_first.*")
 
 
+#: Estimated bytes that one task sorts.
+SORT_BYTES = 128 << 20
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Partitions to sort ``df`` in: as many as its estimated size needs, and no
+    fewer than the session's number of shuffle partitions."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # operators without statistics multiply the estimate; a shuffle holds no more than this
+    return min(max(least, size // SORT_BYTES + 1), max(least, 100_000))
+
+
 def with_position(
     df: DataFrame, order: Sequence[str], name: str = "position", partitions: int | None = None
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import percent_half_even
 from tillroll.functions.text import is_blank
 from tillroll.model import EXTRACT_SCHEMA, ORDER_COLUMNS, SOURCE_COLUMNS
+from tillroll.operators.ordering import with_position
 from tillroll.sources.extract import file_order
 
 STORED_TYPES = {f.name: f.dataType.simpleString() for f in EXTRACT_SCHEMA.fields}
@@ -261,8 +262,8 @@ def discount_percent_counts(src: DataFrame) -> DataFrame:
         .groupBy(F.col("discount_percent").alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = Window.orderBy(F.desc("rows"), F.col("value").cast("binary"))
-    return counted.select("value", "rows", F.row_number().over(order).cast("int").alias("rank"))
+    ranked = with_position(counted.withColumn("fewest", -F.col("rows")), ["fewest", "value"], "rank")
+    return ranked.select("value", "rows", F.col("rank").cast("int").alias("rank"))
 
 
 DIMENSIONS = ("category", "country", "channel", "age_range")

@@ -148,7 +148,7 @@ def lookup_rule_flags(lk_domain: Column) -> list[Column]:
 
 
 def batch_violations(
-    lines: DataFrame, group: Sequence[str] = (), with_source: bool = False
+    lines: DataFrame, group: Sequence[str] = (), with_source: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Violations of the proposed warehouse rows of one or many batches.
 
@@ -158,24 +158,35 @@ def batch_violations(
     file order per customer_id, product_id and sale_id; every distinct label
     of the seven lookups, NULL included. Returns the distinct
     ``(*group, table_name, rule, column_name, row_key)`` rows, plus the
-    extract column behind each rule with ``with_source``.
+    extract column behind each rule with ``with_source``, and the columns in
+    ``carry`` of the line that the proposed row comes from. Lines read from
+    text may hold ``unfit`` values (see ``sources.delivery``); each breaks a rule.
     """
-    group = list(group)
-    per_line = _explode_flags(lines, group, line_rule_flags(), F.col("item_id"))
+    group, carry = list(group), list(carry)
+    kept = [*group, *carry]
+    per_line = _explode_flags(lines, kept, line_rule_flags(), F.col("item_id"))
 
-    cust_cols = ["gender", *CUSTOMER_TEXT_LIMITS]
+    cust_cols = [*carry, "gender", *CUSTOMER_TEXT_LIMITS]
     customers = keep_first(lines, [*group, "customer_id"], [file_order()], cust_cols)
-    per_customer = _explode_flags(customers, group, customer_rule_flags(), F.col("customer_id"))
+    per_customer = _explode_flags(customers, kept, customer_rule_flags(), F.col("customer_id"))
 
-    prod_cols = ["product_name", "catalog_price", "cost_price"]
+    prod_cols = [*carry, "product_name", "catalog_price", "cost_price"]
     products = keep_first(lines, [*group, "product_id"], [file_order()], prod_cols)
-    per_product = _explode_flags(products, group, product_rule_flags(), F.col("product_id"))
+    per_product = _explode_flags(products, kept, product_rule_flags(), F.col("product_id"))
 
-    labels = label_rows(lines, group).distinct()
-    per_label = _explode_flags(labels, group, lookup_rule_flags(F.col("domain")), F.col("label"))
+    labels = label_rows(lines, kept).distinct()
+    per_label = _explode_flags(labels, kept, lookup_rule_flags(F.col("domain")), F.col("label"))
 
     out = per_line.unionByName(per_customer).unionByName(per_product).unionByName(per_label)
-    cols = [*group, *VIOLATION_COLUMNS] + (["source_column"] if with_source else [])
+    if "unfit" in lines.columns:
+        values = lines.select(
+            *kept, F.concat_ws(":", "source_file", "line_no").alias("row_key"), F.explode("unfit").alias("v")
+        )
+        out = out.unionByName(values.select(
+            *kept, F.lit("line_extract").alias("table_name"), "v.rule", "v.column_name",
+            F.col("v.column_name").alias("source_column"), "row_key",
+        ))
+    cols = [*kept, *VIOLATION_COLUMNS] + (["source_column"] if with_source else [])
     return out.select(*cols).distinct()
 
 

@@ -20,12 +20,12 @@ from tillroll.model import COLUMN_DEFAULTS, ORDER_COLUMNS
 from tillroll.operators import audit, profile
 from tillroll.operators.normalize import changed_by_split, split_3nf
 from tillroll.operators.merge import WarehouseState
-from tillroll.operators.ordering import with_position
-from tillroll.plans import checks, loads, star
+from tillroll.operators.ordering import partitions_for, with_position
+from tillroll.plans import checks, deliveries, labels, loads, star
 from tillroll.plans import warehouse as wh
 from tillroll.plans import warehouse_reports
-from tillroll.session import scratch_path
-from tillroll.sources.extract import conform, read_extract, read_table, unparseable_dates
+from tillroll.session import file_marks, scratch_path
+from tillroll.sources.extract import conform, read_extract, read_table, table_path, unparseable_dates
 from tillroll.sources.staging import round_trip_report, split_frames
 from tillroll.sources.store import WarehouseStore
 
@@ -54,21 +54,33 @@ def staged_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.stage(lines(spark, sf_dir))
 
 
-_built: dict[tuple[str, str], str] = {}
+_built: dict[tuple[str, ...], str] = {}
 
 
-def built_state(spark: SparkSession, sf_dir: str) -> WarehouseState:
+def built_store(spark: SparkSession, sf_dir: str) -> WarehouseStore:
     """The stored warehouse after loading every loadable day in order.
 
-    It is built once per application and tables folder, whose tables must not
-    change meanwhile; all later reports read the stored tables.
+    It is built once per application, tables folder and state of its files; all
+    later reports read the stored tables.
     """
-    key = (spark.sparkContext.applicationId, sf_dir)
+    marks = file_marks(spark, [table_path(sf_dir, name) for name in INPUT_TABLES])
+    key = (spark.sparkContext.applicationId, sf_dir, marks)
     if key not in _built:
         store = new_store(spark, sf_dir, "warehouse")
         loads.build_warehouse(store, staged_lines(spark, sf_dir), chunk_days=None)
         _built[key] = store.root
-    return WarehouseStore(spark, _built[key]).read_state()
+    return WarehouseStore(spark, _built[key])
+
+
+def built_state(spark: SparkSession, sf_dir: str) -> WarehouseState:
+    return built_store(spark, sf_dir).read_state()
+
+
+def built_copy(spark: SparkSession, sf_dir: str, name: str) -> WarehouseStore:
+    """A warehouse of its own in the state that the full build leaves, for jobs that change it."""
+    store = WarehouseStore(spark, scratch_path(spark, name))
+    loads.init_warehouse(store, built_state(spark, sf_dir))
+    return store
 
 
 def day_lines(spark: SparkSession, sf_dir: str, day: dt.date) -> DataFrame:
@@ -97,7 +109,7 @@ def first_rejected_day(ln: DataFrame) -> dt.date | None:
 def conform_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The extract in the declared line schema with its file-order rank."""
     conformed = conform(raw_extract(spark, sf_dir))
-    numbered = with_position(conformed, list(ORDER_COLUMNS), "src_order")
+    numbered = with_position(conformed, list(ORDER_COLUMNS), "src_order", partitions_for(conformed))
     return numbered.select("src_order", *conformed.columns)
 
 
@@ -243,13 +255,23 @@ def derived_field_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.derived_field_audit(source(spark, sf_dir))
 
 
+def days_to_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sale days that the requested loads left incomplete."""
+    return audit.days_to_reload(lines(spark, sf_dir), read_table(spark, sf_dir, "ingest_requests"))
+
+
+def unlisted_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delivered labels that the stored lookups don't hold, each beside the most similar stored one."""
+    return audit.unlisted_labels(lines(spark, sf_dir), read_table(spark, sf_dir, "known_labels"))
+
+
 # Validation ----------------------------------------------------------------------------
 
 
 def validate_batch(spark: SparkSession, sf_dir: str, day: dt.date | None = None) -> DataFrame:
     """Violations of one day's batch (default: the first day that has any)."""
-    ln = lines(spark, sf_dir)
-    return checks.validate_batch(ln, day or first_rejected_day(ln))
+    day = day or first_rejected_day(lines(spark, sf_dir))
+    return checks.validate_batch(day_lines(spark, sf_dir, day), day)
 
 
 def violations_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -282,7 +304,7 @@ def sale_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored tables and the two named views, with their sizes."""
-    return warehouse_reports.warehouse_catalog(built_state(spark, sf_dir))
+    return warehouse_reports.warehouse_catalog(built_store(spark, sf_dir))
 
 
 def customer_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -295,6 +317,22 @@ def stale_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse_reports.stale_products(built_state(spark, sf_dir), lines(spark, sf_dir))
 
 
+def customer_email_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The names and email of each stored customer after each loaded day."""
+    days = loads.day_reports(built_store(spark, sf_dir)).where("status = 'loaded'")
+    return warehouse_reports.customer_history(read_table(spark, sf_dir, "known_customers"), lines(spark, sf_dir), days)
+
+
+def reconcile_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of every delivered line, and the money it stands for."""
+    return warehouse_reports.reconcile(lines(spark, sf_dir), loads.day_reports(built_store(spark, sf_dir)))
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products that share sales, to place and promote them together."""
+    return warehouse_reports.bought_together(star_schema(spark, sf_dir))
+
+
 def star_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.star_preview(star_schema(spark, sf_dir))
 
@@ -382,7 +420,18 @@ def ingest_day_quarantine(spark: SparkSession, sf_dir: str, day: dt.date | None
     """Quarantine load of one day (default: the first day with a broken rule)."""
     ln = lines(spark, sf_dir)
     store = new_store(spark, sf_dir, "quarantine")
-    return loads.ingest_day_quarantine(store, ln, day or first_rejected_day(ln))
+    day = day or first_rejected_day(ln)
+    return loads.ingest_day_quarantine(store, ln, day, day_lines(spark, sf_dir, day))
+
+
+def catch_up_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the extract delivery by delivery, late lines included."""
+    return deliveries.load_deliveries(new_store(spark, sf_dir, "catch-up"), staged_lines(spark, sf_dir))
+
+
+def merge_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the built warehouse's label variants, in a copy of it."""
+    return labels.merge_labels(built_copy(spark, sf_dir, "merge-labels"))
 
 
 def restart_interrupted_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -418,10 +467,8 @@ def restart_interrupted_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_records_staging(spark: SparkSession, sf_dir: str, day: dt.date | None = None) -> DataFrame:
     """Stage one day's split frames as JSON records and read them back
     (default day: the first sale day)."""
-    ln = lines(spark, sf_dir)
-    d = day or first_sale_day(ln)
-    batch = ln.where(F.col("sale_day") == F.lit(d))
-    return round_trip_report(spark, split_frames(batch), scratch_path(spark, "json-staging"))
+    day = day or first_sale_day(lines(spark, sf_dir))
+    return round_trip_report(spark, split_frames(day_lines(spark, sf_dir, day)), scratch_path(spark, "json-staging"))
 
 
 def normalize_3nf(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.dates import parse_compact_date, unparseable_date
 from tillroll.model import LOOKUP_BY_DOMAIN, LOOKUPS
@@ -41,7 +42,12 @@ from tillroll.plans.warehouse import (
     pivot_stats,
     plan_days,
 )
-from tillroll.sources.store import WarehouseStore, new_attempt, run_concurrently
+from tillroll.sources.store import CUSTOMER_NAMES_SCHEMA, WarehouseStore, new_attempt, run_concurrently
+
+QUARANTINE_SCHEMA = (
+    T.StructType().add("source_file", "string").add("line_no", "long").add("item_id", "long")
+    .add("rules", T.ArrayType(T.StringType())).add("columns", T.ArrayType(T.StringType()))
+)
 
 INGEST_REPORT_SCHEMA = (
     "table_name string, rows_inserted bigint, rows_updated bigint, rows_after bigint, status string"
@@ -52,7 +58,8 @@ def init_warehouse(store: WarehouseStore, state: WarehouseState) -> None:
     """Commit the initial state (stored lookups, customers, products) once."""
     if store.commits():
         return
-    tables = state.tables()
+    names = store.spark.createDataFrame([], CUSTOMER_NAMES_SCHEMA)
+    tables = state.tables() | {"customer_names": names}
     store.write_load("seed", 0, "seed", tables, row_counts=_table_counts(state))
 
 
@@ -117,7 +124,7 @@ def _ingest_report(
     return spark.createDataFrame(rows, INGEST_REPORT_SCHEMA)
 
 
-def _load(
+def load_schedule(
     store: WarehouseStore,
     lines: DataFrame,
     loads: list[tuple[int, dt.date]] | DataFrame,
@@ -186,7 +193,7 @@ def ingest_day(
     seq = store.next_seq()
     # Counts after the load are the counts before plus the rows inserted;
     # they travel in the commit record, so no load scans the warehouse.
-    _, totals = _load(
+    _, totals = load_schedule(
         store, day_lines, [(seq, day)], f"day-{day.isoformat()}-{seq}", "day", row_counts_before=before
     )
     inserted = {name: rows for name, (rows, _) in totals.items()}
@@ -224,7 +231,7 @@ def build_warehouse(
     status_of = {d.sale_day: d for d in plan.days}
     loaded = set(plan.loaded_days())
     # One row per calendar day, and only days that hold a line not stored yet.
-    reported = {r["sale_day"]: r["status"] for r in _day_reports(store).select("sale_day", "status").collect()}
+    reported = {r["sale_day"]: r["status"] for r in day_reports(store).select("sale_day", "status").collect()}
     stored = store.read_table("sale_items").select("item_id")
     late = {r["sale_day"] for r in lines.join(stored, "item_id", "left_anti").select("sale_day").distinct().collect()}
     pending = [d.sale_day for d in plan.days if d.sale_day in loaded
@@ -248,7 +255,7 @@ def build_warehouse(
         def report_of(result, stats, loads=loads, sub_plan=sub_plan):
             return build_report(spark, Build(sub_plan, result, loads), stats)
 
-        _load(
+        load_schedule(
             store, chunk_lines, loads, f"build-{chunk[0].isoformat()}-{base}", "build", report_of
         )
     if not chunks and rejected:
@@ -260,10 +267,10 @@ def build_warehouse(
             f"build-rejected-{rejected[0].isoformat()}", store.next_seq(), "build", {}, report,
             (rejected[0], rejected[-1]),
         )
-    return _day_reports(store)
+    return day_reports(store)
 
 
-def _day_reports(store: WarehouseStore) -> DataFrame:
+def day_reports(store: WarehouseStore) -> DataFrame:
     """One row per sale day over all build reports; a day loaded once is loaded."""
     added = [f.name for f in REPORT_SCHEMA.fields[3:]]
     return store.read_reports(REPORT_SCHEMA, "build").groupBy("sale_day").agg(
@@ -335,7 +342,7 @@ def ingest_requested_days(
         )
     loaded_days = F.broadcast(schedule.select("sale_day").distinct())
     staged = stage(lines.join(loaded_days, "sale_day", "left_semi"))
-    stats, _ = _load(
+    stats, _ = load_schedule(
         store, staged, schedule, f"requests-{bounds['first']}-{bounds['last']}", "requests",
         last_seq=int(bounds["last"]), days=(bounds["lo"], bounds["hi"]),
     )
@@ -353,29 +360,36 @@ def ingest_requested_days(
     )
 
 
-def ingest_day_quarantine(store: WarehouseStore, lines: DataFrame, day: dt.date) -> DataFrame:
+def ingest_day_quarantine(
+    store: WarehouseStore, lines: DataFrame, day: dt.date, day_lines: DataFrame | None = None
+) -> DataFrame:
     """Load one sale day after setting aside every line that breaks a rule
     on its own values; the remaining lines load as :func:`ingest_day`
     would load a batch holding only them. Returns the quarantined lines
     with the rules and extract columns they broke; they are also written
-    with the load."""
-    spark = store.spark
-    batch = stage(filter_by_day(lines, day))
+    with the load, and :func:`quarantined_lines` reads those of each day's
+    latest load. ``day_lines`` may give the day's lines from a pruned scan."""
+    batch = stage(filter_by_day(lines if day_lines is None else day_lines, day))
     quarantined = line_violations(batch).checkpoint(eager=True)
     keep = batch.join(quarantined.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
     seq = store.next_seq()
     load_id = f"quarantine-{day.isoformat()}-{seq}"
     before = store.row_counts() or _table_counts(store.read_state())
     if _dates_parse(lines) and not keep.isEmpty():
-        _load(
+        load_schedule(
             store, keep, [(seq, day)], load_id, "quarantine", lambda result, stats: quarantined, row_counts_before=before
         )
-    elif not quarantined.isEmpty():
-        # no line loads, but those set aside are kept
+    elif not batch.isEmpty():
+        # no line loads; the report is kept, an empty one too, as it replaces the day's last
         store.write_load(load_id, seq, "quarantine", {}, quarantined, (day, day), before)
     return quarantined
 
 
+def quarantined_lines(store: WarehouseStore) -> DataFrame:
+    """The lines that the latest quarantine load of each day set aside."""
+    return store.read_reports(QUARANTINE_SCHEMA, "quarantine", latest_of_day=True)
+
+
 def rename_label(store: WarehouseStore, domain: str, old: str, new: str) -> DataFrame:
     """Rename one stored label; its id and every row that points at it stay.
 
@@ -399,6 +413,9 @@ def rename_label(store: WarehouseStore, domain: str, old: str, new: str) -> Data
 
 __all__ = [
     "REPORT_SCHEMA",
+    "day_reports",
+    "load_schedule",
+    "quarantined_lines",
     "build_warehouse",
     "ingest_day",
     "ingest_day_quarantine",

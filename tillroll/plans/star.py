@@ -155,6 +155,6 @@ def category_discount_depth(star: DataFrame) -> DataFrame:
     return star.groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("discounted") == 1).alias("discounted_lines"),
-        F.avg("discount_percent").cast("double").alias("avg_discount_fraction"),
+        (F.sum("discount_percent").cast("double") / F.count("discount_percent")).alias("avg_discount_fraction"),
         _sum(F.col("quantity") * F.col("discount_applied")).alias("discount_amount"),
     )

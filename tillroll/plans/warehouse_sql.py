@@ -11,6 +11,7 @@ day that holds it. ``WAREHOUSE_CTE`` defines ``labels``, ``customers``,
 from __future__ import annotations
 
 from tillroll.model import LOOKUPS
+from tillroll.operators.audit_sql import _fold
 from tillroll.plans.checks_sql import _violation_rows
 from tillroll.sources.extract_sql import CONFORMED_LINES_SQL
 
@@ -142,7 +143,7 @@ CUSTOMER_REVENUE_SQL = WAREHOUSE_CTE + (
 )
 CATEGORY_DISCOUNT_DEPTH_SQL = WAREHOUSE_CTE + (
     "SELECT category, count(*) AS lines, count(*) FILTER (WHERE discounted = 1) AS discounted_lines,\n"
-    "       avg(discount_percent) AS avg_discount_fraction,\n"
+    "       sum(discount_percent)::DOUBLE / count(discount_percent) AS avg_discount_fraction,\n"
     "       CAST(sum(quantity * discount_applied) AS DECIMAL(32,2)) AS discount_amount FROM star GROUP BY category"
 )
 BUILD_WAREHOUSE_SQL = WAREHOUSE_CTE + (
@@ -217,3 +218,61 @@ WAREHOUSE_CATALOG_SQL = WAREHOUSE_CTE + "\nUNION ALL ".join(
         "SELECT 'v_sale_totals', 'view', 2, count(DISTINCT sale_id) FROM sale_items",
     ]
 )
+
+# Each customer as stored before the loads, then as each loaded day leaves it.
+CUSTOMER_EMAIL_HISTORY_SQL = WAREHOUSE_CTE + (
+    ", states AS (SELECT customer_id, CAST(NULL AS DATE) AS day, first_name, last_name, email FROM known_customers\n"
+    "  UNION ALL SELECT customer_id, sale_day, first_name, last_name, email FROM batch\n"
+    f"  QUALIFY row_number() OVER (PARTITION BY customer_id, sale_day ORDER BY {_ORDER}) = 1),\n"
+    "r AS (SELECT *, lead(day) OVER w AS next_day, row_number() OVER w AS k,\n"
+    + ",\n".join(f"  lag({c}) OVER w AS old_{c}" for c in ("email", "first_name", "last_name"))
+    + "\n  FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY day NULLS FIRST))\n"
+    "SELECT customer_id, day, next_day, first_name, last_name, email, list_filter(["
+    + ", ".join(f"CASE WHEN k > 1 AND {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in ("email", "first_name", "last_name"))
+    + "], lambda c: c IS NOT NULL) FROM r"
+)
+RECONCILE_BUILD_SQL = WAREHOUSE_CTE + (
+    f", numbered AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY (sale_day IN (SELECT sale_day FROM ok)) DESC NULLS LAST,\n"
+    f"             {_FIRST}) AS k FROM lines)\n"
+    "SELECT sale_day, CASE WHEN sale_day IS NULL THEN 'undated' WHEN sale_day NOT IN (SELECT sale_day FROM ok) THEN 'rejected'\n"
+    "                      WHEN k = 1 THEN 'stored' ELSE 'repeated' END AS outcome, count(*) AS lines,\n"
+    "       coalesce(CAST(sum(quantity * (original_price - discount_applied)) AS DECIMAL(32,2)), 0) AS net_amount\n"
+    "FROM numbered GROUP BY 1, 2"
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = WAREHOUSE_CTE + (
+    ", held AS (SELECT DISTINCT sale_id, product_id FROM star),\n"
+    "single AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1)\n"
+    "SELECT a.product_id, b.product_id, count(*), any_value(x.n), any_value(y.n),\n"
+    "       count(*)::DOUBLE * (SELECT count(DISTINCT sale_id) FROM held) / (any_value(x.n)::DOUBLE * any_value(y.n))\n"
+    "FROM held a JOIN held b ON a.sale_id = b.sale_id AND a.product_id < b.product_id\n"
+    "JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id GROUP BY 1, 2"
+)
+_HOLDERS = {"customers": ("age_range", "country"), "products": ("category", "brand", "color", "size"), "sales": ("channel",)}
+MERGE_LABELS_SQL = WAREHOUSE_CTE + (
+    ", folded AS (SELECT *, " + _fold("label") + " AS f FROM labels WHERE label IS NOT NULL),\n"
+    "holders AS (" + "\n UNION ALL ".join(
+        f"SELECT '{domain}' AS domain, {domain}_id AS id FROM {table}" for table, domains in _HOLDERS.items() for domain in domains
+    ) + ")\n"
+    "SELECT l.domain, l.label_id, l.label, k.label_id, k.label,\n"
+    "       (SELECT count(*) FROM holders h WHERE h.domain = l.domain AND h.id = l.label_id)\n"
+    "FROM folded l JOIN (SELECT * FROM folded QUALIFY row_number() OVER (PARTITION BY domain, f ORDER BY label_id) = 1) k\n"
+    "  ON k.domain = l.domain AND k.f = l.f AND k.label_id < l.label_id"
+)
+
+# Loads after each delivery: a load's batch has the sale day's lines landed so far.
+CATCH_UP_LOAD_SQL = (
+    "WITH lines AS (SELECT *, CAST(loaded_at AS DATE) AS landed FROM (" + CONFORMED_LINES_SQL + ")),\n"
+    "loads AS (SELECT landed AS dd, sale_day AS sd, count(*) AS new_lines FROM lines WHERE sale_day IS NOT NULL GROUP BY 1, 2),\n"
+    "b AS (SELECT dd, l.* FROM lines l JOIN loads ON l.sale_day = sd AND landed <= dd),\n"
+    f"fc AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY dd, sale_day, customer_id ORDER BY {_ORDER}) = 1),\n"
+    f"fp AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY dd, sale_day, product_id ORDER BY {_ORDER}) = 1),\n"
+    "v AS (SELECT DISTINCT dd, sale_day FROM (" + _violation_rows("dd, sale_day")
+    + ") AS t(dd, sale_day, table_name, rule, column_name, row_key)\n"
+    "      UNION SELECT dd, sd FROM loads, lines WHERE sale_date IS NOT NULL AND sale_day IS NULL AND landed <= dd),\n"
+    "good AS (SELECT * FROM b ANTI JOIN v USING (dd, sale_day)),\n"
+    "firsts AS (SELECT * FROM good QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY dd, sale_day) = 1)\n"
+    "SELECT dd, sd, CASE WHEN EXISTS (SELECT 1 FROM v WHERE v.dd = loads.dd AND v.sale_day = sd) THEN 'rejected' ELSE 'loaded' END,\n"
+    "       new_lines, (SELECT count(*) FROM b WHERE b.dd = loads.dd AND b.sale_day = sd),\n"
+    "       (SELECT count(*) FROM firsts f WHERE f.dd = loads.dd AND f.sale_day = sd)\n"
+    "FROM loads"
+)

@@ -7,6 +7,7 @@ it reads ``spark.checkpoint.dir`` from the session. Only local sessions
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -78,3 +79,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def file_marks(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and times of all files under ``paths``, as one digest; it differs once
+    any of them is replaced. Works on any file system that Spark reads."""
+    jvm, conf, marks = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), hashlib.sha256()
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        files, found = path.getFileSystem(conf).listFiles(path, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        marks.update("\n".join([*sorted(found), ""]).encode())
+    return marks.hexdigest()

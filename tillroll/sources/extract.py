@@ -20,6 +20,9 @@ from tillroll.functions.text import null_if_token
 from tillroll.model import COLUMN_DEFAULTS, EXTRACT_SCHEMA, ORDER_COLUMNS
 
 
+NUMBER, WHOLE_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$", r"^[+-]?\d+$"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -49,7 +52,7 @@ def read_extract(
     return spark.read.format(fmt).options(**(options or {})).load(path)
 
 
-def _typed(df: DataFrame, field: T.StructField) -> Column:
+def typed_column(df: DataFrame, field: T.StructField) -> Column:
     """A column of the declared schema taken by name from ``df``."""
     if field.name not in df.columns:
         default = COLUMN_DEFAULTS.get(field.name)
@@ -68,17 +71,17 @@ def _typed(df: DataFrame, field: T.StructField) -> Column:
     return src.try_cast(field.dataType).alias(field.name)
 
 
-def conform(df: DataFrame, keep_sale_date: bool = False) -> DataFrame:
+def conform(df: DataFrame, keep_sale_date: bool = False, beside: tuple[str, ...] = ()) -> DataFrame:
     """Conform a delivery to the line schema.
 
     Returns the 32 declared columns in table order with ``sale_date``
     replaced by ``sale_day`` (NULL when missing or malformed). With
     ``keep_sale_date`` the cleaned text stays beside it, for reporting
-    unparseable values.
+    unparseable values. Columns named in ``beside`` are passed on as they are.
     """
     cols = []
     for field in EXTRACT_SCHEMA.fields:
-        typed = _typed(df, field)
+        typed = typed_column(df, field)
         if field.name == "sale_date":
             text = typed
             cols.append(sale_day(text).alias("sale_day"))
@@ -86,11 +89,19 @@ def conform(df: DataFrame, keep_sale_date: bool = False) -> DataFrame:
                 cols.append(text)
         else:
             cols.append(typed)
-    return df.select(*cols)
+    return df.select(*cols, *beside)
 
 
-def unfit_values(df: DataFrame) -> DataFrame:
-    """Values that a delivery holds but the line schema can't: one row each.
+def _broken_rule(text: Column, kind: T.DataType) -> Column:
+    """``range`` for a number too large for its type, ``type`` for anything else."""
+    if not isinstance(kind, (T.IntegralType, T.DecimalType)):
+        return F.lit("type")
+    number = F.trim(text).rlike(NUMBER if isinstance(kind, T.DecimalType) else WHOLE_NUMBER)
+    return F.when(number, "range").otherwise("type")
+
+
+def unfit_in_line(df: DataFrame) -> Column:
+    """The values of a line that the line schema can't hold, with the rule each breaks.
 
     :func:`conform` makes them NULL. They are text that is no number or date where
     one is due, fractions of whole numbers, and numbers beyond the declared size.
@@ -101,12 +112,18 @@ def unfit_values(df: DataFrame) -> DataFrame:
         if field.name not in df.columns or isinstance(field.dataType, T.StringType):
             continue
         given = null_if_token(F.col(field.name).cast("string"))
-        unfit = given.isNotNull() & _typed(df, field).isNull()
-        values.append(F.when(unfit, F.struct(F.lit(field.name).alias("column_name"), given.alias("value"))))
+        value = F.struct(
+            F.lit(field.name).alias("column_name"), given.alias("value"), _broken_rule(given, field.dataType).alias("rule")
+        )
+        values.append(F.when(given.isNotNull() & typed_column(df, field).isNull(), value))
+    return F.array_compact(F.array(*values))
+
+
+def unfit_values(df: DataFrame) -> DataFrame:
+    """One row for each value that a delivery holds but the line schema can't."""
     return df.select(
-        "source_file", F.col("line_no").cast("string").alias("line_no"),
-        F.explode(F.filter(F.array(*values), lambda value: value.isNotNull())).alias("_v"),
-    ).select("source_file", "line_no", "_v.*")
+        "source_file", F.col("line_no").cast("string").alias("line_no"), F.explode(unfit_in_line(df)).alias("_v")
+    ).select("source_file", "line_no", "_v.column_name", "_v.value")
 
 
 def with_fitting_ids(df: DataFrame) -> DataFrame:
@@ -117,7 +134,7 @@ def with_fitting_ids(df: DataFrame) -> DataFrame:
     fits = F.lit(True)
     for field in EXTRACT_SCHEMA.fields:
         if field.name in ("item_id", "sale_id", "customer_id", "product_id") and field.name in df.columns:
-            fits &= null_if_token(F.col(field.name).cast("string")).isNull() | _typed(df, field).isNotNull()
+            fits &= null_if_token(F.col(field.name).cast("string")).isNull() | typed_column(df, field).isNotNull()
     return df.where(fits)
 
 

@@ -11,7 +11,8 @@ attempt, then writes one small commit record. Customers are merged on
 read: a load appends the new customers and, to ``customer_names``, the
 names and email its batch gives each customer it holds (so a load writes
 rows in proportion to its own batch, never the whole customer table);
-readers take each customer's latest names. Readers take only
+readers take each customer's latest names. A snapshot holds all rows of its
+tables; readers of those start from it. Readers take only
 committed attempts, so a load that stops mid-write leaves nothing visible;
 running it again writes a new attempt and commits that one. Nothing is ever
 overwritten or deleted, and every write targets a fresh folder, so a lazy
@@ -82,6 +83,9 @@ CUSTOMER_NAMES_SCHEMA = T.StructType(
     ]
 )
 
+#: Kinds of commits that hold all rows of their tables, not only new ones.
+SNAPSHOTS = ("seed", "compact", "merge")
+
 TABLE_SCHEMAS = (
     {lk.table: _lookup_schema(lk.table) for lk in LOOKUPS}
     | ENTITY_TABLES
@@ -151,7 +155,7 @@ class WarehouseStore:
         """A stored table, as written by its committed attempts."""
         commits = self.commits() if commits is None else commits
         schema = schema or TABLE_SCHEMAS[table]
-        holding = [c for c in commits if table in c.tables]
+        holding = [c for c in _since_snapshot(commits, table) if table in c.tables]
         paths = [self._attempt_path("tables", c.load_id, c.attempt, table) for c in holding]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -192,11 +196,10 @@ class WarehouseStore:
         The name log holds one row per customer per load; taking the latest
         is a ``max_by`` aggregate, and the join back is on the key."""
         commits = self.commits() if commits is None else commits
-        # Start from the latest full snapshot (the seed or a compaction).
-        snaps = [i for i, c in enumerate(commits) if c.kind in ("seed", "compact") and "customers" in c.tables]
-        since = commits[snaps[-1]:] if snaps else commits
+        since = _since_snapshot(commits, "customers")
         base = self.read_table("customers", since)
-        names = self.read_table("customer_names", since[1:] if snaps else since)
+        # a snapshot's customers have the names logged before it
+        names = self.read_table("customer_names", [c for c in since if c.kind not in SNAPSHOTS])
         latest = names.groupBy("customer_id").agg(
             F.max_by(F.struct("first_name", "last_name", "email"), "load_seq").alias("_n")
         )
@@ -213,19 +216,27 @@ class WarehouseStore:
             "country_id",
         )
 
+    def compact(self, tables: list[str] | None = None) -> Commit:
+        """Write all rows of the tables (default: all eleven) as a snapshot.
+
+        Later reads no longer list the small files of the loads before it, nor
+        fold the names logged before it."""
+        held = self.read_state().tables()
+        chosen = {name: held[name] for name in tables or held}
+        return self.write_load(
+            f"compact-{new_attempt()}", self.next_seq(), "compact", chosen, row_counts=self.row_counts()
+        )
+
     def compact_customers(self) -> Commit:
-        """Write the merged customers as a new full snapshot, so later reads
-        no longer fold the name log written before it."""
-        merged = self.read_customers()
-        return self.write_load(f"compact-{new_attempt()}", self.next_seq(), "compact", {"customers": merged})
-
-    def read_reports(self, schema: T.StructType, kind: str) -> DataFrame:
-        """The reports of all loads of one kind."""
-        paths = [
-            self._attempt_path("reports", c.load_id, c.attempt)
-            for c in self.commits()
-            if "report" in c.tables and c.kind == kind
-        ]
+        """A snapshot of the customers alone."""
+        return self.compact(["customers"])
+
+    def read_reports(self, schema: T.StructType, kind: str, latest_of_day: bool = False) -> DataFrame:
+        """The reports of all loads of one kind, or the latest of each day they load."""
+        done = [c for c in self.commits() if "report" in c.tables and c.kind == kind]
+        if latest_of_day:
+            done = list({(c.first_day, c.last_day): c for c in done}.values())
+        paths = [self._attempt_path("reports", c.load_id, c.attempt) for c in done]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -241,8 +252,11 @@ class WarehouseStore:
             df = tables[table]
             schema = TABLE_SCHEMAS[table]
             cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-            extra = ["load_seq"] if "load_seq" in df.columns and "load_seq" not in schema.fieldNames() else []
-            df.select(*cols, *extra).write.mode("errorifexists").parquet(
+            if "load_seq" not in schema.fieldNames():
+                # rows of a snapshot come from no load of their own
+                seq = F.col("load_seq") if "load_seq" in df.columns else F.lit(None)
+                cols.append(seq.cast("bigint").alias("load_seq"))
+            df.select(*cols).write.mode("errorifexists").parquet(
                 self._attempt_path("tables", load_id, attempt, table)
             )
             return table
@@ -301,5 +315,13 @@ class WarehouseStore:
 
 
 def new_attempt() -> str:
-    """A fresh attempt id: every write goes to a folder no one wrote before."""
-    return uuid.uuid4().hex[:12]
+    """A fresh attempt id: every write goes to a folder no one wrote before.
+
+    It begins with a letter, so that no reader takes the folder's name for a number."""
+    return f"a{uuid.uuid4().hex[:12]}"
+
+
+def _since_snapshot(commits: list[Commit], table: str) -> list[Commit]:
+    """The commits from the latest one on that holds all rows of ``table``."""
+    whole = [i for i, c in enumerate(commits) if c.kind in SNAPSHOTS and table in c.tables]
+    return commits[whole[-1] :] if whole else commits
