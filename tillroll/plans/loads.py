@@ -279,6 +279,17 @@ def day_reports(store: WarehouseStore) -> DataFrame:
     )
 
 
+def build_from_text(store: WarehouseStore, lines: DataFrame) -> DataFrame:
+    """The full build from lines read from text, with the unfit values of each day.
+
+    ``lines`` come from ``sources.delivery``; a day with a value that its column can't
+    hold is rejected whole."""
+    unfit = lines.groupBy("sale_day").agg(F.sum(F.size("unfit")).cast("bigint").alias("unfit_values"))
+    return build_warehouse(store, lines, chunk_days=None).join(F.broadcast(unfit), "sale_day").select(
+        "sale_day", "status", "lines", "unfit_values", "items_inserted"
+    )
+
+
 REQUEST_REPORT_SCHEMA = (
     "request_id bigint, ingestion_date string, status string, lines bigint, "
     "items_inserted bigint, customers_updated bigint"
@@ -416,6 +427,7 @@ __all__ = [
     "day_reports",
     "load_schedule",
     "quarantined_lines",
+    "build_from_text",
     "build_warehouse",
     "ingest_day",
     "ingest_day_quarantine",
