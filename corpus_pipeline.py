@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the last one kept and the folder of the
 other tables (``labels`` and ``benchmark``). All but the last return the columns of the
-documents.
+documents, whatever their names. Null texts count as empty, repeated rows and rows without
+an id are treated like others, and no documents give none.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").selectExpr("doc_id", "quality label")
     model = quality_classifier.train_held_out(docs, labels)
-    scored = quality_classifier.score(docs, model, tuple(docs.columns))
-    return scored.where(F.col("score") >= quality_classifier.GOOD).drop("score")
+    scored = quality_classifier.score(docs, model, tuple(docs.columns), "_score")
+    return scored.where(F.col("_score") >= quality_classifier.GOOD).drop("_score")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deletes passages that an earlier document has; ``n_chars`` follows the text."""
-    rows = line_dedup.drop_repeated_lines(docs).drop("n_dropped")
+    rows = line_dedup.drop_repeated_lines(docs, count=None)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows

@@ -16,6 +16,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import (
@@ -114,6 +115,42 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 50, 51, 52, 900, 903]
 
 
+def test_close_pairs_in_a_family_of_similar_pages_are_found(spark):
+    draw = random.Random(12)
+    vocabulary = words(13, 60).split()
+    frame, pages = draw.choices(vocabulary, k=330), []
+    for key in range(1500):
+        pages.append((key, " ".join([*frame, *draw.choices(vocabulary, k=72)])))
+    for key in range(60):
+        copied = pages[key][1].split()[:-38]
+        pages.append((5000 + key, " ".join([*copied, *draw.choices(vocabulary, k=38)])))
+    documents = spark.createDataFrame(pages, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
+    assert np.mean([found[5000 + key] == key for key in range(60)]) >= 0.95
+    assert sum(found[key] == key for key in range(1500)) == 1500
+
+
+def test_stages_keep_all_columns_whatever_their_names(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [(k, words(k, 120) if k % 3 else " ".join(w + "###" for w in words(k, 120).split())) for k in range(60)]
+    documents = rows(spark, texts)
+    for name in ("score", "blocks", "n_dropped", "n", "root", "shingle", "band", "content"):
+        documents = documents.withColumn(name, F.lit(name))
+    folder = str(tmp_path)
+    documents.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(50)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, " ".join(words(1, 120).split()[:40])), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = documents
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = frames.store(stage(spark, kept, folder), "stage")
+        assert kept.columns == documents.columns
+    ids = {r.doc_id for r in kept.collect()}
+    assert 1 not in ids and len(ids & {k for k in range(60) if k % 3}) >= 30 and not ids & {k for k in range(60) if k % 3 == 0}
+    whole = corpus_pipeline.run(spark, folder)
+    assert {r.doc_id for r in whole.collect()} == ids and "ids" in whole.columns
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 130)]
     groups = frames.components(spark.createDataFrame(links, "a long, b long")).groupBy("root").count()

@@ -189,20 +189,21 @@ def repeated_blocks(documents: DataFrame, least: int = 50) -> DataFrame:
     )
 
 
-def drop_repeated_lines(documents: DataFrame, least: int = 50) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, least: int = 50, count: str | None = "n_dropped") -> DataFrame:
     """All rows and columns, with a text less the lines that earlier documents have.
 
     A document that is a copy keeps its row and has an empty text. Null texts stay null.
-    Adds n_dropped, the number of lines deleted.
+    The column ``count``, if named, has the number of lines deleted.
     """
-    blocks = repeated_blocks(documents, least).withColumnRenamed("row_key", "_row_key")
+    blocks = repeated_blocks(documents, least).withColumnsRenamed({"row_key": "_row_key", "blocks": "_blocks"})
     joined = documents.withColumn("_row_key", row_key()).join(blocks, "_row_key", "left")
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, place: ~F.exists(
-        "blocks", lambda block: (block["first"] <= place) & (place <= block["last"])
+        "_blocks", lambda block: (block["first"] <= place) & (place <= block["last"])
     ))
-    text = F.when(F.col("blocks").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    return joined.withColumn("_kept", F.when(F.col("blocks").isNotNull(), kept)).select(
+    text = F.when(F.col("_blocks").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
+    dropped = F.when(F.col("_blocks").isNull(), 0).otherwise(F.size(lines) - F.size("_kept"))
+    return joined.withColumn("_kept", F.when(F.col("_blocks").isNotNull(), kept)).select(
         *(text.alias("text") if name == "text" else F.col(f"`{name}`") for name in documents.columns),
-        F.when(F.col("blocks").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")).alias("n_dropped"),
+        *([dropped.alias(count)] if count else []),
     )

@@ -3,7 +3,7 @@
 Shingles are weighted by how often the text has them and how rare their words are in the
 corpus. Consistent weighted samples of the shingles agree between two texts with the
 chance of their weighted Jaccard similarity. Samples are joined in bands; texts that share
-a band are compared in full.
+a band are candidates, and their similarity is then computed in full.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import frames
@@ -173,12 +173,29 @@ def _verify(batches, rarity: Rarity, least: float):
             yield part.select(["a", "b"]).filter(pa.array(alike))
 
 
-def similar_pairs(documents: DataFrame, texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
-    """Pairs of different texts that are at least ``least`` alike.
+def _texts(documents: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text behind each content in ``wanted``."""
+    needed = frames.store(texts.select("content", "row_key").join(wanted, "content"), "compared")
+    # how many texts are compared grows with the corpus, so they are never sent to every task
+    held = documents.select(row_key().alias("row_key"), "text").join(needed.hint("merge"), "row_key")
+    return frames.store(held.dropDuplicates(["content"]).select("content", "text"), "texts")
+
+
+def verified(documents: DataFrame, texts: DataFrame, pairs: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """The stored pairs (a, b) whose texts are at least ``least`` alike in full."""
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
+    held = _texts(documents, texts, wanted)
+    both = frames.join_uneven(pairs, held.selectExpr("content b", "text text_b"), "b")
+    both = both.join(held.selectExpr("content a", "text text_a"), "a").select("a", "b", "text_a", "text_b")
+    found = both.mapInArrow(partial(_verify, rarity=rarity, least=least), "a binary, b binary")
+    return frames.store(found, "alike")
+
 
-    ``texts`` has one row per distinct text. In each band, all texts are compared with two
-    of them, drawn anew per band, so rows grow with the number of texts in a band, not with
-    its square, and up to three texts are compared in full.
+def central_pairs(texts: DataFrame) -> DataFrame:
+    """Texts that share a band, each paired with two of them, drawn anew per band.
+
+    Rows grow with the number of texts in a band, not with its square, and up to three texts
+    are paired in full.
     """
     members = frames.store(texts.select("content", F.explode("bands").alias("band")), "bands")
     order = F.struct(F.xxhash64("content", "band").alias("rank"), "content")
@@ -189,15 +206,74 @@ def similar_pairs(documents: DataFrame, texts: DataFrame, rarity: Rarity, least:
         F.col("content").alias("a"), F.explode(F.array("first", "second")).alias("b")
     ).where("a != b")
     pairs = near.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(F.min(F.struct("a", "b")).alias("pair"))
-    pairs = frames.store(pairs.select("pair.*"), "pairs")
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "content")
-    needed = frames.store(texts.select("content", "row_key").join(needed, "content"), "compared")
-    # how many texts are compared grows with the corpus, so they are never sent to every task
-    held = documents.select(row_key().alias("row_key"), "text").join(needed.hint("merge"), "row_key")
-    held = frames.store(held.dropDuplicates(["content"]).select("content", "text"), "texts")
-    both = frames.join_uneven(pairs, held.selectExpr("content b", "text text_b"), "b")
-    both = both.join(held.selectExpr("content a", "text text_a"), "a").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(partial(_verify, rarity=rarity, least=least), "a binary, b binary")
+    return frames.store(pairs.select("pair.*"), "pairs")
+
+
+def _shingle_rows(texts: tb.Texts, rarity: Rarity) -> pa.RecordBatch:
+    found = shingles(*_words(texts.data, texts.offsets), len(texts), rarity)
+    return pa.RecordBatch.from_arrays(
+        [texts.column("content").take(pa.array(found.row)), pa.array(found.hashes.view(np.int64)),
+         pa.array(found.weights.astype(np.float64))], ["content", "shingle", "weight"],
+    )
+
+
+def crowded_pairs(documents: DataFrame, texts: DataFrame, groups: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """Pairs that can be ``least`` alike among texts whose band holds several groups still.
+
+    Two texts that are alike share a shingle among the rarest of each: those that the text can't
+    lack, as the others weigh too little. So no pair is lost, and pages that have their
+    frame in common, but less than ``least`` of their text, hardly meet. Pairs inside a group
+    are left out: of each shingle's texts, those of its largest group meet only the others.
+    """
+    placed = texts.select("content", "bands").join(groups.withColumnRenamed("node", "content"), "content", "left")
+    placed = frames.store(placed.select("content", "bands", F.xxhash64(F.coalesce("root", "content")).alias("root")), "placed")
+    members = placed.select("content", "root", F.explode("bands").alias("band"))
+    # three texts in a band are paired in full already
+    open_bands = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    open_bands = frames.store(open_bands.where("n > 3 and low != high").select("band"), "open-bands")
+    sizes = placed.groupBy("root").agg(F.count("*").alias("size"))
+    crowd = frames.store(members.join(open_bands, "band").select("content", "root").distinct(), "crowd")
+    crowd = frames.store(frames.join_uneven(crowd, sizes, "root"), "crowd")
+
+    held = _texts(documents, texts, crowd.select("content"))
+    rows = tb.map_texts(held, partial(_shingle_rows, rarity=rarity), "content binary, shingle bigint, weight double")
+    rows = frames.store(rows, "shingles")
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    in_order = Window.partitionBy("content").orderBy("n", "shingle")
+    weighed = frames.join_uneven(rows, counts, "shingle").select(
+        "content", "shingle", "n", F.sum("weight").over(Window.partitionBy("content")).alias("whole"),
+        (F.sum("weight").over(in_order) - F.col("weight")).alias("before"),
+    )
+    rest = (F.col("whole") - F.col("before")) / F.col("whole") + 1e-6
+    # of two texts, the lighter one needs fewer of its rarest shingles
+    needed = weighed.where((F.col("n") > 1) & (rest >= least)).select(
+        "content", "shingle", "whole", (rest >= 2 * least / (1 + least)).alias("few")
+    )
+    needed = frames.store(needed.join(crowd, "content"), "needed")
+    largest = needed.groupBy("shingle").agg(
+        F.max(F.struct("size", "root"))["root"].alias("largest"), F.min("root").alias("low"), F.max("root").alias("high")
+    ).where("low != high").drop("low", "high")
+    needed = frames.store(frames.join_uneven(needed, largest, "shingle").drop("size"), "needed")
+    lighter = needed.where("few").selectExpr("shingle", "largest", "content a", "root root_a", "whole whole_a")
+    other = needed.selectExpr("shingle", "root = largest inside", "content b", "root root_b", "whole whole_b")
+    met = lighter.where("root_a != largest").join(other, "shingle").union(
+        lighter.where("root_a = largest").join(other.where("not inside"), "shingle")
+    )
+    met = met.where("root_a != root_b and whole_a <= whole_b * 1.000001")
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return frames.store(pairs.distinct(), "crowded-pairs")
+
+
+def similar_pairs(documents: DataFrame, texts: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """Links between different texts that are at least ``least`` alike.
+
+    ``texts`` has one row per distinct text. Texts that share a band are first compared with
+    two of them. Where a band then holds several groups, all texts of different groups that
+    can be alike are compared.
+    """
+    links = verified(documents, texts, central_pairs(texts), rarity, least)
+    pairs = crowded_pairs(documents, texts, frames.components(links), rarity, least)
+    return links.union(verified(documents, texts, pairs, rarity, least))
 
 
 def near_duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:

@@ -22,7 +22,7 @@ from tillroll.llm import textbytes as tb
 #: Unused positions between documents: no match with less slack than half can cross them.
 GAP = 64
 #: Text of the phrases that are sent to the tasks at once; more text is searched in turns.
-QUERY_BYTES = 16 << 20
+QUERY_BYTES = 2 << 20
 
 INDEX = (
     "part bigint, row_keys array<bigint>, doc_ids array<bigint>, counts array<bigint>, "
@@ -134,7 +134,8 @@ def find(
 
 def _search(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in batch.to_pylist():
+        for row in range(batch.num_rows):
+            part = batch.slice(row, 1).to_pylist()[0]
             counts = np.array(part["counts"], np.int64)
             terms = np.frombuffer(part["terms"], np.uint64)
             ends = np.concatenate(([0], np.frombuffer(part["term_ends"], np.uint32)))

@@ -47,38 +47,48 @@ def _descend(start: np.ndarray, gradient, steps: int, rate: float = 0.05) -> np.
     return weights
 
 
-def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good documents in unlabelled text, from scores of both samples.
+def _levels(good: np.ndarray) -> np.ndarray:
+    """Scores that ever fewer good documents reach."""
+    return np.quantile(good, np.linspace(0, 0.95, 96))
 
-    Above any score, unlabelled text holds at least the prior's share of what the good
-    documents hold. The least ratio over all scores bounds the prior; a margin for
-    chance keeps scores that few documents reach from setting it.
+
+def estimate_prior(good: np.ndarray, above: np.ndarray, total: int) -> float:
+    """The share of good documents among ``total`` unlabelled ones.
+
+    ``above`` counts those that reach each of the good scores' levels. Above any score,
+    unlabelled text holds at least the prior's share of what the good documents hold. The
+    least ratio over all scores bounds the prior; a margin for chance keeps scores that few
+    documents reach from setting it.
     """
-    levels = np.quantile(good, np.linspace(0, 0.95, 96))
-    held = 1 - np.searchsorted(np.sort(good), levels) / len(good)
-    seen = 1 - np.searchsorted(np.sort(unlabelled), levels) / len(unlabelled)
-    margin = np.sqrt(1 / len(good)) + np.sqrt(1 / len(unlabelled))
-    return float(np.clip(np.min((seen + margin) / held) - margin, 0.05, 0.99))
+    held = 1 - np.searchsorted(np.sort(good), _levels(good)) / len(good)
+    margin = np.sqrt(1 / len(good)) + np.sqrt(1 / max(total, 1))
+    return float(np.clip(np.min((above / max(total, 1) + margin) / held) - margin, 0.05, 0.99))
+
+
+def _chance(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 600) -> Model:
-    """Minimises the non-negative risk; without ``prior`` it is estimated first."""
+def tell_apart(good: np.ndarray, unlabelled: np.ndarray, steps: int = 300) -> Model:
+    """A model that tells the good documents from unlabelled ones, good or not."""
     both = np.concatenate([good, unlabelled])
     model = Model(both.mean(0), both.std(0) + 1e-3, np.zeros(2 * both.shape[1] + 1))
     x, u = model.inputs(good), model.inputs(unlabelled)
 
-    def chance(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+    def gradient(w):
+        return 1e-3 * w - x.T @ (1 - _chance(x, w)) / len(x) + u.T @ _chance(u, w) / len(u)
+
+    return model._replace(weights=_descend(model.weights, gradient, steps))
 
-    if prior is None:
-        def apart(w):
-            return 1e-3 * w - x.T @ (1 - chance(x, w)) / len(x) + u.T @ chance(u, w) / len(u)
 
-        probe = _descend(model.weights, apart, steps // 2)
-        prior = estimate_prior(x @ probe, u @ probe)
+def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> Model:
+    """Minimises the non-negative risk, given the share of good documents."""
+    both = np.concatenate([good, unlabelled])
+    model = Model(both.mean(0), both.std(0) + 1e-3, np.zeros(2 * both.shape[1] + 1))
+    x, u = model.inputs(good), model.inputs(unlabelled)
 
     def gradient(w):
-        p, q = chance(x, w), chance(u, w)
+        p, q = _chance(x, w), _chance(u, w)
         taken_good = -prior * (x.T @ (1 - p)) / len(x)
         taken_bad = u.T @ q / len(u) - prior * (x.T @ p) / len(x)
         bad_risk = np.mean(np.logaddexp(0, u @ w)) - prior * np.mean(np.logaddexp(0, x @ w))
@@ -87,32 +97,52 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, st
     return model._replace(weights=_descend(model.weights, gradient, steps))
 
 
+def _reached(texts: tb.Texts, model: Model, levels: np.ndarray) -> pa.RecordBatch:
+    scores = model.predict(statistics.shares(statistics.count(texts)))
+    counts = np.bincount(np.searchsorted(levels, scores, "right"), minlength=len(levels) + 1)
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["level", "n"])
+
+
+def count_above(documents: DataFrame, model: Model, levels: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many documents score each level or more, and how many there are."""
+    counts = tb.map_texts(documents.select("text"), partial(_reached, model=model, levels=levels), "level bigint, n bigint")
+    held = np.zeros(len(levels) + 1, np.int64)
+    for level, n in counts.groupBy("level").agg(F.sum("n")).collect():
+        held[level] = n
+    return held[::-1].cumsum()[::-1][1:], int(held.sum())
+
+
 def train(documents: DataFrame, labels: DataFrame, limit: int = 20_000) -> Model | None:
     """Fits on at most ``limit`` good documents and as many of any kind; None without good ones.
 
-    ``labels`` has doc_id and label; only rows with label 1 are used.
+    ``labels`` has doc_id and label; only rows with label 1 are used. The share of good
+    documents is estimated from the scores of all documents.
     """
     good, _ = labelled.sample(documents, labels.where("label = 1"), limit)
+    if not len(good):
+        return None
     unlabelled, _ = labelled.sample(documents, None, limit)
-    return fit(good, unlabelled) if len(good) else None
+    probe = tell_apart(good, unlabelled)
+    scores = probe.predict(good)
+    return fit(good, unlabelled, estimate_prior(scores, *count_above(documents, probe, _levels(scores))))
 
 
-def _score(texts: tb.Texts, model: Model | None, keep: tuple[str, ...]) -> pa.RecordBatch:
+def _score(texts: tb.Texts, model: Model | None, keep: tuple[str, ...], name: str) -> pa.RecordBatch:
     rows = statistics.shares(statistics.count(texts))
     scores = np.ones(len(texts)) if model is None else model.predict(rows)
     return pa.RecordBatch.from_arrays(
-        [*(texts.column(name) for name in keep), pa.array(scores)], [*keep, "score"]
+        [*(texts.column(name) for name in keep), pa.array(scores)], [*keep, name]
     )
 
 
-def score(documents: DataFrame, model: Model | None, keep: tuple[str, ...]) -> DataFrame:
-    """The columns ``keep`` and a score from 0 (bad) to 1 (good) for every row.
+def score(documents: DataFrame, model: Model | None, keep: tuple[str, ...], name: str = "score") -> DataFrame:
+    """The columns ``keep`` and, as ``name``, a score from 0 (bad) to 1 (good) for every row.
 
     A null text is scored as an empty one. Without a model every score is 1.
     """
     kept = documents.select(*dict.fromkeys((*keep, "text")))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in kept.select(*keep).dtypes)
-    return tb.map_texts(kept, partial(_score, model=model, keep=keep), f"{schema}, score double")
+    return tb.map_texts(kept, partial(_score, model=model, keep=keep, name=name), f"{schema}, `{name}` double")
 
 
 def train_held_out(documents: DataFrame, labels: DataFrame) -> Model | None:

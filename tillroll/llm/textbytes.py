@@ -16,10 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Hashing a run takes some forty times its bytes, in each worker of an executor.
 BLOCK_BYTES = 1 << 20
+#: Text that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4 << 20
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -171,6 +173,14 @@ def row_sums(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(row, values, rows).astype(np.int64)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lets Spark send texts to Python in batches of a few megabytes.
+
+    Spark holds each batch several times, and so does Python; its own limit is 64 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _apply(
     batches: Iterator[pa.RecordBatch], function: Callable[[Texts], pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -181,4 +191,5 @@ def _apply(
 
 def map_texts(rows: DataFrame, function: Callable[[Texts], pa.RecordBatch], schema: str) -> DataFrame:
     """Applies ``function`` to runs of rows; the column ``text`` holds their texts."""
+    small_batches(rows.sparkSession)
     return rows.mapInArrow(partial(_apply, function=function), schema)
