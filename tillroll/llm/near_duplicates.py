@@ -244,22 +244,25 @@ def crowded_pairs(documents: DataFrame, texts: DataFrame, groups: DataFrame, rar
         "content", "shingle", "n", F.sum("weight").over(Window.partitionBy("content")).alias("whole"),
         (F.sum("weight").over(in_order) - F.col("weight")).alias("before"),
     )
-    rest = (F.col("whole") - F.col("before")) / F.col("whole") + 1e-6
+    weighed = weighed.withColumn("after", F.col("whole") * (1 + 1e-6) - F.col("before"))
+    rest = F.col("after") / F.col("whole")
     # of two texts, the lighter one needs fewer of its rarest shingles
     needed = weighed.where((F.col("n") > 1) & (rest >= least)).select(
-        "content", "shingle", "whole", (rest >= 2 * least / (1 + least)).alias("few")
+        "content", "shingle", "whole", "after", (rest >= 2 * least / (1 + least)).alias("few")
     )
     needed = frames.store(needed.join(crowd, "content"), "needed")
     largest = needed.groupBy("shingle").agg(
         F.max(F.struct("size", "root"))["root"].alias("largest"), F.min("root").alias("low"), F.max("root").alias("high")
     ).where("low != high").drop("low", "high")
     needed = frames.store(frames.join_uneven(needed, largest, "shingle").drop("size"), "needed")
-    lighter = needed.where("few").selectExpr("shingle", "largest", "content a", "root root_a", "whole whole_a")
-    other = needed.selectExpr("shingle", "root = largest inside", "content b", "root root_b", "whole whole_b")
+    lighter = needed.where("few").selectExpr("shingle", "largest", "content a", "root root_a", "whole whole_a", "after after_a")
+    other = needed.selectExpr("shingle", "root = largest inside", "content b", "root root_b", "whole whole_b", "after after_b")
     met = lighter.where("root_a != largest").join(other, "shingle").union(
         lighter.where("root_a = largest").join(other.where("not inside"), "shingle")
     )
-    met = met.where("root_a != root_b and whole_a <= whole_b * 1.000001")
+    # at the first shingle that both have, they share no more than what follows it
+    enough = F.least("after_a", "after_b") >= least / (1 + least) * (F.col("whole_a") + F.col("whole_b"))
+    met = met.where("root_a != root_b and whole_a <= whole_b * 1.000001").where(enough)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return frames.store(pairs.distinct(), "crowded-pairs")
 
