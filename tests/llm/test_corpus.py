@@ -6,6 +6,7 @@ has null and empty texts, repeated rows, a null id and columns with clashing nam
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import random
@@ -157,41 +158,54 @@ def test_components_of_a_chain_and_a_star(spark):
     assert sorted(r["count"] for r in groups.collect()) == [30, 31]
 
 
-def test_language_model_equals_direct_counts(spark):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_equals_direct_counts(spark, order):
     draw = random.Random(4)
     texts = [(k, " ".join(draw.choices(["A", "b", "c", "d", f"rare{k % 9}"], k=30)), k % 5 > 0) for k in range(60)]
-    texts += [(100, "unseen b unseen", False), (101, "", False), (102, None, True), (102, None, True)]
-    tokens = {(key, text): [*(text or "").lower().split(), None] for key, text, _ in texts}
-    learnt = [tokens[key, text] for key, text, training in texts if training]
-    single = Counter(word for text in learnt for word in text)
-    pairs = Counter(pair for text in learnt for pair in zip([None, *text], text))
-    total = sum(single.values())
-
-    def kept(counts):
-        times = Counter(counts.values())
+    texts += [(100, "unseen b unseen", False), (101, "", False), (102, None, True), (102, None, True), (None, "b A", True)]
+    tokens = {key: [*(text or "").lower().split(), None] for key, text, _ in texts}
+
+    def sequences(text, longest):
+        """Each word after up to ``longest`` - 1 others; an end mark stands before the first."""
+        marked = [None, *text]
+        return [tuple(marked[max(0, at - longest + 1) : at + 1]) for at in range(1, len(marked))]
+
+    counts = [Counter(own for key, _, training in texts if training for own in sequences(tokens[key], length) if len(own) == length)
+              for length in range(1, order + 1)]
+    total = sum(counts[0].values())
+    kept = {}
+    for level in counts:
+        times = Counter(level.values())
         share = katz.discounts(np.array([times[r] for r in range(1, 7)]))
-        return {key: n - katz.LOSS if n > katz.RELIABLE else n * share[n] for key, n in counts.items()}
-
-    words_kept = {word: n / total for word, n in kept(single).items()}
-    unknown, after = 1 - sum(words_kept.values()), {pair: n / single[pair[0]] for pair, n in kept(pairs).items()}
-
-    def chance(context, word):
-        if (context, word) in after:
-            return after[context, word]
-        seen = [other for first, other in after if first == context]
-        left = 1 - sum(after[context, other] for other in seen)
-        weight = left / (1 - sum(words_kept[other] for other in seen)) if seen else 1
-        return weight * words_kept.get(word, unknown)
-
-    for context in single:
-        assert sum(chance(context, word) for word in [*single, "unseen"]) == pytest.approx(1)
+        for own, n in level.items():
+            context = counts[len(own) - 2][own[:-1]] if len(own) > 1 else total
+            kept[own] = (n - katz.LOSS if n > katz.RELIABLE else n * share[n]) / context
+    unknown = 1 - sum(kept[word] for word in counts[0])
+    followers = {}
+    for own in kept:
+        followers.setdefault(own[:-1], []).append(own)
+
+    @functools.cache
+    def chance(own):
+        if own in kept:
+            return kept[own]
+        if len(own) == 1:
+            return unknown
+        seen = followers.get(own[:-1], [])
+        weight = (1 - sum(map(kept.get, seen))) / (1 - sum(chance(each[1:]) for each in seen)) if seen else 1
+        return weight * chance(own[1:])
+
+    for context in followers:
+        assert sum(chance((*context, *word)) for word in [*counts[0], ("unseen",)]) == pytest.approx(1)
     documents = spark.createDataFrame(texts, "doc_id long, text string, training boolean")
-    found = katz.score(documents).collect()
-    assert len(found) == len(texts)
+    found = katz.score(documents, order).collect()
+    assert sorted(str(row.doc_id) for row in found) == sorted(str(key) for key, _, _ in texts)
     for row in found:
-        own = next(value for (key, _), value in tokens.items() if key == row.doc_id)
-        assert row.score == pytest.approx(sum(math.log10(chance(*pair)) for pair in zip([None, *own], own)))
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in single for w in own), total)
+        own = tokens[row.doc_id]
+        assert row.score == pytest.approx(sum(math.log10(chance(each)) for each in sequences(own, order)))
+        plain = [math.log10((counts[0][word,] + 0.1) / (total + 0.1 * (len(counts[0]) + 1))) for word in own]
+        assert row.base_score == pytest.approx(sum(plain))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum((w,) in counts[0] for w in own), total)
 
 
 def test_credentials_and_their_owners(spark):

@@ -1,9 +1,9 @@
-"""Scores texts with a word-pair model that backs off to single words (Katz).
+"""Scores texts with a word model of any order that backs off to shorter contexts (Katz).
 
 Counts are discounted by the Good-Turing estimate; what that frees in a context goes to
-the words never seen after it, in proportion to their own probability. Counts are merged
-by hash ranges and stored as tables partitioned by order; the backoff weights are stored
-with one row per context.
+the words never seen after it, in proportion to their probability in the context less its
+first word, and so on down to single words. Counts are merged by hash ranges and stored as
+tables partitioned by order; the backoff weights are stored with one row per context.
 """
 
 from __future__ import annotations
@@ -66,27 +66,48 @@ def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return keys, places, sizes, np.repeat(np.array(row["flags"], bool), sizes)
 
 
-def _pairs(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's context, and its pair of context and word as a hash."""
-    end = int(np.searchsorted(keys, END))
-    contexts = np.concatenate(([end], places[:-1])) if len(places) else places
-    return contexts, tb.mix(keys[contexts] * np.uint64(0x9E3779B97F4A7C15) + keys[places])
+class Grams(NamedTuple):
+    """A block's word sequences of one length: their sorted distinct hashes, and for each
+    token the place of the sequence that ends there (-1: its text has too few words before
+    it) and the place of that sequence's context among the sequences one word shorter."""
 
+    keys: np.ndarray
+    at: np.ndarray
+    context: np.ndarray
 
-def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Sends a block's distinct words and pairs, with their counts in its training texts."""
+
+def _sequences(keys: np.ndarray, places: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[Grams]:
+    """Sequences of 1 to ``order`` words. The end mark stands before a text's first word."""
+    yield (last := Grams(keys, places, np.full(len(places), -1)))
+    before = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    for length in range(2, order + 1):
+        # the token before a text's first word is the end mark of the text before it
+        context = np.concatenate((np.searchsorted(keys, [END]), last.at[:-1])) if len(places) else places
+        context = np.where(before >= length - 2, context, -1)
+        whole = np.flatnonzero(context >= 0)
+        hashes = tb.mix(last.keys[context[whole]] * np.uint64(0x9E3779B97F4A7C15) + keys[places[whole]])
+        found, own = np.unique(hashes, return_inverse=True)
+        at = np.full(len(places), -1)
+        at[whole] = own
+        yield (last := Grams(found, at, context))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], buckets: int, order: int) -> Iterator[pa.RecordBatch]:
+    """Sends a block's distinct sequences, with their counts in its training texts, to the
+    buckets that they fall into."""
     for batch in batches:
         for row in batch.to_pylist():
-            keys, places, _, training = _tokens(row)
-            pairs, at = np.unique(_pairs(keys, places)[1], return_inverse=True)
-            for level, found, token_at in ((1, keys, places), (2, pairs, at)):
-                counts = np.bincount(token_at[training], minlength=len(found)).astype(np.uint64)
-                ends = blocks.bucket_ends(found, buckets)
-                spans = list(zip(ends[:-1], ends[1:], strict=True))
+            keys, places, sizes, training = _tokens(row)
+            for level, grams in enumerate(_sequences(keys, places, sizes, order), 1):
+                counted = grams.at[training & (grams.at >= 0)]
+                counts = np.bincount(counted, minlength=len(grams.keys)).astype(np.uint64)
+                ends = blocks.bucket_ends(grams.keys, buckets)
+                own = np.flatnonzero(np.diff(ends))
+                spans = list(zip(ends[own].tolist(), ends[own + 1].tolist(), strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([level] * buckets, pa.int32()), pa.array(range(buckets), pa.int32()),
-                     pa.array([row["block"]] * buckets, pa.int64()),
-                     pa.array([blocks.pack_sorted(found[a:b]) for a, b in spans], pa.binary()),
+                    [pa.array([level] * len(own), pa.int32()), pa.array(own, pa.int32()),
+                     pa.array([row["block"]] * len(own), pa.int64()),
+                     pa.array([blocks.pack_sorted(grams.keys[a:b]) for a, b in spans], pa.binary()),
                      pa.array([blocks.pack(counts[a:b]) for a, b in spans], pa.binary())],
                     ["level", "bucket", "block", "keys", "counts"],
                 )
@@ -137,40 +158,53 @@ def word_probability(counts: np.ndarray, words: Level) -> np.ndarray:
     return np.where(counts > 0, words.discounted(counts) / max(words.tokens, 1), 0.0)
 
 
-def _score(block: pa.Table, answers: pa.Table, words: Level, pairs: Level, unknown: float) -> pa.Table:
+def _score(block: pa.Table, answers: pa.Table, levels: list[Level], unknown: float) -> pa.Table:
     row = block.to_pylist()[0]
-    keys, places, sizes, training = _tokens(row)
-    answered = {1: [np.zeros(0, np.uint64)], 2: [np.zeros(0, np.uint64)]}
+    keys, places, sizes, _ = _tokens(row)
+    answered: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in levels]
     for part in sorted(answers.select(["level", "bucket", "counts"]).to_pylist(), key=lambda part: part["bucket"]):
-        answered[part["level"]].append(blocks.unpack(part["counts"], np.uint64))
-    counts = (np.concatenate(answered[1]) >> np.uint64(1)).astype(np.int64)
-    pair_answers = np.concatenate(answered[2])
-    contexts, hashes = _pairs(keys, places)
-    _, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-    pair_counts, speaks = (pair_answers >> np.uint64(1)).astype(np.int64), (pair_answers & np.uint64(1)) > 0
-
-    lower = word_probability(counts, words)
-    lower[counts == 0] = unknown
-    chance = pairs.discounted(pair_counts) / np.maximum(counts[contexts[first]], 1)
-    # what the pairs seen after each context take, and would take as single words
-    told = speaks & (pair_counts > 0)
-    own = contexts[first[told]]
-    taken = np.bincount(own, chance[told], len(keys))
-    taken_lower = np.bincount(own, lower[places[first[told]]], len(keys))
-    named = np.flatnonzero(np.bincount(own, minlength=len(keys)))
-
-    seen = pair_counts[at] > 0
-    logs = np.log10(np.where(seen, chance[at], lower[places]))
-    base = np.log10((counts + ADDED) / (words.tokens + ADDED * (words.types + 1)))[places]
+        answered[part["level"] - 1].append(blocks.unpack(part["counts"], np.uint64))
+
     text = np.repeat(np.arange(len(sizes)), sizes)
-    back = np.flatnonzero(~seen & (counts[contexts] > 0))
+    sums, backed = [], []
+    for level, grams, parts in zip(levels, _sequences(keys, places, sizes, len(levels)), answered, strict=True):
+        answer = np.concatenate(parts)
+        counts = (answer >> np.uint64(1)).astype(np.int64)
+        if level is levels[0]:
+            chance = word_probability(counts, level)
+            chance[counts == 0] = unknown
+            logs = np.log10(chance)[places]
+            base = np.log10((counts + ADDED) / (level.tokens + ADDED * (level.types + 1)))[places]
+            known = counts[places] > 0
+        else:
+            whole = np.flatnonzero(grams.at >= 0)
+            first = np.zeros(len(grams.keys), np.int64)
+            first[grams.at[whole]] = whole
+            context = grams.context[first]
+            chance = level.discounted(counts) / np.maximum(shorter_counts[context], 1)
+            # what the words seen after each context take, and would take one word shorter
+            told = np.flatnonzero(((answer & np.uint64(1)) > 0) & (counts > 0))
+            own = context[told]
+            named = np.flatnonzero(np.bincount(own, minlength=len(shorter.keys)))
+            taken = np.bincount(own, chance[told], len(shorter.keys))[named]
+            lower = np.bincount(own, shorter_chance[shorter.at[first[told]]], len(shorter.keys))[named]
+            sums.append((shorter.keys[named].view(np.int64), taken, lower))
+            # a sequence that was seen decides; otherwise the shorter one does, by its context's weight
+            seen = counts[grams.at[whole]] > 0
+            logs[whole[seen]] = np.log10(chance[grams.at[whole[seen]]])
+            decided = np.zeros(len(places), bool)
+            decided[whole[seen]] = True
+            back = whole[~seen & (shorter_counts[grams.context[whole]] > 0)]
+            backed = [(at[~decided[at]], contexts[~decided[at]]) for at, contexts in backed]
+            backed.append((back, shorter.keys[grams.context[back]].view(np.int64)))
+        shorter, shorter_counts, shorter_chance = grams, counts, chance
     backoffs: list[dict[int, int]] = [{} for _ in sizes]
-    signed = keys.view(np.int64)
-    for place, context in zip(text[back].tolist(), signed[contexts[back]].tolist(), strict=True):
-        backoffs[place][context] = backoffs[place].get(context, 0) + 1
+    for at, contexts in backed:
+        for place, context in zip(text[at].tolist(), contexts.tolist(), strict=True):
+            backoffs[place][context] = backoffs[place].get(context, 0) + 1
     columns = [
         row["doc_ids"], [not flag for flag in row["flags"]], sizes.tolist(),
-        tb.row_sums(counts[places] > 0, text, len(sizes)).tolist(),
+        tb.row_sums(known, text, len(sizes)).tolist(),
         np.bincount(text, base, len(sizes)).tolist(), np.bincount(text, logs, len(sizes)).tolist(),
         [list(own.items()) for own in backoffs],
     ]
@@ -180,17 +214,19 @@ def _score(block: pa.Table, answers: pa.Table, words: Level, pairs: Level, unkno
         [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)],
         fields=[pa.field(name, kind) for name, kind in zip(names, kinds, strict=True)],
     )
-    lists = [pa.array(signed[named]), pa.array(taken[named], pa.float64()), pa.array(taken_lower[named], pa.float64()),
-             texts]
+    told_sums = [np.concatenate([np.zeros(0, kind), *(own[k] for own in sums)]) for k, kind in enumerate((np.int64, float, float))]
+    lists = [*map(pa.array, told_sums), texts]
     return pa.table({
         name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         for name, values in zip(("contexts", "taken", "lower", "texts"), lists, strict=True)
     })
 
 
-def score(documents: DataFrame) -> DataFrame:
+def score(documents: DataFrame, order: int = 2) -> DataFrame:
     """log10 probabilities of all texts, learnt from those whose ``training`` is true.
 
+    A word's probability depends on the ``order`` - 1 words before it. Each further word
+    adds about as much temporary storage as the text itself takes, or more.
     ``documents`` has doc_id, text and training (null: false). A text is its words in lower
     case and an end mark; a null text, the end mark alone. For every context, the
     probabilities of all known words and of one unknown word add up to 1. Repeated rows and
@@ -199,22 +235,23 @@ def score(documents: DataFrame) -> DataFrame:
     flagged = documents.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("flag"))
     table = frames.store(blocks.build(flagged, _read), "model-blocks")
     keys = table.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
-    # there are several times as many pairs as words
-    buckets = blocks.bucket_count(6 * keys)
-    asked = table.drop("words").mapInArrow(partial(_ask, buckets=buckets), ASKED)
+    # a block has several times as many sequences of each greater length as words
+    buckets = blocks.bucket_count(6 * max(order - 1, 1) * keys)
+    asked = table.drop("words").mapInArrow(partial(_ask, buckets=buckets, order=order), ASKED)
     counted = frames.store(
         asked.groupBy("level", "bucket").applyInArrow(_count, COUNTED), "ngrams", partition_by="level"
     )
     sums = [F.coalesce(F.sum(F.col("sums")[k]), F.lit(0)) for k in range(RELIABLE + 3)]
     found = {row[0]: row[1:] for row in counted.where("block is null").groupBy("level").agg(*sums).collect()}
-    words, pairs = (
+    levels = [
         Level(own[0], own[1], discounts(np.array(own[2:])))
-        for own in (found.get(level, (0,) * (RELIABLE + 3)) for level in (1, 2))
-    )
+        for own in (found.get(level, (0,) * (RELIABLE + 3)) for level in range(1, order + 1))
+    ]
+    words = levels[0]
     unknown = _left(counted, words)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(block, answers, words, pairs, unknown)
+        return _score(block, answers, levels, unknown)
 
     answers = counted.where("block is not null").select("block", "level", "bucket", "counts")
     scored = frames.store(
