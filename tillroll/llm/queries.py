@@ -99,8 +99,8 @@ def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each text is by a model of three words; a tenth of the texts is held out of training."""
+    """How likely each text is by a word-pair model; a tenth of the texts is held out of training."""
     rows = _table(spark, folder, "documents").select(
         "doc_id", "text", (labelled.fold("doc_id", 10) != 0).alias("training")
     )
-    return katz.score(rows, order=3)
+    return katz.score(rows, order=2)
