@@ -1,26 +1,16 @@
 """Structured Streaming loads over small, hand-made delivered files: each
 item kept once from its first line, late files updating days already
-reported, rule-breaking lines set aside, and restarts that neither lose
-nor repeat a file."""
+reported, and restarts that neither lose nor repeat a file."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import time
 from decimal import Decimal
 
 from small_rows import extract, line
 from tillroll.session import scratch_path
-from tillroll.streaming.ingest import (
-    FirstLineStore,
-    has_sale_day,
-    run_to_end,
-    start_line_stream,
-    stream_daily_result,
-    stream_ingest_result,
-    warehouse_line_rules,
-)
+from tillroll.streaming.ingest import daily_sales, has_sale_day, loaded_lines, run_to_end, start_line_stream
 
 
 def _deliver(spark, folder: str, name: str, rows, when: dt.datetime) -> None:
@@ -49,51 +39,67 @@ def _day1_and_day2(spark, landing):
     ], t2)
 
 
-def test_stream_keeps_first_valid_line_and_sets_aside_breaking_ones(spark):
+def _load(spark, root, **options):
+    """Runs the stream over what has landed, one file per batch; returns the folder of lines."""
+    target = os.path.join(root, "lines")
+    run_to_end(start_line_stream(spark, os.path.join(root, "landing"), target, os.path.join(root, "checkpoint"),
+                                 files_per_trigger=1, **options))
+    return target
+
+
+def test_stream_keeps_the_first_valid_line(spark):
     root = scratch_path(spark, "stream-test")
-    landing, store = os.path.join(root, "landing"), os.path.join(root, "store")
-    _day1_and_day2(spark, landing)
-    q = start_line_stream(spark, landing, store, os.path.join(root, "ckpt"),
-                          accept=warehouse_line_rules, files_per_trigger=1)
-    run_to_end(q)
-    got = {r["item_id"]: r for r in stream_ingest_result(spark, store).collect()}
+    _day1_and_day2(spark, os.path.join(root, "landing"))
+    target = _load(spark, root)
+    got = {r["item_id"]: r for r in loaded_lines(spark, target).collect()}
     assert sorted(got) == [1, 2, 3]
     assert got[1]["quantity"] == 2 and got[1]["source_file"] == "lines_20240301_000.csv"
     assert got[2]["quantity"] == 1 and got[2]["source_file"] == "lines_20240302_000.csv"
-    set_aside = FirstLineStore(spark, store).read("set_aside", spark.createDataFrame(
-        [], "source_file string, line_no bigint, item_id bigint, sale_day date").schema)
-    assert [(r["item_id"], r["line_no"]) for r in set_aside.collect()] == [(2, 2)]
+    # the redelivery of item 1 was not appended
+    assert spark.read.parquet(target).count() == 3
 
 
-def test_late_file_updates_a_reported_day_and_restart_repeats_nothing(spark):
+def test_late_files_update_reported_days_and_restarts_repeat_nothing(spark):
     root = scratch_path(spark, "stream-daily-test")
-    landing, store, ckpt = (os.path.join(root, x) for x in ("landing", "store", "ckpt"))
+    landing = os.path.join(root, "landing")
     _day1_and_day2(spark, landing)
-    run_to_end(start_line_stream(spark, landing, store, ckpt, accept=has_sale_day, keep_daily=True,
-                                 files_per_trigger=1))
-    days = {r["sale_day"]: r for r in stream_daily_result(spark, store).collect()}
-    first = days[dt.date(2024, 3, 1)]
+    target = _load(spark, root, accept=has_sale_day())
+    first = {r["sale_day"]: r for r in daily_sales(spark, target).collect()}[dt.date(2024, 3, 1)]
     # Items 1 (q 2), 2 (q 0, first line counts) and the late item 3 (q 3).
     assert (first["sales"], first["items"], first["units"]) == (2, 3, 5)
     assert first["net_amount"] == Decimal("2") * Decimal("31.00") + Decimal("30.00")
-    # A restarted stream over the same checkpoint repeats no file.
-    time.sleep(0.1)
-    run_to_end(start_line_stream(spark, landing, store, ckpt, accept=has_sale_day, keep_daily=True,
-                                 files_per_trigger=1))
-    again = {r["sale_day"]: r for r in stream_daily_result(spark, store).collect()}
-    assert again == days
-    assert len(FirstLineStore(spark, store).committed()) == 2
+    stored = spark.read.parquet(target).count()
+    _load(spark, root, accept=has_sale_day())
+    assert spark.read.parquet(target).count() == stored
+    # a restarted stream still knows the items of the files read before it stopped
+    later = dt.datetime(2024, 3, 4, 2)
+    _deliver(spark, landing, "f3", [
+        line(source_file="lines_20240303_000.csv", loaded_at=later, line_no=1, item_id=1, sale_id=1, quantity=9),
+        line(source_file="lines_20240303_000.csv", loaded_at=later, line_no=2, item_id=4, sale_id=3, quantity=1),
+    ], later)
+    _load(spark, root, accept=has_sale_day())
+    assert spark.read.parquet(target).count() == stored + 1
+    assert [(r["sales"], r["items"], r["units"]) for r in daily_sales(spark, target).collect()] == [(3, 4, 6)]
 
 
 def test_a_day_that_loses_its_only_item_leaves_the_result(spark):
     root = scratch_path(spark, "stream-moved-test")
-    landing, store = os.path.join(root, "landing"), os.path.join(root, "store")
     early, late = dt.datetime(2024, 3, 2, 2), dt.datetime(2024, 3, 3, 2)
     # the later file is delivered first; the earlier one then moves the item to the day before
+    landing = os.path.join(root, "landing")
     _deliver(spark, landing, "f2", [line(source_file="lines_20240302_000.csv", loaded_at=late,
                                          sale_date="2024-03-02")], early)
     _deliver(spark, landing, "f1", [line(loaded_at=early)], late)
-    run_to_end(start_line_stream(spark, landing, store, os.path.join(root, "ckpt"), accept=has_sale_day,
-                                 keep_daily=True, files_per_trigger=1))
-    assert [(r["sale_day"], r["items"]) for r in stream_daily_result(spark, store).collect()] == [
-        (dt.date(2024, 3, 1), 1)]
+    target = _load(spark, root, accept=has_sale_day())
+    assert [(r["sale_day"], r["items"]) for r in daily_sales(spark, target).collect()] == [(dt.date(2024, 3, 1), 1)]
+
+
+def test_a_batch_written_twice_changes_nothing(spark):
+    root = scratch_path(spark, "stream-repeat-test")
+    _day1_and_day2(spark, os.path.join(root, "landing"))
+    target = _load(spark, root)
+    before = sorted(loaded_lines(spark, target).collect())
+    # as after a stop between a batch's write and its commit
+    again = spark.createDataFrame(spark.read.parquet(target).collect(), spark.read.parquet(target).schema)
+    again.write.mode("append").parquet(target)
+    assert sorted(loaded_lines(spark, target).collect()) == before

@@ -1,31 +1,19 @@
 """Structured Streaming loads of delivered extract files.
 
-Delivered files land in a folder; a file stream reads them in arrival
-order, a few files per micro-batch, and ``foreachBatch`` merges each batch
-into stored tables:
-
-- the *first lines* table keeps, per item_id, its first accepted line in
-  file order (loaded_at, source_file, line_no). A batch appends only lines
-  of items not stored yet, or lines that come earlier in file order than
-  the stored one (possible only when files arrive out of order); readers
-  take the earliest line per item, so the result never depends on how the
-  files were split into batches;
-- the *daily* table keeps per-sale-day counts current: each batch
-  re-aggregates just the days its new lines touch (late lines update days
-  already reported; nothing is dropped for lateness).
-
-Each batch writes into its own attempt folder and then a commit record
-keyed by the batch id; a batch id already committed is skipped. Together
-with the stream checkpoint this gives exactly-once files across restarts:
-a restarted stream neither loses nor repeats a file.
+A file stream reads the delivered files, oldest first. Spark's streaming state holds each
+item's first accepted line in file order (loaded_at, source_file, line_no), so a batch
+looks at its own files and at the state of their items, never at the stored lines. A batch
+appends the lines that it made first: those of new items, and of items whose earlier line
+came late. Readers take the earliest stored line of an item. The result therefore does not
+depend on how the files were split into batches, and a batch that is repeated after a stop
+changes nothing.
+
+The state grows with the number of items. For more than the executors' memory holds, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,15 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.measures import item_total
 from tillroll.model import EXTRACT_SCHEMA, ORDER_COLUMNS
 from tillroll.operators.ordering import keep_first
-from tillroll.sources.extract import conform
+from tillroll.sources.extract import conform, file_order
 
 LINE_COLUMNS = (
     "item_id", "sale_id", "product_id", "quantity", "original_price", "discount_applied", "sale_day",
 )
 STORED_COLUMNS = (*LINE_COLUMNS, *ORDER_COLUMNS)
 
-COMMIT_SCHEMA = "batch_id bigint, attempt string, kind string"
-
 
 def warehouse_line_rules() -> Column:
     """A line the warehouse accepts: a sale day, the sale line's required
@@ -62,171 +48,46 @@ def has_sale_day() -> Column:
     return F.col("sale_day").isNotNull()
 
 
-class FirstLineStore:
-    """Per-batch committed tables under ``root`` (first lines, daily
-    counts, set-aside lines)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _path(self, area: str, batch_id: int, attempt: str) -> str:
-        return os.path.join(self.root, area, f"batch={batch_id}", f"attempt={attempt}")
-
-    def committed(self) -> dict[int, str]:
-        """batch id -> committed attempt."""
-        path = os.path.join(self.root, "commits")
-        if not _exists(self.spark, path):
-            return {}
-        rows = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(path, "*", "*")).collect()
-        out: dict[int, str] = {}
-        for r in sorted(rows, key=lambda r: r["batch_id"]):
-            out.setdefault(int(r["batch_id"]), r["attempt"])
-        return out
-
-    def read(self, area: str, schema: T.StructType, commits: dict[int, str] | None = None) -> DataFrame:
-        commits = self.committed() if commits is None else commits
-        paths = [self._path(area, b, a) for b, a in sorted(commits.items())]
-        paths = [p for p in paths if _exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def write(self, area: str, batch_id: int, attempt: str, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(self._path(area, batch_id, attempt))
-
-    def commit(self, batch_id: int, attempt: str) -> None:
-        record = self.spark.createDataFrame([(batch_id, attempt, "batch")], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(
-            os.path.join(self.root, "commits", f"batch={batch_id}", f"attempt={attempt}")
-        )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-FIRST_LINES_SCHEMA = T.StructType(
-    [f for f in EXTRACT_SCHEMA.fields if f.name in STORED_COLUMNS and f.name != "sale_date"]
-    + [T.StructField("sale_day", T.DateType())]
-)
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("sale_day", T.DateType()),
-        T.StructField("sales", T.LongType()),
-        T.StructField("items", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("net_amount", T.DecimalType(32, 2)),
-    ]
-)
-
-
-def first_lines(store: FirstLineStore, commits: dict[int, str] | None = None) -> DataFrame:
-    """The stored first line of every item (earliest in file order)."""
-    stored = store.read("first_lines", FIRST_LINES_SCHEMA, commits)
-    order = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    return keep_first(stored, ["item_id"], [order], [c for c in FIRST_LINES_SCHEMA.fieldNames() if c != "item_id"])
-
-
-def daily_totals(lines: DataFrame) -> DataFrame:
-    """Per sale day: distinct sales, items, units and net amount."""
-    q, p, d = F.col("quantity"), F.col("original_price"), F.col("discount_applied")
-    net = F.when(q.isNotNull() & p.isNotNull() & d.isNotNull(), item_total(q, p, d))
-    return lines.groupBy("sale_day").agg(
-        F.count_distinct("sale_id").alias("sales"),
-        F.count(F.lit(1)).alias("items"),
-        F.sum(q).cast("bigint").alias("units"),
-        F.sum(net).cast(T.DecimalType(32, 2)).alias("net_amount"),
-    )
-
-
-def daily_view(store: FirstLineStore) -> DataFrame:
-    """The latest committed counts of every sale day that still has items."""
-    rows = store.read("daily", T.StructType(DAILY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]))
-    latest = keep_first(rows, ["sale_day"], [F.struct(-F.col("batch_id"))], DAILY_SCHEMA.fieldNames()[1:])
-    return latest.where("items > 0")
-
-
-def make_batch_writer(
-    store: FirstLineStore, accept: Callable[[], Column], keep_daily: bool
-) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch function: merge one micro-batch of delivered lines."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        commits = store.committed()
-        if batch_id in commits:
-            return  # already merged before a restart
-        attempt = uuid.uuid4().hex[:12]
-        lines = conform(batch)
-        ok = lines.where(accept())
-        set_aside = lines.where(~accept() | accept().isNull())
-        candidates = keep_first(
-            ok, ["item_id"], [F.struct(*[F.col(c) for c in ORDER_COLUMNS])],
-            [c for c in FIRST_LINES_SCHEMA.fieldNames() if c != "item_id"],
-        ).select(*FIRST_LINES_SCHEMA.fieldNames())
-        stored = first_lines(store, commits)
-        earlier = stored.select(
-            "item_id", F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("_stored_order")
-        )
-        new = (
-            candidates.join(earlier, "item_id", "left")
-            .where(
-                F.col("_stored_order").isNull()
-                | (F.struct(*[F.col(c) for c in ORDER_COLUMNS]) < F.col("_stored_order"))
-            )
-            .drop("_stored_order")
-            .checkpoint(eager=True)
-        )
-        store.write("first_lines", batch_id, attempt, new)
-        store.write(
-            "set_aside", batch_id, attempt,
-            set_aside.select("source_file", "line_no", "item_id", "sale_day"),
-        )
-        if keep_daily:
-            touched = new.select("sale_day").distinct()
-            displaced = stored.join(new.select("item_id"), "item_id", "left_semi").select("sale_day")
-            days = touched.unionByName(displaced).distinct()
-            with_new = {**commits, batch_id: attempt}
-            current = first_lines(store, with_new).join(days, "sale_day", "left_semi")
-            # a day whose items all moved to other days keeps a row without counts
-            totals = days.join(daily_totals(current), "sale_day", "left")
-            store.write("daily", batch_id, attempt, totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        store.commit(batch_id, attempt)
-
-    return process
+def new_first_lines(lines: DataFrame) -> DataFrame:
+    """Of a stream of lines, those that become their item's first line in the current batch."""
+    batch_time = F.current_timestamp()  # the same for all rows of a batch, also when it is repeated
+    kept = F.struct(*(name for name in STORED_COLUMNS if name != "item_id"), "added_at")
+    dated = lines.withColumn("added_at", batch_time)
+    first = dated.groupBy("item_id").agg(F.min_by(kept, file_order()).alias("line"))
+    return first.where(F.col("line.added_at") == batch_time).select("item_id", "line.*").select(*STORED_COLUMNS)
 
 
 def start_line_stream(
     spark: SparkSession,
     landing_dir: str,
-    store_root: str,
+    target: str,
     checkpoint_location: str,
-    accept: Callable[[], Column] = warehouse_line_rules,
-    keep_daily: bool = False,
+    accept: Column | None = None,
     files_per_trigger: int = 8,
     available_now: bool = True,
-    source_schema: T.StructType = EXTRACT_SCHEMA,
 ) -> StreamingQuery:
-    """Start the file stream over ``landing_dir`` (Parquet files of
-    delivered lines, oldest first) merging into ``store_root``."""
-    store = FirstLineStore(spark, store_root)
-    stream = (
-        spark.readStream.schema(source_schema)
+    """Loads the lines of the Parquet files in ``landing_dir`` that ``accept`` holds for (by
+    default, ``warehouse_line_rules``) into Parquet files in ``target``.
+
+    ``target`` belongs to this stream. With ``available_now`` the stream ends once all
+    delivered files are read; started again with the same checkpoint, it reads the new ones.
+    """
+    delivered = (
+        spark.readStream.schema(EXTRACT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
-    writer = (
-        stream.writeStream.foreachBatch(make_batch_writer(store, accept, keep_daily))
-        .option("checkpointLocation", checkpoint_location)
-        .queryName(f"tillroll_lines_{uuid.uuid4().hex[:8]}")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    lines = conform(delivered).where(warehouse_line_rules() if accept is None else accept)
+    rows = new_first_lines(lines)
+    # so that the target can be read before anything is delivered
+    spark.createDataFrame([], rows.schema).write.mode("append").parquet(target)
+
+    def append(batch: DataFrame, _: int) -> None:
+        batch.write.mode("append").parquet(target)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_location)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -236,12 +97,24 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def stream_ingest_result(spark: SparkSession, store_root: str) -> DataFrame:
-    """Loaded sale lines: one row per item with the kept line."""
-    firsts = first_lines(FirstLineStore(spark, store_root))
-    return firsts.select(*LINE_COLUMNS, "source_file")
+def loaded_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Loaded sale lines: one row per item with the kept line and its file."""
+    stored = spark.read.parquet(target)
+    return keep_first(stored, ["item_id"], [file_order()], [*LINE_COLUMNS[1:], "source_file"])
+
+
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Per sale day: distinct sales, items, units and net amount."""
+    q, p, d = F.col("quantity"), F.col("original_price"), F.col("discount_applied")
+    net = F.when(q.isNotNull() & p.isNotNull() & d.isNotNull(), item_total(q, p, d))
+    return lines.groupBy("sale_day").agg(
+        F.count_distinct("sale_id").alias("sales"),
+        F.count(F.lit(1)).alias("items"),
+        F.sum(q).cast("bigint").alias("units"),
+        F.sum(net).cast(T.DecimalType(32, 2)).alias("net_amount"),
+    )
 
 
-def stream_daily_result(spark: SparkSession, store_root: str) -> DataFrame:
-    """Current daily counts."""
-    return daily_view(FirstLineStore(spark, store_root))
+def daily_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The counts of every sale day by the lines loaded so far, late ones included."""
+    return daily_totals(loaded_lines(spark, target))
