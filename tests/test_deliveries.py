@@ -16,7 +16,7 @@ from small_rows import customers, extract, labels, line, products
 from tables import data_dir
 from tillroll.operators import audit
 from tillroll.operators.merge import initial_state
-from tillroll.plans import deliveries, jobs, live_views, loads, star, warehouse_reports
+from tillroll.plans import corrections, deliveries, jobs, live_views, loads, star, warehouse_reports
 from tillroll.plans import labels as upkeep
 from tillroll.plans import warehouse as wh
 from tillroll.session import scratch_path
@@ -127,6 +127,25 @@ def test_merged_labels_are_gone_and_merging_again_removes_nothing(spark):
     assert upkeep.merge_labels(store).count() == 0 and len(store.commits()) == commits
 
 
+def test_corrections_reach_stored_lines_once(spark):
+    store = new_store(spark, "corrections")
+    first = [landed(2, 1, item_id=1, quantity=2), landed(2, 2, item_id=2, quantity=1)]
+    corrected = [landed(3, 1, item_id=1, quantity=3), landed(3, 2, item_id=9, quantity=7, sale_date="2024-03-05")]
+    lines = wh.extract_lines(spark, extract(spark, first + corrected))
+    loads.ingest_day(store, lines, dt.date(2024, 3, 1))
+    days = spark.createDataFrame([(dt.date(2024, 3, 1), "loaded"), (dt.date(2024, 3, 5), "rejected")], "sale_day date, status string")
+    found = corrections.apply_corrections(store, lines, days).collect()
+    assert [(r.item_id, r.old_quantity, r.new_quantity, r.new_amount - r.old_amount) for r in found] == [(1, 2, 3, 31)]
+
+    def quantities():
+        return {r.item_id: r.quantity for r in store.read_table("sale_items").collect()}
+
+    assert quantities() == {1: 3, 2: 1}
+    assert corrections.apply_corrections(store, lines, days).isEmpty()
+    loads.ingest_day(store, lines, dt.date(2024, 3, 1))
+    assert quantities() == {1: 3, 2: 1}
+
+
 def test_quarantine_of_a_day_is_reported_once(spark):
     store, lines = new_store(spark, "quarantine"), wh.extract_lines(spark, extract(spark, LATE))
     first = loads.ingest_day_quarantine(store, lines, dt.date(2024, 3, 1)).collect()

@@ -33,6 +33,8 @@ CASES = {
     "reconcile_build": W.RECONCILE_BUILD_SQL,
     "products_bought_together": W.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "merge_labels": W.MERGE_LABELS_SQL,
+    "misattributed_revenue": W.MISATTRIBUTED_REVENUE_SQL,
+    "apply_corrections": W.APPLY_CORRECTIONS_SQL,
     "catch_up_load": W.CATCH_UP_LOAD_SQL,
 }
 

@@ -21,7 +21,7 @@ from tillroll.operators import audit, profile
 from tillroll.operators.normalize import changed_by_split, split_3nf
 from tillroll.operators.merge import WarehouseState
 from tillroll.operators.ordering import partitions_for, with_position
-from tillroll.plans import checks, deliveries, labels, loads, star
+from tillroll.plans import checks, corrections, deliveries, labels, loads, star
 from tillroll.plans import warehouse as wh
 from tillroll.plans import warehouse_reports
 from tillroll.session import file_marks, scratch_path
@@ -328,6 +328,12 @@ def reconcile_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse_reports.reconcile(lines(spark, sf_dir), loads.day_reports(built_store(spark, sf_dir)))
 
 
+def misattributed_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue booked under other labels than it was delivered with."""
+    days = loads.day_reports(built_store(spark, sf_dir))
+    return warehouse_reports.misattributed_revenue(star_schema(spark, sf_dir), lines(spark, sf_dir), days)
+
+
 def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of products that share sales, to place and promote them together."""
     return warehouse_reports.bought_together(star_schema(spark, sf_dir))
@@ -434,6 +440,12 @@ def merge_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labels.merge_labels(built_copy(spark, sf_dir, "merge-labels"))
 
 
+def apply_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring corrected redeliveries into the built warehouse's sale lines, in a copy of it."""
+    days = loads.day_reports(built_store(spark, sf_dir))
+    return corrections.apply_corrections(built_copy(spark, sf_dir, "corrections"), lines(spark, sf_dir), days)
+
+
 def restart_interrupted_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a full build after its first chunk and abandon the next chunk's
     writes before their commit (as a crash would), then run the build

@@ -129,6 +129,29 @@ def reconcile(lines: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+#: Labels that a sale line is delivered with and that the star view takes from stored rows.
+BOOKED_LABELS = ("country", "age_range", "category", "brand", "color", "size", "channel", "channel_campaigns")
+
+
+def misattributed_revenue(sold: DataFrame, lines: DataFrame, days: DataFrame) -> DataFrame:
+    """Revenue that the star view books under another label than its line was delivered with.
+
+    Stored customers, products, sales and channels keep their first labels. ``sold`` are the
+    star view's rows; an item's line is its first one of the first loaded day in ``days``.
+    """
+    loaded = lines.join(F.broadcast(days.where("status = 'loaded'").select("sale_day")), "sale_day", "left_semi")
+    delivered = loaded.groupBy("item_id").agg(F.min_by(F.struct(*BOOKED_LABELS), file_order("sale_day")).alias("delivered"))
+    differing = [
+        F.when(~F.col(name).eqNullSafe(F.col(f"delivered.{name}")), F.struct(
+            F.lit(name).alias("dimension"), F.col(f"delivered.{name}").alias("sold_as"), F.col(name).alias("booked_as")))
+        for name in BOOKED_LABELS
+    ]
+    moved = sold.join(delivered, "item_id").select("item_total", F.inline(F.array_compact(F.array(*differing))))
+    return moved.groupBy("dimension", "sold_as", "booked_as").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("item_total").cast(star.SUM_TYPE).alias("net_revenue")
+    )
+
+
 #: Products of one sale that one task pairs with all others of the sale.
 BASKET_SLICE = 200
 

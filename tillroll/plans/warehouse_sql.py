@@ -247,6 +247,20 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = WAREHOUSE_CTE + (
     "FROM held a JOIN held b ON a.sale_id = b.sale_id AND a.product_id < b.product_id\n"
     "JOIN single x ON x.product_id = a.product_id JOIN single y ON y.product_id = b.product_id GROUP BY 1, 2"
 )
+_BOOKED = ("country", "age_range", "category", "brand", "color", "size", "channel", "channel_campaigns")
+MISATTRIBUTED_REVENUE_SQL = WAREHOUSE_CTE + "\nUNION ALL ".join(
+    f"SELECT '{name}', d.{name}, s.{name}, count(*), CAST(sum(s.item_total) AS DECIMAL(32,2))\n"
+    f"FROM star s JOIN ifirst d ON d.item_id = s.item_id WHERE s.{name} IS DISTINCT FROM d.{name} GROUP BY d.{name}, s.{name}"
+    for name in _BOOKED
+)
+APPLY_CORRECTIONS_SQL = WAREHOUSE_CTE + (
+    ", latest AS (SELECT * FROM batch QUALIFY row_number() OVER (PARTITION BY item_id\n"
+    "             ORDER BY loaded_at DESC, source_file DESC, line_no DESC) = 1)\n"
+    "SELECT i.item_id, i.sale_id, i.quantity, n.quantity, i.quantity * (i.original_price - i.discount_applied),\n"
+    "       n.quantity * (n.original_price - n.discount_applied), n.source_file\n"
+    "FROM sale_items i JOIN latest n ON n.item_id = i.item_id\n"
+    "WHERE (i.quantity, i.original_price, i.discount_applied) IS DISTINCT FROM (n.quantity, n.original_price, n.discount_applied)"
+)
 _HOLDERS = {"customers": ("age_range", "country"), "products": ("category", "brand", "color", "size"), "sales": ("channel",)}
 MERGE_LABELS_SQL = WAREHOUSE_CTE + (
     ", folded AS (SELECT *, " + _fold("label") + " AS f FROM labels WHERE label IS NOT NULL),\n"

@@ -84,7 +84,7 @@ CUSTOMER_NAMES_SCHEMA = T.StructType(
 )
 
 #: Kinds of commits that hold all rows of their tables, not only new ones.
-SNAPSHOTS = ("seed", "compact", "merge")
+SNAPSHOTS = ("seed", "compact", "merge", "correct")
 
 TABLE_SCHEMAS = (
     {lk.table: _lookup_schema(lk.table) for lk in LOOKUPS}
