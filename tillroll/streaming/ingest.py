@@ -10,6 +10,10 @@ changes nothing.
 
 The state grows with the number of items. For more than the executors' memory holds, set
 ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+
+Each task of a stream with state reports on all parts of the state to the driver, so what a
+batch sends there grows with the square of their number. Batches are therefore bounded by
+their bytes, not by their number of files, and the state has ``STATE_PARTITIONS`` at most.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.measures import item_total
 from tillroll.model import EXTRACT_SCHEMA, ORDER_COLUMNS
@@ -29,6 +33,32 @@ LINE_COLUMNS = (
 )
 STORED_COLUMNS = (*LINE_COLUMNS, *ORDER_COLUMNS)
 
+#: Parts of a stream's state at most; a session with fewer shuffle partitions has as many as those.
+STATE_PARTITIONS = 48
+#: Bytes of delivered files that a batch reads, unless it is bounded by their number.
+BATCH_BYTES = 512 << 20
+
+
+def delivered_files(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of the Parquet files in ``landing_dir``, oldest first, in bounded batches."""
+    files = spark.readStream.schema(EXTRACT_SCHEMA).option("latestFirst", "false")
+    if files_per_trigger:
+        return files.option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+    return files.option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing_dir)
+
+
+def start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Starts a stream whose state has a bounded number of parts.
+
+    A stream takes the session's settings when it starts, so they hold again right after."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, before)
+
 
 def warehouse_line_rules() -> Column:
     """A line the warehouse accepts: a sale day, the sale line's required
@@ -63,7 +93,7 @@ def start_line_stream(
     target: str,
     checkpoint_location: str,
     accept: Column | None = None,
-    files_per_trigger: int = 8,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Loads the lines of the Parquet files in ``landing_dir`` that ``accept`` holds for (by
@@ -72,12 +102,7 @@ def start_line_stream(
     ``target`` belongs to this stream. With ``available_now`` the stream ends once all
     delivered files are read; started again with the same checkpoint, it reads the new ones.
     """
-    delivered = (
-        spark.readStream.schema(EXTRACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+    delivered = delivered_files(spark, landing_dir, files_per_trigger)
     lines = conform(delivered).where(warehouse_line_rules() if accept is None else accept)
     rows = new_first_lines(lines)
     # so that the target can be read before anything is delivered
@@ -87,7 +112,7 @@ def start_line_stream(
         batch.write.mode("append").parquet(target)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_location)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state(spark, writer.trigger(availableNow=True) if available_now else writer)
 
 
 def run_to_end(query: StreamingQuery) -> None:
