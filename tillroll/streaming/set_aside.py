@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.model import EXTRACT_SCHEMA
 from tillroll.sources.extract import conform
+from tillroll.streaming.ingest import delivered_files, start_with_state
 
 REQUIRED = ("sale_id", "product_id", "quantity", "original_price", "discount_applied")
 KEY = ("source_file", "line_no", "column_name")
@@ -33,7 +33,7 @@ def broken_rules(lines: DataFrame) -> DataFrame:
 
 
 def start_set_aside_stream(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint_location: str, files_per_trigger: int = 32
+    spark: SparkSession, landing_dir: str, target: str, checkpoint_location: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Appends the lines set aside from the files in ``landing_dir`` to Parquet files in ``target``.
 
@@ -41,10 +41,9 @@ def start_set_aside_stream(
     again with the same checkpoint, it reads the new ones. The file sink commits each batch
     once, so ``target`` neither lacks nor repeats a line.
     """
-    delivered = spark.readStream.schema(EXTRACT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
-    rows = broken_rules(conform(delivered)).dropDuplicates(list(KEY))
+    rows = broken_rules(conform(delivered_files(spark, landing_dir, files_per_trigger))).dropDuplicates(list(KEY))
     writer = rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint_location)
-    return writer.outputMode("append").trigger(availableNow=True).start()
+    return start_with_state(spark, writer.outputMode("append").trigger(availableNow=True))
 
 
 def set_aside_lines(spark: SparkSession, target: str) -> DataFrame:
