@@ -10,7 +10,10 @@ from decimal import Decimal
 
 from small_rows import extract, line
 from tillroll.session import scratch_path
-from tillroll.streaming.ingest import daily_sales, has_sale_day, loaded_lines, run_to_end, start_line_stream
+from tillroll.streaming.ingest import (
+    STATE_PARTITIONS, daily_sales, has_sale_day, loaded_lines, run_to_end, start_line_stream,
+)
+from tillroll.streaming.set_aside import set_aside_lines, start_set_aside_stream
 
 
 def _deliver(spark, folder: str, name: str, rows, when: dt.datetime) -> None:
@@ -103,3 +106,24 @@ def test_a_batch_written_twice_changes_nothing(spark):
     again = spark.createDataFrame(spark.read.parquet(target).collect(), spark.read.parquet(target).schema)
     again.write.mode("append").parquet(target)
     assert sorted(loaded_lines(spark, target).collect()) == before
+
+
+def test_many_files_and_partitions_make_few_batches_and_bounded_state(spark):
+    root = scratch_path(spark, "stream-batches-test")
+    landing, when = os.path.join(root, "landing"), dt.datetime(2024, 3, 2, 2)
+    for n in range(12):
+        _deliver(spark, landing, f"f{n}", [line(source_file=f"lines_{n:03}.csv", item_id=n, quantity=n)], when)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        loads = [start_line_stream(spark, landing, os.path.join(root, "lines"), os.path.join(root, "c1")),
+                 start_set_aside_stream(spark, landing, os.path.join(root, "aside"), os.path.join(root, "c2"))]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+        for load in loads:
+            run_to_end(load)
+            batches = [p for p in load.recentProgress if p.numInputRows]
+            assert len(batches) == 1 and batches[0].stateOperators[0].numShufflePartitions <= STATE_PARTITIONS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert loaded_lines(spark, os.path.join(root, "lines")).count() == 11
+    assert [r["item_id"] for r in set_aside_lines(spark, os.path.join(root, "aside")).collect()] == [0]
