@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tables import data_dir
 from tillroll.plans import jobs, loads
 from tillroll.plans import warehouse as wh
+from tillroll.session import stage
 
 
 def test_unfinished_attempt_is_invisible(spark):
@@ -106,3 +107,10 @@ def test_quarantined_day_without_good_lines_is_kept(spark):
     good = loads.ingest_day(store, jobs.lines(spark, path).where(F.col("sale_day") == day), day)
     counts = {r["table_name"]: r["rows_after"] for r in good.collect()}
     assert counts["sale_items"] == store.read_table("sale_items").count()
+
+
+def test_a_pass_over_staged_lines_reads_only_its_columns(spark):
+    staged = stage(spark.range(3).selectExpr("id AS item_id", "CAST(id AS STRING) AS email"))
+    plan = staged.select("item_id")._jdf.queryExecution().toString()
+    assert "ReadSchema: struct<item_id:bigint>" in plan
+    assert sorted(r["email"] for r in staged.collect()) == ["0", "1", "2"]

@@ -9,8 +9,8 @@
   that break a rule.
 
 Each load validates first and writes only when the whole batch passes.
-The rows to write are materialised once (checkpointed to the cluster's
-shared folder) and both the writes and the load counts read them from
+The rows to write are materialised once (staged in the cluster's shared
+folder) and both the writes and the load counts read them from
 there, so the merge against the stored state runs once per load.
 """
 
@@ -42,6 +42,7 @@ from tillroll.plans.warehouse import (
     pivot_stats,
     plan_days,
 )
+from tillroll.session import stage
 from tillroll.sources.store import CUSTOMER_NAMES_SCHEMA, WarehouseStore, new_attempt, run_concurrently
 
 QUARANTINE_SCHEMA = (
@@ -82,22 +83,15 @@ def _new_rows_by_table(result: ReplayResult) -> dict[str, DataFrame]:
 
 
 def _materialize(result: ReplayResult) -> ReplayResult:
-    """Checkpoint the new rows so that writing and counting share them."""
+    """Stage the new rows so that writing and counting share them."""
     names = ["new_customers", "new_products", "new_sales", "new_sale_items", "customer_names"]
-    done = dict(zip(names, run_concurrently(lambda n: getattr(result, n).checkpoint(eager=True), names)))
+    done = dict(zip(names, run_concurrently(lambda n: stage(getattr(result, n)), names)))
     names_log = done.pop("customer_names")
     out = result.with_new_rows(**done)
     out.customer_names = names_log
     return out
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise conformed lines once in the shared checkpoint folder, so
-    that the several passes of a load read typed, cleaned rows instead of
-    conforming the raw extract again."""
-    return df.checkpoint(eager=True)
-
-
 def _dates_parse(lines: DataFrame) -> bool:
     """True when no non-null sale_date in the extract fails to parse."""
     bad = lines.where(unparseable_date(F.col("sale_date"), F.col("sale_day")))
@@ -232,8 +226,10 @@ def build_warehouse(
     loaded = set(plan.loaded_days())
     # One row per calendar day, and only days that hold a line not stored yet.
     reported = {r["sale_day"]: r["status"] for r in day_reports(store).select("sale_day", "status").collect()}
-    stored = store.read_table("sale_items").select("item_id")
-    late = {r["sale_day"] for r in lines.join(stored, "item_id", "left_anti").select("sale_day").distinct().collect()}
+    late = set()
+    if "loaded" in reported.values():  # else every loadable day is pending anyway
+        stored = store.read_table("sale_items").select("item_id")
+        late = {r["sale_day"] for r in lines.join(stored, "item_id", "left_anti").select("sale_day").distinct().collect()}
     pending = [d.sale_day for d in plan.days if d.sale_day in loaded
                and (reported.get(d.sale_day) != "loaded" or d.sale_day in late)]
     rejected = [d.sale_day for d in plan.days if d.sale_day not in loaded and d.sale_day not in reported]
@@ -249,7 +245,9 @@ def build_warehouse(
         covered = sorted([*chunk, *beside])
         base = store.next_seq()
         loads = [(base + i, d) for i, d in enumerate(chunk)]
-        chunk_lines = stage(lines.where(F.col("sale_day").isin(*chunk)))
+        chunk_lines = lines.where(F.col("sale_day").isin(*chunk))
+        if len(chunks) > 1:  # a single chunk has nearly all lines, which need no second copy
+            chunk_lines = stage(chunk_lines)
         sub_plan = DayPlan([status_of[d] for d in covered], plan.dates_parse)
 
         def report_of(result, stats, loads=loads, sub_plan=sub_plan):

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.functions.measures import item_total
 from tillroll.model import EXTRACT_SCHEMA, ORDER_COLUMNS
 from tillroll.operators.ordering import keep_first
+from tillroll.session import setting
 from tillroll.sources.extract import conform, file_order
 
 LINE_COLUMNS = (
@@ -52,12 +53,8 @@ def start_with_state(spark: SparkSession, writer: DataStreamWriter) -> Streaming
 
     A stream takes the session's settings when it starts, so they hold again right after."""
     name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(min(int(before), STATE_PARTITIONS)))
-    try:
+    with setting(spark, name, str(min(int(spark.conf.get(name)), STATE_PARTITIONS))):
         return writer.start()
-    finally:
-        spark.conf.set(name, before)
 
 
 def warehouse_line_rules() -> Column:
