@@ -12,6 +12,7 @@ from small_rows import customers, extract, labels, line, products
 from tables import data_dir
 from tillroll.operators import profile
 from tillroll.operators.merge import initial_state, replay, schedule_frame
+from tillroll.operators.rules import batch_violations
 from tillroll.plans import checks, loads, star
 from tillroll.plans import warehouse as wh
 from tillroll.session import scratch_path
@@ -267,3 +268,23 @@ def test_values_that_do_not_fit_are_reported_and_their_lines_do_not_merge(spark,
         ("lines_20240301_000.csv", "4", "original_price", "123456789.00"),
     ]
     assert sorted(r["item_id"] for r in conform(with_fitting_ids(delivered)).collect()) == [3, 4, 5]
+
+
+def test_only_days_with_a_line_at_fault_are_searched_for_first_lines(spark, monkeypatch):
+    searched = []
+
+    def watched(rows, *args):
+        searched.extend(r["sale_day"] for r in rows.select("sale_day").distinct().collect())
+        return batch_violations(rows, *args)
+
+    monkeypatch.setattr(wh, "batch_violations", watched)
+    rows = [
+        line(line_no=1, item_id=1),
+        # only the customer's first line of a day counts, so the second one's gender rejects nothing
+        line(line_no=2, item_id=2, sale_date="2024-03-02"),
+        line(line_no=3, item_id=3, sale_date="2024-03-02", gender="unknown"),
+        line(line_no=4, item_id=4, sale_date="2024-03-03", quantity=0),
+    ]
+    plan = wh.plan_days(wh.extract_lines(spark, extract(spark, rows)))
+    assert [(d.sale_day.day, d.valid) for d in plan.days] == [(1, True), (2, True), (3, False)]
+    assert sorted(day.day for day in searched) == [2, 3]

@@ -18,6 +18,8 @@ rows, so they can be evaluated for every sale day in the same pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,13 +50,17 @@ def _flag(cond: Column, table: str, rule: str, column: str, source: str) -> Colu
     )
 
 
+def any_raised(flags: Sequence[Column]) -> Column:
+    """True when a row breaks one of the rules."""
+    return reduce(or_, (flag.isNotNull() for flag in flags))
+
+
 def _explode_flags(df: DataFrame, keep: Sequence[str], flags: list[Column], key: Column) -> DataFrame:
     """One row per raised flag, with the row key as text."""
-    arr = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return (
-        df.select(*keep, key.cast("string").alias("row_key"), arr.alias("_flags"))
-        .where(F.size("_flags") > 0)
-        .select(*keep, "row_key", F.explode("_flags").alias("_v"))
+        df.where(any_raised(flags))  # most rows break no rule and need no list of flags
+        .select(*keep, key.cast("string").alias("row_key"), F.explode(F.array(*flags)).alias("_v"))
+        .where(F.col("_v").isNotNull())
         .select(*keep, "_v.table_name", "_v.rule", "_v.column_name", "_v.source_column", "row_key")
     )
 
@@ -147,6 +153,20 @@ def lookup_rule_flags(lk_domain: Column) -> list[Column]:
     return flags
 
 
+def own_rule_flags() -> list[Column]:
+    """All batch rules on a line's own values: those on its line, customer, product and labels."""
+    return [
+        *line_rule_flags(),
+        *customer_rule_flags(),
+        *product_rule_flags(),
+        *[_flag(F.col(lk.source).isNull(), lk.table, "not_null", lk.label_column, lk.source) for lk in LOOKUPS],
+        *[_flag(_too_long(F.col(lk.source), lk.max_length), lk.table, "length", lk.label_column, lk.source)
+          for lk in LOOKUPS],
+        _flag(_too_long(F.col("channel_campaigns"), CAMPAIGN_MAX_LENGTH),
+              "channels", "length", "campaign_name", "channel_campaigns"),
+    ]
+
+
 def batch_violations(
     lines: DataFrame, group: Sequence[str] = (), with_source: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:

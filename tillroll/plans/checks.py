@@ -134,25 +134,8 @@ def warehouse_integrity(state: WarehouseState) -> DataFrame:
 
 
 def _broken_rules() -> Column:
-    """The rules that a line breaks by its own values: those on its line,
-    customer, product and label columns."""
-    flags = (
-        R.line_rule_flags()
-        + R.customer_rule_flags()
-        + R.product_rule_flags()
-        + [R._flag(F.col(lk.source).isNull(), lk.table, "not_null", lk.label_column, lk.source) for lk in LOOKUPS]
-        + [
-            R._flag(F.char_length(lk.source) > lk.max_length, lk.table, "length", lk.label_column, lk.source)
-            for lk in LOOKUPS
-        ]
-        + [
-            R._flag(
-                F.char_length("channel_campaigns") > CAMPAIGN_MAX_LENGTH,
-                "channels", "length", "campaign_name", "channel_campaigns",
-            )
-        ]
-    )
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+    """The rules that a line breaks by its own values."""
+    return F.filter(F.array(*R.own_rule_flags()), lambda x: x.isNotNull())
 
 
 def line_violations(lines: DataFrame) -> DataFrame:

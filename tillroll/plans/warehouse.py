@@ -28,7 +28,7 @@ from tillroll.operators.merge import (
     replay,
     schedule_frame,
 )
-from tillroll.operators.rules import batch_violations
+from tillroll.operators.rules import any_raised, batch_violations, own_rule_flags
 from tillroll.session import checkpoint_dir
 from tillroll.sources.extract import conform, read_extract, read_table
 
@@ -60,26 +60,31 @@ def extract_lines(spark: SparkSession, extract: DataFrame) -> DataFrame:
 
 
 def plan_days(lines: DataFrame) -> DayPlan:
-    """Status of every sale day, in one job.
+    """Status of every sale day.
 
     The result is one row per calendar day present, collected to the driver
-    to schedule the loads; its size is bounded by the calendar.
+    to schedule the loads; its size is bounded by the calendar. A proposed row
+    has the values of one line, so only days with a line that breaks a rule by
+    itself can be rejected; the others need no search for first lines.
     """
+    at_fault = any_raised(own_rule_flags())
+    if "unfit" in lines.columns:
+        at_fault |= F.size("unfit") > 0
     per_day = lines.groupBy("sale_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max(unparseable_date(F.col("sale_date"), F.col("sale_day")).cast("int")).alias("bad"),
+        F.max(at_fault.cast("int")).alias("at_fault"),
     )
-    broken = (
-        batch_violations(lines.where(F.col("sale_day").isNotNull()), ["sale_day"])
-        .select("sale_day")
-        .distinct()
-        .withColumn("broken", F.lit(True))
-    )
-    rows = per_day.join(broken, "sale_day", "left").collect()
+    rows = per_day.collect()
+    suspect = [r["sale_day"] for r in rows if r["at_fault"] and r["sale_day"] is not None]
+    broken = set()
+    if suspect:
+        found = batch_violations(lines.where(F.col("sale_day").isin(*suspect)), ["sale_day"])
+        broken = {r["sale_day"] for r in found.select("sale_day").distinct().collect()}
     dates_parse = not any(r["bad"] for r in rows)
     days = sorted(
         (
-            DayStatus(r["sale_day"], int(r["lines"]), not r["broken"])
+            DayStatus(r["sale_day"], int(r["lines"]), r["sale_day"] not in broken)
             for r in rows
             if r["sale_day"] is not None
         ),
