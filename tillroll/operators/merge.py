@@ -206,10 +206,13 @@ def replay(
     labs = label_rows(
         batch, ["first_seq", "loaded_at", "source_file", "line_no"]
     ).where(F.col("label").isNotNull())
-    firsts = labs.groupBy("domain", "label").agg(
+    # Most lines hold only stored labels; leave those out before looking for first lines.
+    known = state.labels.select("domain", "label").distinct()
+    if materialize_labels and known.count() <= MAX_BROADCAST_LABELS:
+        known = F.broadcast(known)
+    unseen = labs.join(known, ["domain", "label"], "left_anti").groupBy("domain", "label").agg(
         _first(_ord(F.col("first_seq")), F.col("campaign").alias("c")).alias("m")
     )
-    unseen = firsts.join(state.labels.select("domain", "label"), ["domain", "label"], "left_anti")
     top = state.labels.groupBy("domain").agg(F.max("label_id").alias("_top"))
     by_appearance = Window.partitionBy("domain").orderBy(F.col("m.o"))
     new_labels = (
