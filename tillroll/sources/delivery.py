@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import wide_rows
 from tillroll.sources.extract import conform, read_extract, unfit_in_line
 
 #: Text with line breaks is quoted, and outer spaces belong to the value.
@@ -31,7 +32,8 @@ def load_text_delivery(spark: SparkSession, path: str, folder: str) -> tuple[Dat
     if its ids are unreadable. The files are read once.
     """
     lines = typed_lines(read_extract(spark, path, "csv", CSV))
-    lines.write.parquet(f"{folder}/lines")
+    with wide_rows(spark):
+        lines.write.parquet(f"{folder}/lines")
     stored = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
     report = stored.select("source_file", "line_no", F.explode("unfit").alias("v")).select("source_file", "line_no", "v.*")
     report.write.parquet(f"{folder}/unfit_values")
