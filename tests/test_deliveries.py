@@ -250,3 +250,9 @@ def test_daily_jobs_read_their_day_alone(spark):
     plan = jobs.checks.validate_batch(rows, dt.date(2024, 3, 25))._jdf.queryExecution().executedPlan().toString()
     scans = [part for part in plan.splitlines() if "FileScan parquet" in part]
     assert scans and all("PushedFilters" in part and "GreaterThanOrEqual(sale_date,2024-03-25)" in part for part in scans)
+
+
+def test_the_view_behind_baskets_is_computed_once(spark):
+    sold = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "sale_id bigint, product_id bigint")
+    files = warehouse_reports.bought_together(sold).inputFiles()
+    assert files and all("/staged-" in name for name in files)

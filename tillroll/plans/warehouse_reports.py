@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.merge import WarehouseState
 from tillroll.plans import star
 from tillroll.plans.live_views import register_views
+from tillroll.session import stage
 from tillroll.sources.extract import file_order
 from tillroll.sources.store import WarehouseStore
 
@@ -162,7 +163,8 @@ def bought_together(sold: DataFrame, basket_slice: int = BASKET_SLICE) -> DataFr
     Every pair is returned once. The products of a very large sale are dealt in slices, each
     paired with the whole sale by a task of its own.
     """
-    baskets = sold.select("sale_id", "product_id").distinct()
+    # four steps read the baskets, so the view behind them is computed once
+    baskets = stage(sold.select("sale_id", "product_id").distinct())
     slices = baskets.groupBy("sale_id").agg(F.ceil(F.count(F.lit(1)) / basket_slice).cast("int").alias("slices"))
     sized = baskets.join(slices, "sale_id")
     dealt = sized.select(
