@@ -131,6 +131,31 @@ def test_close_pairs_in_a_family_of_similar_pages_are_found(spark):
     assert sum(found[key] == key for key in range(1500)) == 1500
 
 
+def test_only_the_rarest_shared_shingles_of_similar_pages_are_compared(spark, monkeypatch):
+    draw, frame = random.Random(14), words(14, 150).split()
+    pages = {}
+    for key in range(200):
+        page = [*frame, *draw.choices(frame, k=20)]
+        for _ in range(key % 12):
+            page[draw.randrange(150)] = f"own{draw.randrange(60)}"
+        pages[b"%d" % key] = " ".join(page)
+    held = spark.createDataFrame([*pages.items()], "content binary, text string")
+    rarity = near_duplicates.Rarity(np.zeros(0, np.uint64), np.zeros(0, np.float32), 1.0)
+    weights = {key: Counter(zip(*(text.split()[k:] for k in range(5)))) for key, text in pages.items()}
+    texts = Counter(shingle for own in weights.values() for shingle in own)
+
+    def found():
+        rows = near_duplicates.rarest_shingles(held, rarity, 0.8).collect()
+        return sorted((bytes(r.content), r.shingle, round(r.whole, 3), round(r.after, 1)) for r in rows)
+
+    listed = found()
+    # a text can lack no shared shingle that begins in the rarest fifth of its weight
+    least = sum(sum(own.values()) * 0.2 > sum(n for s, n in own.items() if texts[s] == 1) for own in weights.values())
+    assert least <= len(listed) < 0.3 * sum(map(len, weights.values()))
+    monkeypatch.setattr(near_duplicates, "LISTED", 40)
+    assert found() == listed
+
+
 def test_stages_keep_all_columns_whatever_their_names(spark, tmp_path):
     import corpus_pipeline
 

@@ -26,6 +26,8 @@ BANDS, BAND_SAMPLES = 14, 4
 #: Words in fewer than this share of the documents count as equally rare. At most
 #: (distinct words per document) / RARE words are more frequent; only those are sent out.
 RARE = 1 / 1000
+#: Shingles whose frequency is sent to every task at most; of the others it is joined.
+LISTED = 1 << 18
 
 SIGNATURES = "row_key bigint, doc_id bigint, content binary, bands array<bigint>"
 
@@ -43,12 +45,15 @@ class Rarity(NamedTuple):
     rare: float
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.full(len(hashes), self.rare, np.float32)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            known = self.words[at] == hashes
-            found[known] = self.weights[at[known]]
-        return found
+        return _look_up(hashes, self.words, self.weights, self.rare)
+
+
+class Listed(NamedTuple):
+    """The numbers of texts that have the frequent shingles; ``whole`` if all others are in one."""
+
+    shingles: np.ndarray
+    counts: np.ndarray
+    whole: bool
 
 
 class Shingles(NamedTuple):
@@ -59,6 +64,16 @@ class Shingles(NamedTuple):
     weights: np.ndarray
 
 
+def _look_up(hashes: np.ndarray, keys: np.ndarray, values: np.ndarray, other: float) -> np.ndarray:
+    """The value of each hash in the sorted ``keys``, or ``other``."""
+    found = np.full(len(hashes), other, values.dtype)
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        known = keys[at] == hashes
+        found[known] = values[at[known]]
+    return found
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = tb.LOWER[data]
     words = tb.split(data, offsets, tb.ALPHANUMERIC)
@@ -209,14 +224,68 @@ def central_pairs(texts: DataFrame) -> DataFrame:
     return frames.store(pairs.select("pair.*"), "pairs")
 
 
-def _shingle_rows(texts: tb.Texts, rarity: Rarity) -> pa.RecordBatch:
+def _shingle_counts(texts: tb.Texts, rarity: Rarity) -> pa.RecordBatch:
     found = shingles(*_words(texts.data, texts.offsets), len(texts), rarity)
+    keys, counts = np.unique(found.hashes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+
+
+def listed_shingles(shared: DataFrame) -> Listed:
+    """All shingles of several texts, or the most frequent ones where there are too many."""
+    distinct, total = shared.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    whole = distinct <= LISTED
+    # fewer than LISTED shingles can be in more texts than this
+    found = (shared if whole else shared.where(F.col("n") > total / LISTED)).select("shingle", "n").toArrow()
+    keys = np.asarray(found["shingle"], np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return Listed(keys[order], np.asarray(found["n"], np.int64)[order], whole)
+
+
+def _rarest_shingles(texts: tb.Texts, rarity: Rarity, listed: Listed, least: float) -> pa.RecordBatch:
+    """The listed shingles among the rarest of each text, and those not listed, if any are shared.
+
+    ``after`` is the weight from a shingle on, in order of frequency; shingles that are not
+    listed come first, and have an ``n`` of 0.
+    """
+    found = shingles(*_words(texts.data, texts.offsets), len(texts), rarity)
+    n, hashes = _look_up(found.hashes, listed.shingles, listed.counts, 0), found.hashes.view(np.int64)
+    order = np.lexsort((hashes, n, found.row))
+    n, row, weights = n[order], found.row[order], found.weights[order].astype(np.float64)
+    sums = np.concatenate(([0], np.cumsum(weights)))
+    ends = np.cumsum(np.bincount(row, minlength=len(texts)))
+    starts = np.concatenate(([0], ends[:-1]))
+    whole = (sums[ends] - sums[starts])[row]
+    after = whole * (1 + 1e-6) - (sums[:-1] - sums[starts][row])
+    kept = np.where(n > 0, after >= least * whole, not listed.whole)
+    columns = [hashes[order], n, weights, whole, after]
     return pa.RecordBatch.from_arrays(
-        [texts.column("content").take(pa.array(found.row)), pa.array(found.hashes.view(np.int64)),
-         pa.array(found.weights.astype(np.float64))], ["content", "shingle", "weight"],
+        [texts.column("content").take(pa.array(row[kept])), *(pa.array(column[kept]) for column in columns)],
+        ["content", "shingle", "n", "weight", "whole", "after"],
     )
 
 
+def rarest_shingles(held: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """The shingles of each text that it can't lack if another text is ``least`` alike.
+
+    They are the first ones in order of frequency, without those that no other text has.
+    """
+    counts = tb.map_texts(held.select("text"), partial(_shingle_counts, rarity=rarity), "shingle bigint, n bigint")
+    shared = frames.store(counts.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1"), "shared-shingles")
+    listed = listed_shingles(shared)
+    rows = frames.store(tb.map_texts(
+        held, partial(_rarest_shingles, rarity=rarity, listed=listed, least=least),
+        "content binary, shingle bigint, n bigint, weight double, whole double, after double",
+    ), "shingles")
+    found = rows.where("n > 0")
+    if not listed.whole:
+        others = frames.join_uneven(rows.where("n = 0").drop("n", "after"), shared, "shingle", "left")
+        others = others.withColumn("n", F.coalesce("n", F.lit(1)))
+        before = F.sum("weight").over(Window.partitionBy("content").orderBy("n", "shingle")) - F.col("weight")
+        others = others.withColumn("after", F.col("whole") * (1 + 1e-6) - before)
+        found = found.unionByName(others.where((F.col("n") > 1) & (F.col("after") >= least * F.col("whole"))))
+    return found.select("content", "shingle", "whole", "after")
+
+
 def crowded_pairs(documents: DataFrame, texts: DataFrame, groups: DataFrame, rarity: Rarity, least: float) -> DataFrame:
     """Pairs that can be ``least`` alike among texts whose band holds several groups still.
 
@@ -236,19 +305,9 @@ def crowded_pairs(documents: DataFrame, texts: DataFrame, groups: DataFrame, rar
     crowd = frames.store(frames.join_uneven(crowd, sizes, "root"), "crowd")
 
     held = _texts(documents, texts, crowd.select("content"))
-    rows = tb.map_texts(held, partial(_shingle_rows, rarity=rarity), "content binary, shingle bigint, weight double")
-    rows = frames.store(rows, "shingles")
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"))
-    in_order = Window.partitionBy("content").orderBy("n", "shingle")
-    weighed = frames.join_uneven(rows, counts, "shingle").select(
-        "content", "shingle", "n", F.sum("weight").over(Window.partitionBy("content")).alias("whole"),
-        (F.sum("weight").over(in_order) - F.col("weight")).alias("before"),
-    )
-    weighed = weighed.withColumn("after", F.col("whole") * (1 + 1e-6) - F.col("before"))
-    rest = F.col("after") / F.col("whole")
     # of two texts, the lighter one needs fewer of its rarest shingles
-    needed = weighed.where((F.col("n") > 1) & (rest >= least)).select(
-        "content", "shingle", "whole", "after", (rest >= 2 * least / (1 + least)).alias("few")
+    needed = rarest_shingles(held, rarity, least).withColumn(
+        "few", F.col("after") / F.col("whole") >= 2 * least / (1 + least)
     )
     needed = frames.store(needed.join(crowd, "content"), "needed")
     largest = needed.groupBy("shingle").agg(
